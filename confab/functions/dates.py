@@ -25,12 +25,12 @@ def as_date_literal(value: str | dt.date) -> Column:
 
 def strict_iso_date(text: Column) -> Column:
     """``yyyy-MM-dd`` text as a date; anything else, impossible days included, gives NULL."""
-    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def parse_manifest_date(text: Column) -> Column:
     """First manifest pattern that fits the whole value, as a date."""
-    return F.coalesce(*[F.try_to_date(text, F.lit(p)) for p in MANIFEST_DATE_PATTERNS])
+    return F.coalesce(*[F.try_to_date(text, p) for p in MANIFEST_DATE_PATTERNS])
 
 
 def iso_timestamp_date(text: Column) -> Column:
