@@ -11,9 +11,17 @@ session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from confab.operators import reports
-from confab.sources.tables import read_table
+from pyspark.sql import functions as F
+
+from confab.functions.durations import label_minutes
+from confab.functions.paths import folder_of
+from confab.operators import documents, manifest, network, pages, reports, search, speakers, transcripts
+from confab.plans import batch, export, report, sql, store, unify
+from confab.session import checkpoint_root, work_dir
+from confab.sources import documents as document_sources
+from confab.sources import pages as page_sources
+from confab.sources.tables import read_table, table_path
+from confab.streaming import extract, ingest
 
 AS_OF = "2025-07-01"
 NOW = "2025-07-01T00:00:00Z"
@@ -116,3 +124,400 @@ def approx_unique_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.approx_duration_quantiles(_t(spark, tables_dir, "calls"))
+
+
+def collaboration_network(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return network.collaboration_network(_t(spark, tables_dir, "calls"), _t(spark, tables_dir, "call_participants"))
+
+
+def collaboration_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    checkpoint_root(spark)
+    return network.collaboration_groups(_t(spark, tables_dir, "calls"), _t(spark, tables_dir, "call_participants"))
+
+
+def analytics_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    calls = _t(spark, tables_dir, "calls")
+    row = report.analytics_report(calls, _t(spark, tables_dir, "call_participants"), _t(spark, tables_dir, "call_topics"))
+    out = work_dir(spark, "analytics_report")
+    report.write_report(row, out)
+    return spark.read.schema(row.schema).json(out)
+
+
+# --------------------------------------------------------------------------- manifest, ledger, files
+
+
+def read_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    entries, rejects = manifest.split_manifest(_t(spark, tables_dir, "call_manifest"))
+    rejects.write.mode("errorifexists").parquet(work_dir(spark, "manifest_rejects"))
+    return entries
+
+
+def normalize_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return manifest.normalize_manifest(_t(spark, tables_dir, "call_manifest"), AS_OF)
+
+
+def artifact_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return manifest.artifact_keys(_t(spark, tables_dir, "call_manifest"), AS_OF)
+
+
+def missing_artifacts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return manifest.missing_artifacts(
+        _t(spark, tables_dir, "call_manifest"), _t(spark, tables_dir, "artifact_files"), AS_OF
+    )
+
+
+def pending_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return manifest.pending_calls(_t(spark, tables_dir, "call_manifest"), _t(spark, tables_dir, "run_ledger"))
+
+
+def batch_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return manifest.batch_progress(_t(spark, tables_dir, "call_manifest"), _t(spark, tables_dir, "run_ledger"))
+
+
+def storage_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return manifest.storage_usage(_t(spark, tables_dir, "artifact_files"))
+
+
+def ready_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return manifest.ready_calls(
+        _t(spark, tables_dir, "call_manifest"),
+        speakers.page_metadata_per_call(_t(spark, tables_dir, "call_pages")),
+        _t(spark, tables_dir, "transcripts"),
+    )
+
+
+def process_manifest_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return batch.process_manifest_batch(
+        spark,
+        _t(spark, tables_dir, "call_manifest"),
+        _t(spark, tables_dir, "run_ledger"),
+        _t(spark, tables_dir, "call_pages"),
+        _t(spark, tables_dir, "transcripts"),
+        work_dir(spark, "batch"),
+        NOW,
+    )
+
+
+def record_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = work_dir(spark, "batch")
+    base = _t(spark, tables_dir, "run_ledger")
+    batch.process_manifest_batch(
+        spark,
+        _t(spark, tables_dir, "call_manifest"),
+        base,
+        _t(spark, tables_dir, "call_pages"),
+        _t(spark, tables_dir, "transcripts"),
+        out,
+        NOW,
+    )
+    return batch.ledger_state(spark, base, f"{out}/ledger")
+
+
+def write_call_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    pages_df = _t(spark, tables_dir, "call_pages")
+    transcripts_df = _t(spark, tables_dir, "transcripts")
+    docs_df = unify.unify_calls(_t(spark, tables_dir, "call_manifest"), pages_df, transcripts_df)
+    out = work_dir(spark, "documents")
+    batch.write_call_documents(docs_df, pages_df, transcripts_df, out)
+    return spark.read.json(f"{out}/final").select("id", F.col("file").alias("path"))
+
+
+# --------------------------------------------------------------------------- pages and transcripts
+
+
+def read_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return page_sources.read_pages(_t(spark, tables_dir, "call_pages"))
+
+
+def extract_call_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pages.extract_call_metadata(_t(spark, tables_dir, "call_pages"))
+
+
+def extract_page_participants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pages.extract_page_participants(_t(spark, tables_dir, "call_pages"))
+
+
+def extract_cues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pages.extract_cues(_t(spark, tables_dir, "call_pages"))
+
+
+def transcript_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pages.transcript_preview(_t(spark, tables_dir, "call_pages"))
+
+
+def derive_call_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pages.derive_call_fields(pages.extract_call_metadata(_t(spark, tables_dir, "call_pages")))
+
+
+def call_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    digest = pages.call_digest(_t(spark, tables_dir, "call_pages"))
+    texts = digest.select(
+        F.coalesce(folder_of(F.col("path")), F.lit("")).alias("folder"), pages.digest_text(digest).alias("value")
+    )
+    texts.repartition("folder").write.mode("errorifexists").partitionBy("folder").text(work_dir(spark, "digests"))
+    return digest
+
+
+def read_utterances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return page_sources.read_utterances(_t(spark, tables_dir, "transcripts"))
+
+
+def speaker_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    stats = transcripts.speaker_stats(_t(spark, tables_dir, "transcripts"))
+    out = work_dir(spark, "speaker_summaries")
+    stats.write.mode("errorifexists").json(f"{out}/json")
+    lines = stats.select(
+        F.concat_ws(
+            "\n",
+            F.concat(F.lit("Speaker "), F.coalesce("speaker", F.lit(""))),
+            F.when(F.col("channel").isNotNull() & (F.col("channel") != ""), F.concat(F.lit("  Canal: "), F.col("channel"))),
+            F.format_string("  Tempo total: %.1f minutos", F.col("total_minutes")),
+            F.concat(F.lit("  Segmentos: "), F.col("utterance_count").cast("string")),
+        ).alias("value"),
+        "path",
+    )
+    lines.write.mode("errorifexists").partitionBy("path").text(f"{out}/text")
+    return stats
+
+
+def chronological_transcript(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return transcripts.chronological_transcript(_t(spark, tables_dir, "transcripts"))
+
+
+def assemble_transcript(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return transcripts.assemble_transcript(_t(spark, tables_dir, "transcripts"))
+
+
+def detect_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return transcripts.detect_questions(_t(spark, tables_dir, "transcripts"))
+
+
+def speaker_turns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return transcripts.speaker_turns(_t(spark, tables_dir, "call_pages"))
+
+
+def map_speakers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return speakers.map_speakers(_t(spark, tables_dir, "transcripts"), _t(spark, tables_dir, "call_pages"))
+
+
+def resolve_participants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return speakers.resolve_participants(_t(spark, tables_dir, "transcripts"), _t(spark, tables_dir, "call_pages"))
+
+
+def named_talk_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return speakers.named_talk_time(_t(spark, tables_dir, "transcripts"), _t(spark, tables_dir, "call_pages"))
+
+
+def unify_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = unify.unify_calls(
+        _t(spark, tables_dir, "call_manifest"), _t(spark, tables_dir, "call_pages"), _t(spark, tables_dir, "transcripts")
+    )
+    return out.select(*unify.DOCUMENT_COLUMNS)
+
+
+# --------------------------------------------------------------------------- documents
+
+
+def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _t(spark, tables_dir, "call_documents")
+
+
+def read_call_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return document_sources.read_call_documents(_documents(spark, tables_dir))
+
+
+def validate_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    result = documents.validate_calls(document_sources.parse_documents(_documents(spark, tables_dir)))
+    result.filter(F.size("warnings") > 0).write.mode("errorifexists").parquet(work_dir(spark, "validation_warnings"))
+    return result
+
+
+def enforce_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    parsed = document_sources.parse_documents(_documents(spark, tables_dir))
+    documents.rejected_documents(parsed).write.mode("errorifexists").parquet(work_dir(spark, "quarantine"))
+    return documents.enforce_constraints(parsed)
+
+
+def prepare_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    parsed = document_sources.parse_documents(_documents(spark, tables_dir))
+    out = documents.prepare_calls(documents.accepted_documents(parsed))
+    return out.select("path", "written_at", *documents.CALL_ROW_COLUMNS)
+
+
+def _winners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return documents.store_rows(_documents(spark, tables_dir))[1]
+
+
+def latest_call_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return documents.latest_call_documents(documents.store_rows(_documents(spark, tables_dir))[0])
+
+
+def explode_participants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return documents.explode_participants(_winners(spark, tables_dir))
+
+
+def explode_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return documents.explode_topics(_winners(spark, tables_dir))
+
+
+def explode_takeaways(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return documents.explode_takeaways(_winners(spark, tables_dir))
+
+
+def explode_next_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return documents.explode_next_steps(_winners(spark, tables_dir))
+
+
+def explode_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return documents.explode_questions(_winners(spark, tables_dir))
+
+
+def normalize_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    calls = _t(spark, tables_dir, "calls")
+    return calls.select("id", "duration_raw", label_minutes(F.col("duration_raw")).alias("minutes"))
+
+
+# --------------------------------------------------------------------------- the store
+
+
+def open_store(spark: SparkSession, tables_dir: str) -> store.CallStore:
+    """A new store whose first version points at the given calls, participant and topic tables."""
+    return store.CallStore.bootstrap(
+        spark,
+        work_dir(spark, "store"),
+        table_path(tables_dir, "calls"),
+        table_path(tables_dir, "call_participants"),
+        table_path(tables_dir, "call_topics"),
+        NOW,
+    )
+
+
+def _import(spark: SparkSession, tables_dir: str) -> tuple[store.CallStore, dict]:
+    s = open_store(spark, tables_dir)
+    version = store.import_documents(s, _documents(spark, tables_dir), NOW, quarantine=f"{s.root}/quarantine")
+    return s, version
+
+
+def import_call_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _import(spark, tables_dir)
+    return store.import_summary(store.import_outcomes(_documents(spark, tables_dir)))
+
+
+def bulk_import(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _import(spark, tables_dir)
+    return store.import_outcomes(_documents(spark, tables_dir))
+
+
+def upsert_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s, version = _import(spark, tables_dir)
+    return s.tables(version)["calls"]
+
+
+def replace_children(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s, version = _import(spark, tables_dir)
+    return s.tables(version)["call_participants"]
+
+
+def purge_old_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, removed = store.purge_old_calls(open_store(spark, tables_dir), AS_OF, 365)
+    return removed.agg(F.count(F.lit(1)).alias("removed"))
+
+
+def delete_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = open_store(spark, tables_dir)
+    before = s.tables()
+    _, ids = store.delete_test_calls(s)
+    gone = ids.select(F.col("id").alias("call_id")).distinct()
+    return reports.combine_rows(
+        ids.agg(F.count(F.lit(1)).alias("deleted_calls")),
+        before["call_participants"].join(gone, "call_id", "left_semi").agg(F.count(F.lit(1)).alias("deleted_participants")),
+        before["call_topics"].join(gone, "call_id", "left_semi").agg(F.count(F.lit(1)).alias("deleted_topics")),
+    )
+
+
+def export_calls_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return export.export_calls(_t(spark, tables_dir, "calls"), work_dir(spark, "export_json"), "json")
+
+
+def export_calls_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return export.export_calls(_t(spark, tables_dir, "calls"), work_dir(spark, "export_csv"), "csv")
+
+
+# --------------------------------------------------------------------------- search and SQL
+
+SAMPLE_QUERY = "proposta"
+
+
+def build_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return search.build_search_index(_t(spark, tables_dir, "calls"))
+
+
+def match_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    calls = _t(spark, tables_dir, "calls")
+    return search.match_calls(calls, search.build_search_index(calls), 'proposta or "cliente novo" -cancelamento')
+
+
+def search_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    calls = _t(spark, tables_dir, "calls")
+    return search.search_calls(calls, search.build_search_index(calls), SAMPLE_QUERY, 20)
+
+
+def sql_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sql.register_store_views(
+        spark,
+        {
+            "calls": _t(spark, tables_dir, "calls"),
+            "call_participants": _t(spark, tables_dir, "call_participants"),
+            "call_topics": _t(spark, tables_dir, "call_topics"),
+        },
+    )
+    return sql.sql_query(
+        spark,
+        "SELECT c.id, c.title, c.host_name, count(p.call_id) AS participant_rows "
+        "FROM calls c LEFT JOIN call_participants p ON p.call_id = c.id "
+        "WHERE c.status = :status GROUP BY c.id, c.title, c.host_name",
+        {"status": "extracted"},
+    )
+
+
+def jdbc_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from confab.sources import jdbc
+
+    return jdbc.round_trip_counts(
+        spark,
+        {
+            "calls": _t(spark, tables_dir, "calls"),
+            "call_participants": _t(spark, tables_dir, "call_participants"),
+            "call_topics": _t(spark, tables_dir, "call_topics"),
+        },
+    )
+
+
+# --------------------------------------------------------------------------- streams
+
+
+def stream_page_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = work_dir(spark, "page_stream")
+    return extract.stream_page_extraction(
+        spark, tables_dir, f"{out}/out", f"{out}/checkpoint", pattern="call_pages.parquet"
+    )
+
+
+def stream_transcript_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = work_dir(spark, "transcript_stream")
+    return extract.stream_transcript_stats(
+        spark, tables_dir, f"{out}/speaker_summary", f"{out}/checkpoint", pattern="transcripts.parquet"
+    )
+
+
+def incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = open_store(spark, tables_dir)
+    return ingest.incremental_ingest(
+        spark,
+        tables_dir,
+        s,
+        f"{s.root}/ingest_checkpoint",
+        f"{s.root}/ingest_ledger",
+        NOW,
+        pattern="call_documents.parquet",
+    )

@@ -32,19 +32,18 @@ def transcript_summaries(transcripts: DataFrame) -> DataFrame:
     """Per call id (greatest transcript path): labels in order of first appearance,
     per-label talk time, detected questions and the assembled text."""
     utts = _indexed(F.col("utterances"))
-    labels = F.filter(F.array_distinct(F.transform(utts, lambda x: x["u"]["speaker"])), lambda s: s.isNotNull())
     per_file = transcripts.select(
         "path",
         call_id_from_path(F.col("path")).alias("call_id"),
-        labels.alias("labels"),
         F.col("utterances"),
-    )
+        utts.alias("_utts"),
+    ).withColumn("labels", F.filter(F.array_distinct(F.transform("_utts", lambda x: x["u"]["speaker"])), lambda s: s.isNotNull()))
     stats = F.transform(
         F.col("labels"),
         lambda s: F.struct(
             s.alias("speaker"),
             F.aggregate(
-                F.filter(_indexed(F.col("utterances")), lambda x: x["u"]["speaker"] == s),
+                F.filter(F.col("_utts"), lambda x: x["u"]["speaker"] == s),
                 F.struct(F.lit(0).cast("bigint").alias("ms"), F.lit(0).cast("bigint").alias("n")),
                 lambda acc, x: F.struct(
                     (acc["ms"] + (x["u"]["end"] - x["u"]["start"])).alias("ms"), (acc["n"] + 1).alias("n")

@@ -44,7 +44,10 @@ def speaker_stats(transcripts: DataFrame) -> DataFrame:
         "_utts",
         F.explode(F.array_distinct(F.transform("_utts", lambda x: x["u"]["speaker"]))).alias("speaker"),
     )
-    mine = F.filter("_utts", lambda x: x["u"]["speaker"].eqNullSafe(F.col("speaker")))
+    df = df.select(
+        "path", "call_id", "speaker", F.filter("_utts", lambda x: x["u"]["speaker"].eqNullSafe(F.col("speaker"))).alias("_mine")
+    )
+    mine = F.col("_mine")
     total = F.aggregate(mine, F.lit(0).cast("bigint"), lambda acc, x: acc + (x["u"]["end"] - x["u"]["start"]))
     return df.select(
         "path",
@@ -182,8 +185,9 @@ def speaker_turns_of(cues: Column) -> Column:
 
 def speaker_turns(pages: DataFrame) -> DataFrame:
     """Speaker turns of every page's own cues, numbered from 0."""
-    return pages.select(
+    with_cues = pages.select("path", call_id_from_path(F.col("path")).alias("call_id"), cue_array(F.col("html")).alias("_cues"))
+    return with_cues.select(
         "path",
-        call_id_from_path(F.col("path")).alias("call_id"),
-        F.posexplode(speaker_turns_of(cue_array(F.col("html")))).alias("turn_no", "t"),
+        "call_id",
+        F.posexplode(speaker_turns_of(F.col("_cues"))).alias("turn_no", "t"),
     ).select("path", "call_id", F.col("turn_no").cast("int"), "t.speaker_name", "t.first_cue_pos", "t.cue_count", "t.text")

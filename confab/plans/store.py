@@ -73,24 +73,45 @@ class CallStore:
         return {"version": r.version, "tables": dict(r.tables), "note": r.note}
 
     def tables(self, version: dict | None = None) -> dict[str, DataFrame]:
+        """The store tables of a version (the latest by default)."""
         v = version or self.latest()
         return {
             name: self.spark.read.schema(schemas.STORE_TABLES[name]).parquet(path)
             for name, path in v["tables"].items()
+            if name in schemas.STORE_TABLES
         }
 
+    def extra(self, name: str, version: dict | None = None) -> DataFrame | None:
+        """A job-owned table published with a version (not one of the store tables), if any."""
+        v = version or self.latest()
+        path = v["tables"].get(name)
+        return self.spark.read.parquet(path) if path else None
+
     def table(self, name: str) -> DataFrame:
         return self.tables()[name]
 
-    def publish(self, changed: dict[str, DataFrame], note: dict, base: dict | None = None) -> dict:
-        """Write the changed tables and publish a version naming every table's folder."""
+    def publish(
+        self,
+        changed: dict[str, DataFrame],
+        note: dict,
+        base: dict | None = None,
+        linked: dict[str, str] | None = None,
+    ) -> dict:
+        """Write the changed tables and publish a version naming every table's folder.
+
+        ``linked`` names existing folders to record as further tables of the
+        version without rewriting them.
+        """
         parent = base or self.latest()
         number = parent["version"] + 1
         paths = dict(parent["tables"])
         for name, df in changed.items():
             path = f"{self.root}/tables/{name}/v{number:08d}"
-            df.select(*[f.name for f in schemas.STORE_TABLES[name].fields]).write.mode("errorifexists").parquet(path)
+            if name in schemas.STORE_TABLES:
+                df = df.select(*[f.name for f in schemas.STORE_TABLES[name].fields])
+            df.write.mode("errorifexists").parquet(path)
             paths[name] = path
+        paths.update(linked or {})
         self._write_version(number, parent["version"], paths, note)
         return {"version": number, "tables": paths, "note": json.dumps(note)}
 
