@@ -66,6 +66,8 @@ def export_calls(calls: DataFrame, path: str, fmt: str = "json", limit: int | No
             .option("header", True)
             .option("quote", '"')
             .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .csv(path)
         )
     return out
