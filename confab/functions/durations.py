@@ -41,3 +41,24 @@ def seconds_label(seconds: Column) -> Column:
         .when(m < 60, F.concat(m.cast("string"), F.lit(" mins")))
         .otherwise(F.concat((m / 60).cast("bigint").cast("string"), F.lit("h "), (m % 60).cast("string"), F.lit("m")))
     )
+
+
+# Reference SQL (DuckDB) of the label rule applied to every stored call.
+NORMALIZE_DURATIONS_SQL = """
+WITH s AS (SELECT id, duration_raw, lower(duration_raw) AS s FROM calls),
+p AS (
+  SELECT id, duration_raw, s,
+         CASE WHEN contains(s, 'h') AND regexp_full_match(trim(split_part(s, 'h', 1)), '[0-9]+')
+              THEN CAST(trim(split_part(s, 'h', 1)) AS BIGINT) * 60 ELSE 0 END AS hours,
+         CASE WHEN contains(s, 'min')
+              THEN TRY_CAST(NULLIF(regexp_replace(
+                     CASE WHEN contains(split_part(s, 'min', 1), 'h') THEN split_part(split_part(s, 'min', 1), 'h', 2)
+                          ELSE split_part(s, 'min', 1) END, '[^0-9]', '', 'g'), '') AS BIGINT)
+         END AS minutes
+  FROM s
+)
+SELECT id, duration_raw,
+       CASE WHEN duration_raw IS NULL OR duration_raw = '' THEN NULL
+            WHEN hours + coalesce(minutes, 0) > 0 THEN CAST(hours + coalesce(minutes, 0) AS INTEGER) END AS minutes
+FROM p
+"""

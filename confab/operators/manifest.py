@@ -204,3 +204,18 @@ def record_progress(ledger: DataFrame, new_rows: DataFrame) -> DataFrame:
     """The ledger's next state: every earlier row unchanged plus this run's rows."""
     cols = ["id", "outcome", "title", "error", "ts"]
     return ledger.select(*cols).unionByName(new_rows.select(*cols))
+
+
+# Reference SQL (DuckDB) for the manifest and ledger queries.
+READ_MANIFEST_SQL = """
+SELECT id, url, title, date, date_formatted, duration FROM call_manifest
+WHERE id IS NOT NULL AND url IS NOT NULL AND title IS NOT NULL
+"""
+
+PENDING_CALLS_SQL = """
+WITH ids AS (SELECT DISTINCT trim(id) AS id FROM call_manifest WHERE id IS NOT NULL),
+     l AS (SELECT trim(id) AS id, outcome FROM run_ledger)
+SELECT i.id, (SELECT count(*) FROM l WHERE l.id = i.id AND l.outcome = 'failed') AS failed_attempts
+FROM ids i
+WHERE NOT EXISTS (SELECT 1 FROM l WHERE l.id = i.id AND l.outcome = 'processed')
+"""

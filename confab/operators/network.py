@@ -102,3 +102,15 @@ def collaboration_groups(calls: DataFrame, participants: DataFrame) -> DataFrame
     )
     sizes = grouped.groupBy("group_name").agg(F.count(F.lit(1)).alias("group_size"))
     return grouped.join(sizes, "group_name").select("name", "group_name", "group_size")
+
+
+# Reference SQL (DuckDB): pairs of names on common extracted calls.
+COLLABORATION_NETWORK_SQL = """
+WITH cn AS (
+  SELECT DISTINCT p.call_id, p.name FROM call_participants p JOIN calls c ON c.id = p.call_id
+  WHERE c.status = 'extracted' AND p.name IS NOT NULL
+)
+SELECT a.name AS name_a, b.name AS name_b, count(*) AS calls_together
+FROM cn a JOIN cn b ON a.call_id = b.call_id AND a.name < b.name
+GROUP BY a.name, b.name
+"""

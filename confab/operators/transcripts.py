@@ -191,3 +191,68 @@ def speaker_turns(pages: DataFrame) -> DataFrame:
         "call_id",
         F.posexplode(speaker_turns_of(F.col("_cues"))).alias("turn_no", "t"),
     ).select("path", "call_id", F.col("turn_no").cast("int"), "t.speaker_name", "t.first_cue_pos", "t.cue_count", "t.text")
+
+
+# Reference SQL (DuckDB) for the transcript operators, over the ``transcripts`` table.
+_UTTERANCES_CTE = """
+WITH f AS (
+  SELECT path,
+         CASE WHEN strpos(regexp_extract(path, '([^/]*)/[^/]*$', 1), ' - ') > 0
+              THEN TRY_CAST(NULLIF(regexp_extract(string_split(regexp_extract(path, '([^/]*)/[^/]*$', 1), ' - ')[-1],
+                                                  '^([0-9]+)', 1), '') AS BIGINT) END AS call_id,
+         coalesce(audio_channels, 1) AS audio_channels, utterances
+  FROM transcripts
+), u AS (
+  SELECT path, call_id, audio_channels,
+         CAST(generate_subscripts(utterances, 1) - 1 AS INTEGER) AS pos, unnest(utterances) AS x
+  FROM f
+), utt AS (
+  SELECT path, call_id, pos, x.speaker AS speaker, x.channel AS channel, x."start" AS start_ms,
+         x."end" AS end_ms, x."text" AS "text", x.confidence AS confidence, audio_channels
+  FROM u
+)
+"""
+
+READ_UTTERANCES_SQL = _UTTERANCES_CTE + """
+SELECT path, call_id, pos, speaker, channel, start_ms, end_ms, "text", confidence, audio_channels FROM utt
+"""
+
+SPEAKER_STATS_SQL = _UTTERANCES_CTE + """
+SELECT path, call_id, speaker, (list(channel ORDER BY pos))[1] AS channel,
+       CAST(sum(end_ms - start_ms) AS BIGINT) AS total_ms, count(*) AS utterance_count,
+       sum(end_ms - start_ms) / 60000.0 AS total_minutes,
+       list({'start': start_ms, 'end': end_ms, 'text': "text", 'confidence': confidence} ORDER BY pos) AS segments
+FROM utt GROUP BY path, call_id, speaker
+"""
+
+CHRONOLOGICAL_TRANSCRIPT_SQL = _UTTERANCES_CTE + """
+SELECT path, call_id,
+       CAST(row_number() OVER (PARTITION BY path ORDER BY start_ms, pos) - 1 AS INTEGER) AS line_no,
+       printf('[%02d:%02d] Speaker %s%s: %s', CAST(floor(start_ms / 60000) AS BIGINT),
+              CAST(floor(start_ms / 1000) AS BIGINT) % 60, coalesce(speaker, ''),
+              CASE WHEN channel IS NOT NULL AND channel <> '' THEN ' (Canal ' || channel || ')' ELSE '' END,
+              coalesce("text", '')) AS line
+FROM utt
+"""
+
+ASSEMBLE_TRANSCRIPT_SQL = _UTTERANCES_CTE + """
+SELECT f.path, f.call_id,
+       coalesce((SELECT string_agg('Speaker ' || coalesce(speaker, '') || ': ' || coalesce("text", ''),
+                                   chr(10) || chr(10) ORDER BY pos)
+                 FROM utt WHERE utt.path = f.path), '') AS transcript_text
+FROM f
+"""
+
+DETECT_QUESTIONS_SQL = _UTTERANCES_CTE + """
+, q AS (
+  SELECT * FROM utt
+  WHERE "text" IS NOT NULL AND (
+    contains(lower("text"), '?') OR contains(lower("text"), 'como') OR contains(lower("text"), 'qual')
+    OR contains(lower("text"), 'quando') OR contains(lower("text"), 'onde') OR contains(lower("text"), 'por que')
+    OR contains(lower("text"), 'o que'))
+)
+SELECT path, call_id, CAST(row_number() OVER (PARTITION BY path ORDER BY pos) - 1 AS INTEGER) AS question_order,
+       speaker AS speaker_id,
+       CASE WHEN length("text") > 150 THEN left("text", 150) || '...' ELSE "text" END AS question
+FROM q
+"""

@@ -74,3 +74,14 @@ def read_transcript_files(spark: SparkSession, folder: str, pattern: str = "*_sp
             "utterances",
         )
     )
+
+
+# Reference SQL (DuckDB) of read_pages.
+READ_PAGES_SQL = """
+SELECT path,
+       CASE WHEN strpos(regexp_extract(path, '([^/]*)/[^/]*$', 1), ' - ') > 0
+            THEN TRY_CAST(NULLIF(regexp_extract(string_split(regexp_extract(path, '([^/]*)/[^/]*$', 1), ' - ')[-1],
+                                                '^([0-9]+)', 1), '') AS BIGINT) END AS call_id,
+       saved_at, html
+FROM call_pages
+"""
