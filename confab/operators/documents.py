@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from confab.functions.dates import parse_instant, strict_iso_date
 from confab.functions.durations import label_minutes
+from confab.functions.rows import keep_where
 from confab.sources.documents import parse_documents
 
 
@@ -40,7 +41,7 @@ def _question_lacks_text() -> Column:
 
 def validate_calls(parsed: DataFrame) -> DataFrame:
     """Every non-corrupt parsed document with its list of advisory warning codes (possibly empty)."""
-    df = parsed.filter(~F.col("corrupt"))
+    df = parsed
     checks = [
         ("missing_id", F.col("id").isNull()),
         ("missing_url", F.col("url").isNull()),
@@ -54,7 +55,8 @@ def validate_calls(parsed: DataFrame) -> DataFrame:
         ("question_missing_text", _question_lacks_text()),
     ]
     warnings = F.array_compact(F.array(*[F.when(cond, F.lit(code)) for code, cond in checks]))
-    return df.select("path", "written_at", "id", warnings.alias("warnings"))
+    out = df.select("path", "written_at", "id", warnings.alias("warnings"), "corrupt")
+    return keep_where(out, ~F.col("corrupt")).drop("corrupt")
 
 
 # --------------------------------------------------------------------------- hard constraints
@@ -124,14 +126,14 @@ def enforce_constraints(parsed: DataFrame) -> DataFrame:
 
 
 def accepted_documents(parsed: DataFrame) -> DataFrame:
-    return with_reject_reason(parsed).filter(F.col("reason").isNull()).drop("reason")
+    tagged = with_reject_reason(parsed)
+    return keep_where(tagged, F.col("reason").isNull()).drop("reason")
 
 
 def rejected_documents(parsed: DataFrame) -> DataFrame:
     """The quarantine rows: path, written_at, id, reason and the raw body."""
-    return with_reject_reason(parsed).filter(F.col("reason").isNotNull()).select(
-        "path", "written_at", "id", "reason", "raw"
-    )
+    tagged = with_reject_reason(parsed).select("path", "written_at", "id", "reason", "raw")
+    return keep_where(tagged, F.col("reason").isNotNull())
 
 
 # --------------------------------------------------------------------------- documents to store rows

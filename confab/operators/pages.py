@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from confab.functions.dates import iso_timestamp_date
 from confab.functions.durations import seconds_label
 from confab.functions.paths import call_id_from_path
+from confab.functions.rows import keep_where
 from confab.functions.text import decode_entities, delete_entities, strip_tags, ustrip
 
 # First data-page attribute of a page.
@@ -50,12 +51,8 @@ def page_payload(pages: DataFrame) -> DataFrame:
     """
     attr = F.regexp_extract("html", DATA_PAGE_PATTERN, 1)
     decoded = decode_entities(attr)
-    return (
-        pages.withColumn("_payload", decoded)
-        .withColumn("_v", F.try_parse_json("_payload"))
-        .filter(F.col("_v").isNotNull() & F.ltrim(F.col("_payload")).startswith("{"))
-        .drop("_payload")
-    )
+    parsed = pages.withColumn("_payload", decoded).withColumn("_v", F.try_parse_json("_payload"))
+    return keep_where(parsed, F.col("_v").isNotNull() & F.ltrim(F.col("_payload")).startswith("{")).drop("_payload")
 
 
 def pages_without_metadata(pages: DataFrame) -> DataFrame:
