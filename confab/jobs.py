@@ -264,19 +264,7 @@ def read_utterances(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def speaker_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     stats = transcripts.speaker_stats(_t(spark, tables_dir, "transcripts"))
-    out = work_dir(spark, "speaker_summaries")
-    stats.write.mode("errorifexists").json(f"{out}/json")
-    lines = stats.select(
-        F.concat_ws(
-            "\n",
-            F.concat(F.lit("Speaker "), F.coalesce("speaker", F.lit(""))),
-            F.when(F.col("channel").isNotNull() & (F.col("channel") != ""), F.concat(F.lit("  Canal: "), F.col("channel"))),
-            F.format_string("  Tempo total: %.1f minutos", F.col("total_minutes")),
-            F.concat(F.lit("  Segmentos: "), F.col("utterance_count").cast("string")),
-        ).alias("value"),
-        "path",
-    )
-    lines.write.mode("errorifexists").partitionBy("path").text(f"{out}/text")
+    transcripts.write_speaker_summaries(stats, work_dir(spark, "speaker_summaries"))
     return stats
 
 
@@ -454,12 +442,13 @@ def build_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def match_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
     calls = _t(spark, tables_dir, "calls")
-    return search.match_calls(calls, search.build_search_index(calls), 'proposta or "cliente novo" -cancelamento')
+    query = 'proposta or "cliente novo" -cancelamento'
+    return search.match_calls(calls, search.query_index(calls, query), query)
 
 
 def search_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
     calls = _t(spark, tables_dir, "calls")
-    return search.search_calls(calls, search.build_search_index(calls), SAMPLE_QUERY, 20)
+    return search.search_calls(calls, search.query_index(calls, SAMPLE_QUERY), SAMPLE_QUERY, 20)
 
 
 def sql_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -49,6 +49,7 @@ def stem(term: Column) -> Column:
     together, and leaves short words alone.
     """
     t = term
+    plural_end = r"(ões|ães|ais|éis|óis|ns|[rz]es|[^s]s)$"
     plural_rules = [
         (r"(..)ões$", "$1ão"),
         (r"(..)ães$", "$1ão"),
@@ -63,7 +64,7 @@ def stem(term: Column) -> Column:
     for pattern, repl in plural_rules:
         rule = F.when(t.rlike(pattern), F.regexp_replace(t, pattern, repl))
         out = rule if out is None else F.coalesce(out, rule)
-    t = F.coalesce(out, t)
+    t = F.when(t.rlike(plural_end), F.coalesce(out, t)).otherwise(t)
     return F.when(F.length(t) > 4, F.regexp_replace(t, r"[aoe]$", "")).otherwise(t)
 
 
@@ -75,13 +76,22 @@ def analyzed_terms(text: Column, stop_words: list[str]) -> Column:
     return F.transform(kept, lambda x: F.struct(x["pos"].alias("pos"), stem(x["tok"]).alias("term")))
 
 
-def build_search_index(calls: DataFrame) -> DataFrame:
-    """Positional index rows ``call_id, field, pos, term`` of every call, any status."""
+def build_search_index(calls: DataFrame, only_terms: list[str] | None = None) -> DataFrame:
+    """Positional index rows ``call_id, field, pos, term`` of every call, any status.
+
+    ``only_terms`` keeps just those terms, dropping the others inside each
+    row before anything is exploded; a one-off search uses it to avoid
+    materialising the full index.
+    """
     stops = portuguese_stop_words()
-    per_field = [
-        F.struct(F.lit(f).alias("field"), analyzed_terms(F.col(src), stops).alias("terms"))
-        for f, src in FIELD_SOURCES.items()
-    ]
+
+    def terms_of(src: str) -> Column:
+        terms = analyzed_terms(F.col(src), stops)
+        if only_terms is not None:
+            terms = F.filter(terms, lambda t: t["term"].isin(only_terms))
+        return terms
+
+    per_field = [F.struct(F.lit(f).alias("field"), terms_of(src).alias("terms")) for f, src in FIELD_SOURCES.items()]
     return (
         calls.select(F.col("id").alias("call_id"), F.explode(F.array(*per_field)).alias("f"))
         .select("call_id", F.col("f.field").alias("field"), F.explode("f.terms").alias("t"))
@@ -123,31 +133,39 @@ def parse_query(query: str) -> Query:
     return Query([g for g in groups if g])
 
 
-def query_terms(spark: SparkSession, query: Query) -> DataFrame:
-    """The analysed terms of each clause: ``group_id, clause_id, negated, offset, term, n_terms``.
+def query_terms(spark: SparkSession, query: Query) -> list[tuple]:
+    """The analysed terms of each clause: ``(group_id, clause_id, negated, offset, term, n_terms)``.
 
-    Bounded by the length of the query string, so it is safe to broadcast.
+    Clause texts are analysed by the same column expressions as the index and
+    collected; the result is bounded by the length of the query string.
     """
-    rows = [
-        (gi, ci, c.negated, c.text)
-        for gi, g in enumerate(query.groups)
-        for ci, c in enumerate(g)
-    ]
-    schema = "group_id int, clause_id int, negated boolean, text string"
-    clauses = spark.createDataFrame(rows, schema)
+    rows = [(gi, ci, c.negated, c.text) for gi, g in enumerate(query.groups) for ci, c in enumerate(g)]
+    if not rows:
+        return []
+    clauses = spark.createDataFrame(rows, "group_id int, clause_id int, negated boolean, text string")
     stops = portuguese_stop_words()
-    terms = clauses.select(
-        "group_id", "clause_id", "negated", F.explode_outer(analyzed_terms(F.col("text"), stops)).alias("t")
-    )
-    terms = terms.select(
-        "group_id", "clause_id", "negated", F.col("t.pos").alias("offset"), F.col("t.term").alias("term")
-    )
-    first = terms.groupBy("group_id", "clause_id").agg(
-        F.min("offset").alias("first"), F.count("term").alias("n_terms")
-    )
-    return terms.join(first, ["group_id", "clause_id"]).select(
-        "group_id", "clause_id", "negated", (F.col("offset") - F.col("first")).alias("offset"), "term", "n_terms"
-    )
+    analysed = clauses.select("group_id", "clause_id", "negated", analyzed_terms(F.col("text"), stops).alias("t")).collect()
+    out = []
+    for r in analysed:
+        if not r.t:
+            continue
+        first = min(x.pos for x in r.t)
+        for x in r.t:
+            out.append((r.group_id, r.clause_id, r.negated, x.pos - first, x.term, len(r.t)))
+    return out
+
+
+QUERY_TERMS_SCHEMA = "group_id int, clause_id int, negated boolean, offset int, term string, n_terms int"
+
+
+def analysed_query_terms(spark: SparkSession, query: str) -> list[str]:
+    """The distinct analysed terms of a query string."""
+    return sorted({t[4] for t in query_terms(spark, parse_query(query))})
+
+
+def query_index(calls: DataFrame, query: str) -> DataFrame:
+    """Index rows of just the terms ``query`` uses, built on the fly when no stored index exists."""
+    return build_search_index(calls, only_terms=analysed_query_terms(calls.sparkSession, query))
 
 
 def _weight(field_col: Column) -> Column:
@@ -163,49 +181,43 @@ def match_calls(calls: DataFrame, index: DataFrame, query: str) -> DataFrame:
     A clause (word or phrase) holds for a call when, in one field, its terms
     occur at the query's relative offsets.  A group holds when all its plain
     clauses hold and none of its negated ones; a call matches when any group
-    holds.  A group of only negated clauses starts from all calls.
+    holds.  A group of only negated clauses starts from all calls.  The index
+    is filtered to the query's terms (pushed to the scan) and joined with the
+    broadcast query terms, then two aggregations decide clauses and calls.
     """
     spark = calls.sparkSession
     parsed = parse_query(query)
-    qt = query_terms(spark, parsed)
     ids = calls.select(F.col("id").alias("call_id"))
     if not parsed.groups:
         return ids.limit(0).withColumn("rank", F.lit(0.0))
-    usable = qt.filter(F.col("term").isNotNull()).cache()
-    wanted = sorted({r.term for r in usable.select("term").distinct().collect()})
-    hits = index.filter(F.col("term").isin(wanted)).join(F.broadcast(usable), "term")
-    clause_hits = (
+    terms = query_terms(spark, parsed)
+    wanted = sorted({t[4] for t in terms})
+    qt = spark.createDataFrame(terms, QUERY_TERMS_SCHEMA)
+    hits = index.filter(F.col("term").isin(wanted)).join(F.broadcast(qt), "term")
+    per_start = (
         hits.withColumn("start", F.col("pos") - F.col("offset"))
         .groupBy("call_id", "group_id", "clause_id", "field", "start")
-        .agg(F.count_distinct("offset").alias("found"), F.first("n_terms").alias("n_terms"))
-        .filter(F.col("found") == F.col("n_terms"))
-        .select("call_id", F.concat_ws(":", "group_id", "clause_id").alias("clause"))
-        .distinct()
+        .agg(
+            F.count_distinct("offset").alias("found"),
+            F.first("n_terms").alias("n_terms"),
+            F.sum(F.when(~F.col("negated"), _weight(F.col("field"))).otherwise(F.lit(0))).alias("tenths"),
+        )
     )
-    per_call = clause_hits.groupBy("call_id").agg(F.collect_set("clause").alias("held"))
-    score = (
-        hits.filter(~F.col("negated"))
-        .groupBy("call_id")
-        .agg(F.sum(_weight(F.col("field"))).alias("tenths"))
+    held = F.when(F.col("found") == F.col("n_terms"), F.concat_ws(":", "group_id", "clause_id"))
+    per_call = per_start.groupBy("call_id").agg(
+        F.collect_set(held).alias("held"), F.sum("tenths").alias("tenths")
     )
     only_negated = any(all(c.negated for c in g) for g in parsed.groups)
     base = ids.join(per_call, "call_id", "left") if only_negated else per_call
-    held = F.coalesce(F.col("held"), F.array().cast("array<string>"))
-    group_conds = []
+    have = F.coalesce(F.col("held"), F.array().cast("array<string>"))
+    matched = F.lit(False)
     for gi, g in enumerate(parsed.groups):
         cond = F.lit(True)
         for ci, c in enumerate(g):
-            present = F.array_contains(held, f"{gi}:{ci}")
+            present = F.array_contains(have, f"{gi}:{ci}")
             cond = cond & (~present if c.negated else present)
-        group_conds.append(cond)
-    matched = F.lit(False)
-    for cond in group_conds:
         matched = matched | cond
-    return (
-        base.filter(matched)
-        .join(score, "call_id", "left")
-        .select("call_id", (F.coalesce("tenths", F.lit(0)) / 10.0).alias("rank"))
-    )
+    return base.filter(matched).select("call_id", (F.coalesce("tenths", F.lit(0)) / 10.0).alias("rank"))
 
 
 def search_calls(calls: DataFrame, index: DataFrame, query: str, limit: int = 20) -> DataFrame:

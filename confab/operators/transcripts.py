@@ -69,6 +69,25 @@ def speaker_stats(transcripts: DataFrame) -> DataFrame:
     )
 
 
+def write_speaker_summaries(stats: DataFrame, out_dir: str) -> None:
+    """Write speaker summaries as JSON Lines and as readable text, one block per file and speaker.
+
+    Both are flat datasets (no folder per call), so the number of output
+    files follows the number of tasks, not the number of calls.
+    """
+    stats.write.mode("errorifexists").json(f"{out_dir}/json")
+    block = F.concat_ws(
+        "\n",
+        F.concat(F.lit("== "), F.col("path")),
+        F.concat(F.lit("Speaker "), F.coalesce("speaker", F.lit("")), F.lit(":")),
+        F.when(F.col("channel").isNotNull() & (F.col("channel") != ""), F.concat(F.lit("  Canal: "), F.col("channel"))),
+        F.format_string("  Tempo total: %.1f minutos", F.col("total_minutes")),
+        F.concat(F.lit("  Segmentos: "), F.col("utterance_count").cast("string")),
+        F.lit(""),
+    )
+    stats.select(block.alias("value")).write.mode("errorifexists").text(f"{out_dir}/text")
+
+
 def _two_digits(n: Column) -> Column:
     return F.format_string("%02d", n)
 

@@ -52,14 +52,21 @@ class CallStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._published: dict | None = None
 
     # ------------------------------------------------------------------ versions
 
     def _versions_glob(self) -> str:
         return f"{self.root}/_versions/v*/part-*"
 
-    def latest(self) -> dict:
-        """The newest committed version record."""
+    def latest(self, refresh: bool = False) -> dict:
+        """The newest committed version record.
+
+        The store assumes a single writer: the version this object published
+        last is returned without reading the records again unless ``refresh``.
+        """
+        if self._published is not None and not refresh:
+            return self._published
         rows = (
             self.spark.read.schema(VERSION_SCHEMA)
             .json(self._versions_glob())
@@ -70,7 +77,8 @@ class CallStore:
         if not rows:
             raise FileNotFoundError(f"no committed store version under {self.root}")
         r = rows[0]
-        return {"version": r.version, "tables": dict(r.tables), "note": r.note}
+        self._published = {"version": r.version, "tables": dict(r.tables), "note": r.note}
+        return self._published
 
     def tables(self, version: dict | None = None) -> dict[str, DataFrame]:
         """The store tables of a version (the latest by default)."""
@@ -113,7 +121,8 @@ class CallStore:
             paths[name] = path
         paths.update(linked or {})
         self._write_version(number, parent["version"], paths, note)
-        return {"version": number, "tables": paths, "note": json.dumps(note)}
+        self._published = {"version": number, "tables": paths, "note": json.dumps(note)}
+        return self._published
 
     def _write_version(self, number: int, parent: int | None, paths: dict[str, str], note: dict) -> None:
         record = [(number, parent, paths, json.dumps(note, sort_keys=True), dt.datetime.now(dt.timezone.utc).isoformat())]
@@ -148,6 +157,7 @@ class CallStore:
             df.write.mode("errorifexists").parquet(path)
             paths[name] = path
         store._write_version(0, None, paths, {"op": "bootstrap"})
+        store._published = {"version": 0, "tables": paths, "note": json.dumps({"op": "bootstrap"})}
         return store
 
 
@@ -227,21 +237,25 @@ def child_rows(winners: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def next_store_state(tables: dict[str, DataFrame], documents: DataFrame, now: str | dt.datetime) -> dict[str, DataFrame]:
-    """Every store table after importing a batch of ``(path, written_at, body)`` documents."""
-    prepared, winners = docs.store_rows(documents)
+def next_store_state(tables: dict[str, DataFrame], winners: DataFrame, now: str | dt.datetime) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Every store table after upserting the winning documents (one prepared row per id).
+
+    Only the rows of the batch's ids are recomputed (``changed``): the rest of
+    each table is kept by an anti join against those ids, which AQE can run as
+    a broadcast join when the batch is small, so the large tables are read but
+    never shuffled.  Returns the next tables and the changed calls rows.
+    """
     ids = winners.select("id")
-    calls = upsert_calls(tables["calls"], winners, now)
-    out = {"calls": calls}
+    changed = upsert_calls(tables["calls"].join(ids, "id", "left_semi"), winners, now)
+    out = {"calls": tables["calls"].join(ids, "id", "left_anti").unionByName(changed)}
     for name, rows in child_rows(winners).items():
         out[name] = replace_children(tables[name], rows, ids, now)
-    changed_calls = calls.join(ids, "id", "left_semi")
     out["search_index"] = (
         tables["search_index"]
         .join(ids.select(F.col("id").alias("call_id")), "call_id", "left_anti")
-        .unionByName(build_search_index(changed_calls))
+        .unionByName(build_search_index(changed))
     )
-    return out
+    return out, changed
 
 
 def import_outcomes(documents: DataFrame) -> DataFrame:
@@ -281,16 +295,26 @@ def import_documents(store: CallStore, documents: DataFrame, now: str | dt.datet
     """Load a batch of documents into the store and publish every table together.
 
     Rejected documents are written with their reason to ``quarantine`` when
-    given; validation warnings are written next to them.  Returns the
-    published version record.
+    given; validation warnings are written next to them.  The parsed
+    documents and the winning version per id are kept in memory for the
+    duration of the import, so each document is parsed once however many
+    tables are rewritten.  Returns the published version record.
     """
+    parsed = parse_documents(documents).persist()
+    cached = [parsed]
     if quarantine is not None:
-        parsed = parse_documents(documents)
         docs.rejected_documents(parsed).write.mode("append").parquet(f"{quarantine}/rejected")
         docs.validate_calls(parsed).filter(F.size("warnings") > 0).write.mode("append").parquet(f"{quarantine}/warnings")
-    base = store.latest()
-    state = next_store_state(store.tables(base), documents, now)
-    return store.publish(state, {"op": "import", "now": str(now)}, base=base)
+    winners = docs.winning_documents(docs.prepare_calls(docs.accepted_documents(parsed))).persist()
+    cached.append(winners)
+    try:
+        base = store.latest()
+        state, changed = next_store_state(store.tables(base), winners, now)
+        cached.append(changed.persist())
+        return store.publish(state, {"op": "import", "now": str(now)}, base=base)
+    finally:
+        for df in cached:
+            df.unpersist()
 
 
 def remove_calls(store: CallStore, ids: DataFrame, note: dict) -> dict:
