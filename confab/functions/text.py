@@ -47,31 +47,43 @@ def _codepoint_to_text(code: Column) -> Column:
     return F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
 
 
+REFERENCE = r"^(#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]{0,31});"
+
+
 def decode_entities(col: Column) -> Column:
     """Decode HTML character references once, the way an HTML unescape does.
 
     The text is split at every ``&``; each piece that starts with a reference
     (``name;``, ``#123;`` or ``#x7B;``) has it replaced, so ``&amp;quot;``
-    becomes ``&quot;`` and not ``"``.  Unknown names stay as written.
+    becomes ``&quot;`` and not ``"``.  Unknown names stay as written.  Each
+    step is its own ``transform`` so every value is computed once per piece.
+    Pass a column reference: the argument is read three times.
     """
     entity_map = F.create_map(*[x for k, v in NAMED_ENTITIES.items() for x in (F.lit(k), F.lit(v))])
     pieces = F.split(col, "&", -1)
+    with_ref = F.transform(
+        F.slice(pieces, 2, 1 << 30), lambda p: F.struct(p.alias("p"), F.regexp_extract(p, REFERENCE, 1).alias("ref"))
+    )
+
+    def code_of(ref: Column) -> Column:
+        hex_code = F.conv(F.substring(ref, 3, 16), 16, 10).cast("bigint")
+        dec_code = F.substring(ref, 2, 16).cast("bigint")
+        return F.when(ref.startswith("#x") | ref.startswith("#X"), hex_code).when(ref.startswith("#"), dec_code)
+
+    with_code = F.transform(with_ref, lambda x: F.struct(x["p"].alias("p"), x["ref"].alias("ref"), code_of(x["ref"]).alias("code")))
 
-    def piece(p: Column) -> Column:
-        ref = F.regexp_extract(p, r"^(#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]{0,31});", 1)
-        rest = F.substring(p, F.length(ref) + 2, 1 << 30)
-        is_hex = ref.startswith("#x") | ref.startswith("#X")
-        code = F.when(is_hex, F.conv(F.substring(ref, 3, 16), 16, 10).cast("bigint")).when(
-            ref.startswith("#"), F.substring(ref, 2, 16).cast("bigint")
+    def piece(x: Column) -> Column:
+        ref, code = x["ref"], x["code"]
+        valid = code.isNotNull() & (code > 0) & (code <= 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
+        decoded = (
+            F.when(ref == "", None)
+            .when(ref.startswith("#"), F.when(valid, _codepoint_to_text(code)).otherwise("\ufffd"))
+            .otherwise(F.element_at(entity_map, ref))
         )
-        valid_code = code.isNotNull() & (code > 0) & (code <= 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
-        decoded = F.when(ref == "", None).when(
-            ref.startswith("#"), F.when(valid_code, _codepoint_to_text(code)).otherwise("\ufffd")
-        ).otherwise(F.element_at(entity_map, ref))
-        return F.when(decoded.isNull(), F.concat(F.lit("&"), p)).otherwise(F.concat(decoded, rest))
+        rest = F.substring(x["p"], F.length(ref) + 2, 1 << 30)
+        return F.when(decoded.isNull(), F.concat(F.lit("&"), x["p"])).otherwise(F.concat(decoded, rest))
 
     head = F.element_at(pieces, 1)
-    tail = F.transform(F.slice(pieces, 2, 1 << 30), piece)
     return F.when(col.isNull(), None).when(~col.contains("&"), col).otherwise(
-        F.concat(head, F.array_join(tail, ""))
+        F.concat(head, F.array_join(F.transform(with_code, piece), ""))
     )

@@ -217,9 +217,7 @@ def write_call_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages_df = _t(spark, tables_dir, "call_pages")
     transcripts_df = _t(spark, tables_dir, "transcripts")
     docs_df = unify.unify_calls(_t(spark, tables_dir, "call_manifest"), pages_df, transcripts_df)
-    out = work_dir(spark, "documents")
-    batch.write_call_documents(docs_df, pages_df, transcripts_df, out)
-    return spark.read.json(f"{out}/final").select("id", F.col("file").alias("path"))
+    return batch.write_call_documents(docs_df, pages_df, transcripts_df, work_dir(spark, "documents"))
 
 
 # --------------------------------------------------------------------------- pages and transcripts

@@ -44,15 +44,21 @@ def _user(field: str) -> Column:
     return F.try_variant_get(F.col("_v"), f"$.props.currentUser.{field}", "string")
 
 
-def page_payload(pages: DataFrame) -> DataFrame:
-    """Pages whose first ``data-page`` attribute decodes (entities once) to a JSON object.
+def with_payload(pages: DataFrame) -> DataFrame:
+    """Adds ``_v``: the first ``data-page`` attribute, entities decoded once, parsed as JSON.
 
-    Adds ``_v``, the payload as a variant; other pages are dropped.
+    ``_v`` is NULL unless the payload is a JSON object; no page is dropped.
     """
-    attr = F.regexp_extract("html", DATA_PAGE_PATTERN, 1)
-    decoded = decode_entities(attr)
-    parsed = pages.withColumn("_payload", decoded).withColumn("_v", F.try_parse_json("_payload"))
-    return keep_where(parsed, F.col("_v").isNotNull() & F.ltrim(F.col("_payload")).startswith("{")).drop("_payload")
+    attr = pages.withColumn("_attr", F.regexp_extract("html", DATA_PAGE_PATTERN, 1))
+    parsed = attr.withColumn("_payload", decode_entities(F.col("_attr"))).withColumn("_v", F.try_parse_json("_payload"))
+    return parsed.withColumn(
+        "_v", F.when(F.ltrim(F.col("_payload")).startswith("{"), F.col("_v"))
+    ).drop("_payload", "_attr")
+
+
+def page_payload(pages: DataFrame) -> DataFrame:
+    """Pages whose first ``data-page`` attribute decodes (entities once) to a JSON object, with ``_v``."""
+    return keep_where(with_payload(pages), F.col("_v").isNotNull())
 
 
 def pages_without_metadata(pages: DataFrame) -> DataFrame:
@@ -60,6 +66,11 @@ def pages_without_metadata(pages: DataFrame) -> DataFrame:
     return pages.join(page_payload(pages).select("path"), "path", "left_anti")
 
 
+def metadata_struct() -> Column:
+    """The metadata fields of a page with ``_v`` as one struct (``call_id`` from the payload)."""
+    return F.struct(*[c for c in _metadata_columns() if not isinstance(c, str)])
+
+
 def _metadata_columns() -> list[Column]:
     first = F.coalesce(_user("first_name"), F.lit(""))
     last = F.coalesce(_user("last_name"), F.lit(""))

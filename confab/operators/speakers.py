@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from confab.functions.paths import call_id_from_path
-from confab.operators.pages import cue_array, extract_call_metadata
+from confab.operators.pages import METADATA_COLUMNS, cue_array, extract_call_metadata, metadata_struct, with_payload
 from confab.operators.transcripts import _indexed, question_array, transcript_text
 
 
@@ -81,6 +81,45 @@ def page_metadata_per_call(pages: DataFrame) -> DataFrame:
     return _latest_per_call(keyed, cols, "page_path")
 
 
+def page_summaries(pages: DataFrame) -> DataFrame:
+    """Both per-call page summaries from one scan of the pages.
+
+    Per call id (from the folder name): ``cue_page_path`` and ``names``, the
+    distinct cue names of the greatest page path, and ``page_path`` plus the
+    metadata fields of the greatest page path that has readable metadata
+    (``page_call_id`` is the payload's own id).  ``max_by`` skips pages whose
+    ordering is NULL, which is how pages without metadata drop out of the
+    second choice.
+    """
+    per_page = with_payload(pages).select(
+        call_id_from_path(F.col("path")).alias("call_id"),
+        "path",
+        F.when(F.col("_v").isNotNull(), metadata_struct()).alias("meta"),
+        F.array_distinct(F.transform(cue_array(F.col("html")), lambda c: c["speaker_name"])).alias("names"),
+    )
+    agg = (
+        per_page.filter(F.col("call_id").isNotNull())
+        .groupBy("call_id")
+        .agg(
+            F.max_by(F.struct("path", "names"), F.col("path")).alias("c"),
+            F.max_by(F.struct("path", "meta"), F.when(F.col("meta").isNotNull(), F.col("path"))).alias("m"),
+        )
+    )
+    meta_cols = [f for f in metadata_struct_fields() if f != "call_id"]
+    return agg.select(
+        "call_id",
+        F.col("c.path").alias("cue_page_path"),
+        F.col("c.names").alias("names"),
+        F.col("m.path").alias("page_path"),
+        F.col("m.meta.call_id").alias("page_call_id"),
+        *[F.col(f"m.meta.{f}").alias(f) for f in meta_cols],
+    )
+
+
+def metadata_struct_fields() -> list[str]:
+    return [c for c in METADATA_COLUMNS if c != "path"]
+
+
 def _mapping(transcript_sums: DataFrame, cue_names: DataFrame) -> DataFrame:
     joined = transcript_sums.select("call_id", "labels").join(cue_names.select("call_id", "names"), "call_id")
     return (

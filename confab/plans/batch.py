@@ -63,7 +63,7 @@ def write_call_documents(
     kept as JSON null.  Cue files are written only for calls with cues.
     Returns ``id, path`` of the documents.
     """
-    docs = document_stem(documents).cache()
+    docs = document_stem(documents).persist()
     stems = docs.select("call_id", "stem", "page_path", "transcript_path")
 
     def write(df: DataFrame, kind: str) -> None:
@@ -84,7 +84,9 @@ def write_call_documents(
     cues = pg.select("path", cue_array(F.col("html")).alias("cues")).filter(F.size("cues") > 0)
     cues = cues.join(stems.withColumnRenamed("page_path", "path").select("path", "stem"), "path")
     write(cues.withColumn("file", F.concat("stem", F.lit("_page_transcript.json"))), "cues")
-    return docs.select("id", F.concat("stem", F.lit("_final.json")).alias("path"))
+    docs.unpersist()
+    spark = documents.sparkSession
+    return spark.read.schema("id string, file string").json(f"{out_dir}/final").select("id", F.col("file").alias("path"))
 
 
 def batch_outcomes(manifest: DataFrame, ledger: DataFrame, pages: DataFrame, transcripts: DataFrame) -> DataFrame:

@@ -10,13 +10,7 @@ from pyspark.sql import functions as F
 from confab import schemas
 from confab.operators.manifest import ready_calls
 from confab.operators.pages import derive_call_fields
-from confab.operators.speakers import (
-    _mapping,
-    _resolve,
-    page_cue_names,
-    page_metadata_per_call,
-    transcript_summaries,
-)
+from confab.operators.speakers import _mapping, _resolve, page_summaries, transcript_summaries
 
 DOCUMENT_COLUMNS = [f.name for f in schemas.DOCUMENT.fields]
 
@@ -39,10 +33,11 @@ def unify_calls(
     title and its lists are empty.  Besides the document fields the result
     keeps ``call_id`` and the source paths for side outputs.
     """
-    metadata = page_metadata_per_call(pages).cache()
+    page_sums = page_summaries(pages)
+    metadata = page_sums.filter(F.col("page_path").isNotNull()).drop("cue_page_path", "names")
+    names = page_sums.select("call_id", "names")
     sums = transcript_summaries(transcripts)
     ready = ready_calls(manifest, metadata, transcripts).select("call_id")
-    names = page_cue_names(pages)
     resolved = _resolve(_mapping(sums, names), metadata)
     participants = resolved.groupBy("call_id").agg(
         F.array_sort(F.collect_list(F.struct("label_rank", "speaker_id", "name", "is_host"))).alias("_p")

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from confab import schemas
-from confab.functions.text import decode_entities
-from confab.operators.pages import DATA_PAGE_PATTERN, extract_call_metadata
+from confab.functions.rows import keep_where
+from confab.operators.pages import extract_call_metadata, with_payload
 from confab.operators.transcripts import speaker_stats
 
 PAGE_COLUMNS = ["path", "call_id", "title", "host_name", "started_at"]
@@ -63,9 +63,9 @@ def stream_page_extraction(
 
 def pages_without_metadata_stream(pages: DataFrame) -> DataFrame:
     """Streaming form of the reject rule: no decodable ``data-page`` JSON object (no join needed)."""
-    payload = decode_entities(F.regexp_extract("html", DATA_PAGE_PATTERN, 1))
-    ok = F.try_parse_json(payload).isNotNull() & F.ltrim(payload).startswith("{")
-    return pages.filter(~ok).select("path", "saved_at", F.lit("no readable page metadata").alias("reason"))
+    return keep_where(with_payload(pages), F.col("_v").isNull()).select(
+        "path", "saved_at", F.lit("no readable page metadata").alias("reason")
+    )
 
 
 def stream_transcript_stats(
