@@ -508,3 +508,11 @@ def incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
         NOW,
         pattern="call_documents.parquet",
     )
+
+
+def talk_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return speakers.talk_balance(_t(spark, tables_dir, "transcripts"), _t(spark, tables_dir, "call_pages"))
+
+
+def question_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return transcripts.question_responses(_t(spark, tables_dir, "transcripts"))

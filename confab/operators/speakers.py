@@ -183,3 +183,23 @@ def named_talk_time(transcripts: DataFrame, pages: DataFrame) -> DataFrame:
     sums = transcript_summaries(transcripts)
     resolved = _resolve(_mapping(sums, page_cue_names(pages)), page_metadata_per_call(pages))
     return _talk_time(resolved, sums)
+
+
+def talk_balance(transcripts: DataFrame, pages: DataFrame) -> DataFrame:
+    """Per call: speaking time of the host versus everyone else, and who spoke most.
+
+    Built on ``named_talk_time``: ``host_ms`` sums the resolved participants
+    flagged as host, ``guest_ms`` the others; ``host_share`` is the host's
+    part of their sum (NULL when that sum is not positive); the dominant
+    speaker has the most talk time, ties to the smallest name.
+    """
+    talk = named_talk_time(transcripts, pages).fillna({"total_ms": 0})
+    return talk.groupBy("call_id").agg(
+        F.count(F.lit(1)).alias("speakers"),
+        F.sum(F.when(F.col("is_host"), F.col("total_ms")).otherwise(F.lit(0))).cast("bigint").alias("host_ms"),
+        F.sum(F.when(~F.col("is_host"), F.col("total_ms")).otherwise(F.lit(0))).cast("bigint").alias("guest_ms"),
+        F.min_by("name", F.struct((-F.col("total_ms")).alias("k"), F.col("name").alias("n"))).alias("dominant_speaker"),
+    ).withColumn(
+        "host_share",
+        F.when((F.col("host_ms") + F.col("guest_ms")) > 0, F.col("host_ms") / (F.col("host_ms") + F.col("guest_ms"))),
+    ).select("call_id", "speakers", "host_ms", "guest_ms", "host_share", "dominant_speaker")

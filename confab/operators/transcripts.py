@@ -275,3 +275,46 @@ SELECT path, call_id, CAST(row_number() OVER (PARTITION BY path ORDER BY pos) -
        CASE WHEN length("text") > 150 THEN left("text", 150) || '...' ELSE "text" END AS question
 FROM q
 """
+
+
+def question_responses(transcripts: DataFrame, max_gap_ms: int = 10000) -> DataFrame:
+    """Every detected question with the utterance that follows it in time.
+
+    Utterances are put in time order (start, then input position); for each
+    question the next utterance is its candidate answer.  ``answered_by`` is
+    that utterance's speaker label when it comes from another speaker and
+    starts at most ``max_gap_ms`` after the question ends, else NULL;
+    ``gap_ms`` is the time between the question's end and the next start;
+    ``question_order`` numbers the file's questions in time order.  Computed
+    inside each file's row, so nothing is shuffled.
+    """
+    ordered = F.array_sort(
+        F.transform(_indexed(F.col("utterances")), lambda x: F.struct(x["u"]["start"].alias("s"), x["pos"].alias("p"), x["u"].alias("u")))
+    )
+    base = transcripts.select("path", call_id_from_path(F.col("path")).alias("call_id"), ordered.alias("_o"))
+    pairs = base.select(
+        "path",
+        "call_id",
+        F.filter(
+            F.transform(
+                F.col("_o"),
+                lambda x, i: F.struct(x.alias("cur"), F.when(i + 1 < F.size(F.col("_o")), F.element_at(F.col("_o"), i + 2)).alias("nxt")),
+            ),
+            lambda y: is_question(y["cur"]["u"]["text"]),
+        ).alias("_q"),
+    )
+    rows = pairs.select("path", "call_id", F.posexplode("_q").alias("question_order", "q"))
+    cur, nxt = F.col("q.cur"), F.col("q.nxt")
+    gap = nxt["u"]["start"] - cur["u"]["end"]
+    answered = nxt.isNotNull() & ~nxt["u"]["speaker"].eqNullSafe(cur["u"]["speaker"]) & (gap <= max_gap_ms)
+    return rows.select(
+        "path",
+        "call_id",
+        F.col("question_order").cast("int"),
+        cur["p"].alias("pos"),
+        cur["u"]["speaker"].alias("speaker_id"),
+        question_text(cur["u"]["text"]).alias("question"),
+        cur["u"]["start"].alias("start_ms"),
+        F.when(answered, nxt["u"]["speaker"]).alias("answered_by"),
+        gap.alias("gap_ms"),
+    )

@@ -190,3 +190,33 @@ def test_unified_documents(spark, sf001):
     assert len(docs) == ready > 0
     assert all(d.status == "extracted" and d.summary.purpose == d.title for d in docs)
     assert any(len(d.participants) > 0 for d in docs)
+
+
+def test_question_responses_match_plain_python(spark, sf001):
+    tr = read_table(spark, sf001, "transcripts")
+    want = []
+    for r in tr.collect():
+        utts = [(i, u.asDict()) for i, u in enumerate(r.utterances or []) if u is not None]
+        ordered = sorted(utts, key=lambda x: (x[1]["start"], x[0]))
+        qn = 0
+        for k, (pos, u) in enumerate(ordered):
+            if not u["text"] or not any(w in u["text"].lower() for w in brute.WORDS):
+                continue
+            nxt = ordered[k + 1][1] if k + 1 < len(ordered) else None
+            gap = nxt["start"] - u["end"] if nxt else None
+            who = nxt["speaker"] if nxt and nxt["speaker"] != u["speaker"] and gap <= 10000 else None
+            want.append((r.path, qn, pos, who, gap))
+            qn += 1
+    got = sorted((x.path, x.question_order, x.pos, x.answered_by, x.gap_ms) for x in T.question_responses(tr).collect())
+    assert got == sorted(want)
+
+
+def test_talk_balance(spark):
+    path = "downloads/2025-01-01 - 42/x"
+    tr = _transcripts(spark, [(path + "_speakers.json", [
+        ("A", None, 0, 1000, "a"), ("B", None, 1000, 4000, "b"), ("A", None, 4000, 5000, "c")])])
+    cues = [_cue("1", "Ana", "x"), _cue("2", "Rui", "y")]
+    pages = _pages_df(spark, [(path + ".html", _page({"id": 42}, {"first_name": "Ana", "last_name": ""}, cues))])
+    row = S.talk_balance(tr, pages).collect()[0]
+    assert (row.speakers, row.host_ms, row.guest_ms, row.dominant_speaker) == (2, 2000, 3000, "Rui")
+    assert row.host_share == 0.4
