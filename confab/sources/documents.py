@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from confab import schemas
+from confab.sources.tables import file_path
 
 _PARTICIPANTS = schemas.DOCUMENT["participants"].dataType.simpleString()
 _SUMMARY = schemas.DOCUMENT["summary"].dataType.simpleString()
@@ -85,12 +86,11 @@ def read_document_files(spark: SparkSession, folder: str, pattern: str = "*_fina
     Spark skips names starting with ``_`` or ``.``, which a sanitised title can produce.
     """
     return (
-        spark.read.option("wholetext", True)
-        .option("recursiveFileLookup", True)
+        spark.read.option("recursiveFileLookup", True)
         .option("pathGlobFilter", pattern)
-        .text(folder)
+        .text(folder, wholetext=True)
         .select(
-            F.col("_metadata.file_path").alias("path"),
+            file_path().alias("path"),
             F.col("_metadata.file_modification_time").alias("written_at"),
             F.col("value").alias("body"),
         )

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import StructType
+
 from confab import schemas
+from confab.sources.tables import file_path
 from confab.functions.paths import call_id_from_path
 
 
@@ -21,13 +24,12 @@ def read_page_files(spark: SparkSession, folder: str, pattern: str = "*.html") -
     the path as listed (names carry spaces and accented letters).
     """
     raw = (
-        spark.read.option("wholetext", True)
-        .option("recursiveFileLookup", True)
+        spark.read.option("recursiveFileLookup", True)
         .option("pathGlobFilter", pattern)
-        .text(folder)
+        .text(folder, wholetext=True)
     )
     return raw.select(
-        F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B")).alias("path"),
+        file_path().alias("path"),
         F.col("_metadata.file_modification_time").alias("saved_at"),
         F.col("value").alias("html"),
     )
@@ -60,15 +62,15 @@ def read_utterances(transcripts: DataFrame) -> DataFrame:
 
 def read_transcript_files(spark: SparkSession, folder: str, pattern: str = "*_speakers.json") -> DataFrame:
     """Speech-to-text JSON files below ``folder`` as ``path, saved_at, audio_channels, utterances``."""
-    body = schemas.TRANSCRIPTS["audio_channels"], schemas.TRANSCRIPTS["utterances"]
+    file_schema = StructType([schemas.TRANSCRIPTS["audio_channels"], schemas.TRANSCRIPTS["utterances"]])
     return (
-        spark.read.schema(schemas.TRANSCRIPTS.__class__(list(body)))
+        spark.read.schema(file_schema)
         .option("multiLine", True)
         .option("recursiveFileLookup", True)
         .option("pathGlobFilter", pattern)
         .json(folder)
         .select(
-            F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B")).alias("path"),
+            file_path().alias("path"),
             F.col("_metadata.file_modification_time").alias("saved_at"),
             "audio_channels",
             "utterances",

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from confab import schemas
 
@@ -22,5 +23,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
+def file_path() -> Column:
+    """The path of the file a row was read from, percent-escapes decoded (names carry spaces and accents)."""
+    return F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B"))
+
+
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], ALL_SCHEMAS[name])
+
+
+def read_manifest_file(spark: SparkSession, path: str) -> DataFrame:
+    """A manifest kept as a JSON array of call entries, read with the manifest schema.
+
+    Every field is read as text, so a numeric id becomes its decimal digits.
+    """
+    return spark.read.schema(schemas.MANIFEST).option("multiLine", True).json(path)
