@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from confab.functions.text import ustrip
 
 
-def label_minutes(label: Column) -> Column:
+def label_minutes(label: Column, accept_short_units: bool = False) -> Column:
     """Whole minutes of a duration label such as ``47 mins`` or ``1h 30mins``.
 
     Hours count only when the text before the first ``h`` is all digits;
     minutes only when ``min`` appears: the digits before the first ``min``
     (after the first ``h`` if there is one).  ``1h 30m`` therefore reads 60 and
     ``1.5 mins`` reads 15.  Empty labels and a total of 0 give NULL.
+
+    ``accept_short_units=True`` also reads a whole number followed by ``m``
+    as minutes, so the display format ``1h 30m`` reads 90 and ``45m`` reads 45.
     """
     s = F.lower(label)
     hours_text = ustrip(F.substring_index(s, "h", 1))
@@ -27,6 +30,9 @@ def label_minutes(label: Column) -> Column:
     )
     minute_digits = F.regexp_replace(minute_part, r"[^0-9]", "")
     minutes = F.when(s.contains("min") & (minute_digits != ""), minute_digits.try_cast("bigint")).otherwise(F.lit(0))
+    if accept_short_units:
+        short = F.regexp_extract(s, r"(?<![0-9.])([0-9]+)\s*m", 1)
+        minutes = F.when(short != "", short.try_cast("bigint")).otherwise(minutes)
     total = hours + minutes
     return F.when(label.isNull() | (label == ""), None).otherwise(
         F.when(total > 0, total.try_cast("int"))

@@ -30,6 +30,12 @@ PREVIEW_PATTERN = (
     r'(?s)<page-call-detail-transcript-quote[^>]*data-cue-id="([^"]*)"[^>]*>'
     r".*?<p[^>]*>(.*?)</p>"
 )
+# Strict cue: the same parts, but never looking past the end of the quote element.
+_WITHIN_QUOTE = r"(?:(?!</page-call-detail-transcript-quote>).)*?"
+STRICT_CUE_PATTERN = (
+    r'(?s)<page-call-detail-transcript-quote[^>]*data-cue-id="([^"]*)"[^>]*>'
+    + _WITHIN_QUOTE + r"<cite[^>]*>([^<]*)</cite>" + _WITHIN_QUOTE + r"<p[^>]*>(.*?)</p>"
+)
 PREVIEW_COUNT = 10
 PREVIEW_CHARS = 100
 
@@ -142,16 +148,24 @@ def _matches(html: Column, pattern: str, groups: dict[str, int], limit: int | No
     )
 
 
-def cue_array(html: Column) -> Column:
-    """The page's cues in order as structs ``(cue_id, speaker_name, text)``, cleaned."""
-    raw = _matches(html, CUE_PATTERN, {"cue_id": 1, "name": 2, "text": 3})
+def cue_array(html: Column, strict: bool = False) -> Column:
+    """The page's cues in order as structs ``(cue_id, speaker_name, text)``, cleaned.
+
+    By default a quote without ``<cite>`` borrows the next quote's name and
+    text, and everything from ``&`` to the next ``;`` is deleted from the text.
+    ``strict=True`` matches each quote within its own element (a quote without
+    a name is skipped) and decodes character references instead.
+    """
+    pattern = STRICT_CUE_PATTERN if strict else CUE_PATTERN
+    raw = _matches(html, pattern, {"cue_id": 1, "name": 2, "text": 3})
+
+    def clean(text: Column) -> Column:
+        return ustrip(decode_entities(text) if strict else delete_entities(text))
+
+    staged = F.transform(raw, lambda c: F.struct(c["cue_id"].alias("cue_id"), c["name"].alias("name"), strip_tags(c["text"]).alias("t")))
     return F.transform(
-        raw,
-        lambda c: F.struct(
-            c["cue_id"].alias("cue_id"),
-            ustrip(c["name"]).alias("speaker_name"),
-            ustrip(delete_entities(strip_tags(c["text"]))).alias("text"),
-        ),
+        staged,
+        lambda c: F.struct(c["cue_id"].alias("cue_id"), ustrip(c["name"]).alias("speaker_name"), clean(c["t"]).alias("text")),
     )
 
 
@@ -161,12 +175,12 @@ def preview_array(html: Column, n: int = PREVIEW_COUNT) -> Column:
     return F.transform(raw, lambda c: F.struct(c["cue_id"].alias("cue_id"), ustrip(strip_tags(c["text"])).alias("text")))
 
 
-def extract_cues(pages: DataFrame) -> DataFrame:
+def extract_cues(pages: DataFrame, strict: bool = False) -> DataFrame:
     """Every page's own transcript cues in page order (pages without metadata included)."""
     return pages.select(
         "path",
         call_id_from_path(F.col("path")).alias("call_id"),
-        F.posexplode(cue_array(F.col("html"))).alias("cue_pos", "c"),
+        F.posexplode(cue_array(F.col("html"), strict)).alias("cue_pos", "c"),
     ).select("path", "call_id", F.col("cue_pos").cast("int"), "c.cue_id", "c.speaker_name", "c.text")
 
 

@@ -45,12 +45,21 @@ def combine_rows(*frames: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- headline numbers
 
 
-def basic_stats(calls: DataFrame) -> DataFrame:
+def basic_stats(calls: DataFrame, participants: DataFrame | None = None, by: str = "roster") -> DataFrame:
     """Count, minutes, distinct hosts, companies and participant rosters of extracted calls.
 
     ``unique_participants`` counts distinct whole rosters (ordered lists), the
-    empty roster included.
+    empty roster included.  ``by="name"`` counts distinct participant names of
+    the ``participants`` table instead, as the period summary does.
     """
+    if by == "name":
+        if participants is None:
+            raise ValueError("by='name' needs the participants table")
+        ids = extracted(calls).select(F.col("id").alias("call_id"))
+        names = participants.join(ids, "call_id", "left_semi").agg(F.count_distinct("name").alias("unique_participants"))
+        return combine_rows(basic_stats(calls).drop("unique_participants"), names)
+    if by != "roster":
+        raise ValueError("by must be 'roster' or 'name'")
     return extracted(calls).agg(
         F.count(F.lit(1)).alias("total_calls"),
         F.sum("duration_minutes").cast("bigint").alias("total_duration"),
@@ -359,7 +368,9 @@ def _with_child_counts(calls: DataFrame, participants: DataFrame, topics: DataFr
     )
 
 
-def call_child_counts(calls: DataFrame, participants: DataFrame, topics: DataFrame, k: int = 10) -> DataFrame:
+def call_child_counts(
+    calls: DataFrame, participants: DataFrame, topics: DataFrame, k: int = 10, fanout: bool = True
+) -> DataFrame:
     """Ten extracted calls with participant and topic counts as two left joins multiply them.
 
     With P participant rows and T topic rows the joined row count gives
@@ -368,6 +379,10 @@ def call_child_counts(calls: DataFrame, participants: DataFrame, topics: DataFra
     """
     e = extracted(calls).select("id", "title", "host_name")
     c = _with_child_counts(e, participants, topics)
+    if not fanout:
+        return c.select(
+            "id", "title", "host_name", F.col("p_rows").alias("participant_count"), F.col("t_rows").alias("topic_count")
+        ).orderBy("id").limit(k)
     return (
         c.select(
             "id",
@@ -423,6 +438,7 @@ def calls_summary(
     topics: DataFrame,
     start: str | dt.date | None = None,
     end: str | dt.date | None = None,
+    fanout: bool = True,
 ) -> DataFrame:
     """Period summary of extracted calls with the fan-out of a calls x participants x topics join.
 
@@ -432,6 +448,7 @@ def calls_summary(
     weight and the most discussed topic the greatest sum of ``max(P,1)`` over
     its rows.  The weights come from per-call counts, so nothing is expanded.
     No row is returned when no selected call has a host or a topic.
+    ``fanout=False`` counts every call, and every topic row, once.
     """
     sel = extracted(calls)
     if start is not None:
@@ -439,9 +456,8 @@ def calls_summary(
     if end is not None:
         sel = sel.filter(F.col("call_date") <= as_date_literal(end))
     sel = sel.select("id", "duration_minutes", "host_name", "company_domain")
-    weighted = _with_child_counts(sel, participants, topics).withColumn(
-        "w", F.greatest("p_rows", F.lit(1)) * F.greatest("t_rows", F.lit(1))
-    )
+    weight = F.greatest("p_rows", F.lit(1)) * F.greatest("t_rows", F.lit(1)) if fanout else F.lit(1).cast("bigint")
+    weighted = _with_child_counts(sel, participants, topics).withColumn("w", weight)
     totals = weighted.agg(
         F.count_distinct("id").alias("total_calls"),
         F.sum(F.col("w") * F.col("duration_minutes")).cast("bigint").alias("total_duration_minutes"),
@@ -465,7 +481,8 @@ def calls_summary(
         .limit(1)
         .select(F.col("host_name").alias("most_active_host"))
     )
-    p_weight = weighted.select(F.col("id").alias("call_id"), F.greatest("p_rows", F.lit(1)).alias("pw"))
+    topic_weight = F.greatest("p_rows", F.lit(1)) if fanout else F.lit(1).cast("bigint")
+    p_weight = weighted.select(F.col("id").alias("call_id"), topic_weight.alias("pw"))
     top_topic = (
         topics.select("call_id", "title")
         .join(p_weight, "call_id")

@@ -14,7 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from confab.functions.paths import call_id_from_path
-from confab.operators.pages import METADATA_COLUMNS, cue_array, extract_call_metadata, metadata_struct, with_payload
+from confab.operators.pages import (
+    METADATA_COLUMNS,
+    SPEAKERS_TYPE,
+    cue_array,
+    extract_call_metadata,
+    metadata_struct,
+    page_payload,
+    with_payload,
+)
 from confab.operators.transcripts import _indexed, question_array, transcript_text
 
 
@@ -156,9 +164,40 @@ def _resolve(mapping: DataFrame, metadata: DataFrame) -> DataFrame:
     )
 
 
-def resolve_participants(transcripts: DataFrame, pages: DataFrame) -> DataFrame:
-    """Participants from the speaker mapping; ``is_host`` when the name equals the page's viewer name."""
-    return _resolve(map_speakers(transcripts, pages), page_metadata_per_call(pages))
+def page_flagged_hosts(pages: DataFrame) -> DataFrame:
+    """Per call id (greatest page path with metadata): the names the page's speaker list flags as host."""
+    speakers = F.try_variant_get(F.col("_v"), "$.props.call.speakers", SPEAKERS_TYPE)
+    per_page = page_payload(pages).select(
+        "path",
+        call_id_from_path(F.col("path")).alias("call_id"),
+        F.transform(
+            F.filter(F.coalesce(speakers, F.array().cast(SPEAKERS_TYPE)), lambda s: F.coalesce(s["is_host"], F.lit(False))),
+            lambda s: s["name"],
+        ).alias("host_names"),
+    )
+    return _latest_per_call(per_page, ["host_names"], "page_path")
+
+
+def resolve_participants(transcripts: DataFrame, pages: DataFrame, host_source: str = "viewer") -> DataFrame:
+    """Participants from the speaker mapping, with a host flag.
+
+    By default ``is_host`` means the name equals the page's logged-in viewer
+    (which is how pages name their "host"); ``host_source="speakers"`` flags
+    the names the page's own speaker list marks as host instead.
+    """
+    mapping = map_speakers(transcripts, pages)
+    if host_source == "viewer":
+        return _resolve(mapping, page_metadata_per_call(pages))
+    if host_source != "speakers":
+        raise ValueError("host_source must be 'viewer' or 'speakers'")
+    hosts = page_flagged_hosts(pages).select("call_id", "host_names")
+    return mapping.join(hosts, "call_id").select(
+        "call_id",
+        F.col("speaker").alias("speaker_id"),
+        "name",
+        "label_rank",
+        F.coalesce(F.array_contains("host_names", F.col("name")), F.lit(False)).alias("is_host"),
+    )
 
 
 def _talk_time(resolved: DataFrame, transcript_sums: DataFrame) -> DataFrame:

@@ -32,11 +32,13 @@ def _base(transcripts: DataFrame) -> DataFrame:
     )
 
 
-def speaker_stats(transcripts: DataFrame) -> DataFrame:
+def speaker_stats(transcripts: DataFrame, time_scale: float = 1.0) -> DataFrame:
     """Per file and speaker label: talk time, utterance count, first channel and ordered segments.
 
-    ``total_ms`` sums ``end - start`` (negative differences included; times are
-    never rescaled) and ``total_minutes`` is that over 60000.
+    ``total_ms`` sums ``end - start`` (negative differences included) and
+    ``total_minutes`` is that over 60000.  Times are taken as given by
+    default; when the audio was sped up before transcription, ``time_scale``
+    (for example 1.75) converts them back to real time.
     """
     df = _base(transcripts).select(
         "path",
@@ -48,7 +50,12 @@ def speaker_stats(transcripts: DataFrame) -> DataFrame:
         "path", "call_id", "speaker", F.filter("_utts", lambda x: x["u"]["speaker"].eqNullSafe(F.col("speaker"))).alias("_mine")
     )
     mine = F.col("_mine")
-    total = F.aggregate(mine, F.lit(0).cast("bigint"), lambda acc, x: acc + (x["u"]["end"] - x["u"]["start"]))
+    raw_total = F.aggregate(mine, F.lit(0).cast("bigint"), lambda acc, x: acc + (x["u"]["end"] - x["u"]["start"]))
+    total = raw_total if time_scale == 1.0 else F.round(raw_total * F.lit(time_scale)).cast("bigint")
+
+    def scaled(c: Column) -> Column:
+        return c if time_scale == 1.0 else F.round(c * F.lit(time_scale)).cast("bigint")
+
     return df.select(
         "path",
         "call_id",
@@ -60,8 +67,8 @@ def speaker_stats(transcripts: DataFrame) -> DataFrame:
         F.transform(
             mine,
             lambda x: F.struct(
-                x["u"]["start"].alias("start"),
-                x["u"]["end"].alias("end"),
+                scaled(x["u"]["start"]).alias("start"),
+                scaled(x["u"]["end"]).alias("end"),
                 x["u"]["text"].alias("text"),
                 x["u"]["confidence"].alias("confidence"),
             ),
@@ -137,11 +144,19 @@ def assemble_transcript(transcripts: DataFrame) -> DataFrame:
     )
 
 
-def is_question(text: Column, indicators: list[str] = QUESTION_INDICATORS) -> Column:
+def is_question(text: Column, indicators: list[str] = QUESTION_INDICATORS, whole_words: bool = False) -> Column:
+    """True when the lower-cased text contains an indicator.
+
+    By default indicators match as plain substrings (``qualidade`` counts);
+    ``whole_words=True`` requires word indicators to stand as whole words.
+    """
     low = F.lower(text)
     cond = F.lit(False)
     for word in indicators:
-        cond = cond | low.contains(word)
+        if whole_words and word[0].isalpha():
+            cond = cond | low.rlike(r"(?U)(^|\W)" + word + r"(\W|$)")
+        else:
+            cond = cond | low.contains(word)
     return text.isNotNull() & cond
 
 
@@ -149,22 +164,22 @@ def question_text(text: Column) -> Column:
     return F.when(F.length(text) > QUESTION_CHARS, F.concat(F.substring(text, 1, QUESTION_CHARS), F.lit("..."))).otherwise(text)
 
 
-def question_array(utterances: Column) -> Column:
+def question_array(utterances: Column, whole_words: bool = False) -> Column:
     """Question-like utterances in input order as ``(speaker_id, question)`` structs."""
-    found = F.filter(_indexed(utterances), lambda x: is_question(x["u"]["text"]))
+    found = F.filter(_indexed(utterances), lambda x: is_question(x["u"]["text"], whole_words=whole_words))
     return F.transform(
         found, lambda x: F.struct(x["u"]["speaker"].alias("speaker_id"), question_text(x["u"]["text"]).alias("question"))
     )
 
 
-def detect_questions(transcripts: DataFrame) -> DataFrame:
+def detect_questions(transcripts: DataFrame, whole_words: bool = False) -> DataFrame:
     """Utterances that contain ``?`` or a Portuguese question word, cut to 150 characters.
 
     Words match as plain substrings, so ``qualidade`` counts, as in the
     keyword list the questions were always detected with.
     """
     return transcripts.select(
-        "path", call_id_from_path(F.col("path")).alias("call_id"), F.posexplode(question_array(F.col("utterances"))).alias("question_order", "q")
+        "path", call_id_from_path(F.col("path")).alias("call_id"), F.posexplode(question_array(F.col("utterances"), whole_words)).alias("question_order", "q")
     ).select("path", "call_id", F.col("question_order").cast("int"), "q.speaker_id", "q.question")
 
 

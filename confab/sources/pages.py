@@ -35,6 +35,18 @@ def read_page_files(spark: SparkSession, folder: str, pattern: str = "*.html") -
     )
 
 
+def list_files(spark: SparkSession, folder: str, pattern: str | None = None) -> DataFrame:
+    """A listing of the files below ``folder`` (``path, length, modified_at``) without reading their contents."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
+    return reader.load(folder).select(
+        F.url_decode(F.regexp_replace(F.col("path"), r"\+", "%2B")).alias("path"),
+        F.col("length").cast("bigint").alias("length"),
+        F.col("modificationTime").alias("modified_at"),
+    )
+
+
 def read_utterances(transcripts: DataFrame) -> DataFrame:
     """One row per utterance of each speech-to-text file, with its 0-based position.
 

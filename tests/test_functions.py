@@ -98,3 +98,10 @@ def test_decode_entities_once(spark):
     assert one(spark, decode_entities, "caf&#233; &eacute; &lt;p&gt; &bogus; a & b") == "café é <p> &bogus; a & b"
     assert one(spark, decode_entities, "&#128512;") == "\U0001F600"
     assert one(spark, decode_entities, "plain") == "plain"
+
+
+def test_short_units_option(spark):
+    def short(label):
+        return spark.createDataFrame([(label,)], "v string").select(label_minutes(F.col("v"), accept_short_units=True).alias("r")).collect()[0].r
+
+    assert short("1h 30m") == 90 and short("45m") == 45 and short("8 mins") == 8 and short("2h") == 120

@@ -220,3 +220,47 @@ def test_talk_balance(spark):
     row = S.talk_balance(tr, pages).collect()[0]
     assert (row.speakers, row.host_ms, row.guest_ms, row.dominant_speaker) == (2, 2000, 3000, "Rui")
     assert row.host_share == 0.4
+
+
+def test_options_whole_words_time_scale_strict(spark):
+    tr = _transcripts(spark, [("downloads/2025-01-01 - 9/x.json", [
+        ("A", None, 0, 1750, "Alta qualidade."), ("B", None, 1750, 3500, "Como assim?"), ("A", None, 3500, 5250, "qual é")])])
+    plain = [r.question for r in T.detect_questions(tr).collect()]
+    words = [r.question for r in T.detect_questions(tr, whole_words=True).collect()]
+    assert plain == ["Alta qualidade.", "Como assim?", "qual é"] and words == ["Como assim?", "qual é"]
+    scaled = {r.speaker: r.total_ms for r in T.speaker_stats(tr, time_scale=1.75).collect()}
+    assert scaled == {"A": 6125, "B": 3063}
+    cues = [_cue("c1", None, "sem nome &amp; x"), _cue("c2", "Rui", "caf&eacute;")]
+    pages = _pages_df(spark, [("downloads/2025-01-01 - 1/p.html", _page({"id": 1}, None, cues))])
+    loose = [(r.cue_id, r.speaker_name, r.text) for r in P.extract_cues(pages).collect()]
+    strict = [(r.cue_id, r.speaker_name, r.text) for r in P.extract_cues(pages, strict=True).collect()]
+    assert loose == [("c1", "Rui", "caf")]
+    assert strict == [("c2", "Rui", "café")]
+
+
+def test_fanout_and_roster_options(spark, sf001):
+    from confab.operators import reports
+
+    calls = read_table(spark, sf001, "calls")
+    parts = read_table(spark, sf001, "call_participants")
+    topics = read_table(spark, sf001, "call_topics")
+    plain = reports.calls_summary(calls, parts, topics, fanout=False).collect()[0]
+    e = calls.filter("status = 'extracted'")
+    assert plain.total_duration_minutes == e.agg({"duration_minutes": "sum"}).collect()[0][0]
+    counts = reports.call_child_counts(calls, parts, topics, fanout=False).collect()
+    first = counts[0]
+    assert first.participant_count == parts.filter(f"call_id = {first.id}").count()
+    by_name = reports.basic_stats(calls, parts, by="name").collect()[0]
+    names = parts.join(e.selectExpr("id AS call_id"), "call_id", "left_semi").select("name").distinct().count()
+    assert by_name.unique_participants == names
+
+
+def test_host_from_page_speaker_flags(spark):
+    path = "downloads/2025-01-01 - 42/x"
+    tr = _transcripts(spark, [(path + "_speakers.json", [("A", None, 0, 1, "a"), ("B", None, 1, 2, "b")])])
+    cues = [_cue("1", "Ana", "x"), _cue("2", "Rui", "y")]
+    call = {"id": 42, "speakers": [{"id": 1, "name": "Ana", "is_host": False}, {"id": 2, "name": "Rui", "is_host": True}]}
+    pages = _pages_df(spark, [(path + ".html", _page(call, {"first_name": "Ana", "last_name": ""}, cues))])
+    viewer = {r.name: r.is_host for r in S.resolve_participants(tr, pages).collect()}
+    flags = {r.name: r.is_host for r in S.resolve_participants(tr, pages, host_source="speakers").collect()}
+    assert viewer == {"Ana": True, "Rui": False} and flags == {"Ana": False, "Rui": True}

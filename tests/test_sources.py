@@ -71,3 +71,13 @@ def test_manifest_file_keeps_ids_as_text(spark, scratch):
     entries, rejects = split_manifest(read_manifest_file(spark, path))
     assert [r.id for r in entries.collect()] == ["342446955"]
     assert [r.reason for r in rejects.collect()] == ["missing_url"]
+
+
+def test_file_listing_skips_contents(spark, scratch):
+    os.makedirs(os.path.join(scratch, "downloads", "2025-01-01 - 1"))
+    with open(os.path.join(scratch, "downloads", "2025-01-01 - 1", "a b.html"), "w") as fh:
+        fh.write("x" * 10)
+    rows = pagesrc.list_files(spark, scratch).collect()
+    assert len(rows) == 1 and rows[0].length == 10 and rows[0].path.endswith("2025-01-01 - 1/a b.html")
+    plan = pagesrc.list_files(spark, scratch)._jdf.queryExecution().executedPlan().toString()
+    assert "content" not in plan.split("ReadSchema")[-1].split("\n")[0]
