@@ -516,3 +516,10 @@ def talk_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def question_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return transcripts.question_responses(_t(spark, tables_dir, "transcripts"))
+
+
+def orphan_child_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.orphan_child_rows(
+        _t(spark, tables_dir, "calls"),
+        {"call_participants": _t(spark, tables_dir, "call_participants"), "call_topics": _t(spark, tables_dir, "call_topics")},
+    )

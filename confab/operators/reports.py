@@ -650,3 +650,32 @@ def approx_duration_quantiles(calls: DataFrame, accuracy: int = 10000) -> DataFr
         .select("month", "calls", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
         .orderBy("month")
     )
+
+
+def orphan_child_rows(calls: DataFrame, children: dict[str, DataFrame]) -> DataFrame:
+    """Child rows whose ``call_id`` has no calls row: ``table, call_id, rows`` per table and call.
+
+    Each child table is anti-joined with the call ids (never expanded), so
+    the check costs one pass over every table.
+    """
+    ids = calls.select(F.col("id").alias("call_id"))
+    out = None
+    for name, df in children.items():
+        part = (
+            df.select("call_id")
+            .join(ids, "call_id", "left_anti")
+            .groupBy("call_id")
+            .agg(F.count(F.lit(1)).alias("rows"))
+            .select(F.lit(name).alias("table"), "call_id", "rows")
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+ORPHAN_CHILD_ROWS_SQL = """
+SELECT 'call_participants' AS "table", call_id, count(*) AS "rows" FROM call_participants
+WHERE call_id NOT IN (SELECT id FROM calls WHERE id IS NOT NULL) GROUP BY call_id
+UNION ALL
+SELECT 'call_topics' AS "table", call_id, count(*) AS "rows" FROM call_topics
+WHERE call_id NOT IN (SELECT id FROM calls WHERE id IS NOT NULL) GROUP BY call_id
+"""

@@ -96,6 +96,6 @@ SELECT path,
        CASE WHEN strpos(regexp_extract(path, '([^/]*)/[^/]*$', 1), ' - ') > 0
             THEN TRY_CAST(NULLIF(regexp_extract(string_split(regexp_extract(path, '([^/]*)/[^/]*$', 1), ' - ')[-1],
                                                 '^([0-9]+)', 1), '') AS BIGINT) END AS call_id,
-       saved_at, html
+       CAST(saved_at AS TIMESTAMP) AS saved_at, html
 FROM call_pages
 """

@@ -34,6 +34,7 @@ CASES = {
     "recent_calls": reports.RECENT_CALLS_SQL,
     "list_calls": reports.LIST_CALLS_SQL,
     "frequent_takeaways": reports.FREQUENT_TAKEAWAYS_SQL,
+    "orphan_child_rows": reports.ORPHAN_CHILD_ROWS_SQL,
 }
 
 
