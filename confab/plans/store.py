@@ -30,6 +30,22 @@ from confab.operators.search import build_search_index
 from confab.sources.documents import parse_documents
 
 TABLES = list(schemas.STORE_TABLES)
+# Key each table is sorted by inside its files, so Parquet min/max statistics
+# let point lookups (calls by id, children by call id, index by term) skip row groups.
+SORT_KEYS = {
+    "calls": ["id"],
+    "call_participants": ["call_id"],
+    "call_topics": ["call_id"],
+    "call_takeaways": ["call_id"],
+    "call_next_steps": ["call_id"],
+    "call_questions": ["call_id"],
+    "search_index": ["term", "call_id"],
+}
+
+
+def _laid_out(name: str, df: DataFrame) -> DataFrame:
+    keys = SORT_KEYS.get(name)
+    return df.sortWithinPartitions(*keys) if keys else df
 CALL_COLUMNS = [f.name for f in schemas.CALLS.fields]
 VERSION_SCHEMA = "version bigint, parent bigint, tables map<string,string>, note string, published_at string"
 
@@ -117,7 +133,7 @@ class CallStore:
             path = f"{self.root}/tables/{name}/v{number:08d}"
             if name in schemas.STORE_TABLES:
                 df = df.select(*[f.name for f in schemas.STORE_TABLES[name].fields])
-            df.write.mode("errorifexists").parquet(path)
+            _laid_out(name, df).write.mode("errorifexists").parquet(path)
             paths[name] = path
         paths.update(linked or {})
         self._write_version(number, parent["version"], paths, note)
@@ -154,7 +170,7 @@ class CallStore:
         paths = {"calls": calls_path, "call_participants": participants_path, "call_topics": topics_path}
         for name, df in derived.items():
             path = f"{store.root}/tables/{name}/v{0:08d}"
-            df.write.mode("errorifexists").parquet(path)
+            _laid_out(name, df).write.mode("errorifexists").parquet(path)
             paths[name] = path
         store._write_version(0, None, paths, {"op": "bootstrap"})
         store._published = {"version": 0, "tables": paths, "note": json.dumps({"op": "bootstrap"})}
