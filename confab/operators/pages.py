@@ -21,15 +21,20 @@ from confab.functions.text import decode_entities, delete_entities, strip_tags,
 # First data-page attribute of a page.
 DATA_PAGE_PATTERN = r'data-page="([^"]*)"'
 # One transcript cue: id, the nearest <cite> name, then the nearest <p> text (DOTALL).
+# The cite part and the <p> prefix are atomic groups: when the text part finds
+# no "</p>", no later <cite> or <p> could find one either, so giving up at once
+# yields the same matches as the plain lazy pattern without its exponential
+# backtracking on pages whose quotes are not closed.
 CUE_PATTERN = (
     r'(?s)<page-call-detail-transcript-quote[^>]*data-cue-id="([^"]*)"[^>]*>'
-    r".*?<cite[^>]*>([^<]*)</cite>.*?<p[^>]*>(.*?)</p>"
+    r"(?>.*?<cite[^>]*>([^<]*)</cite>)(?>.*?<p[^>]*>)(.*?)</p>"
 )
 # One preview cue: id and the nearest <p> text, no <cite> needed (DOTALL).
 PREVIEW_PATTERN = (
     r'(?s)<page-call-detail-transcript-quote[^>]*data-cue-id="([^"]*)"[^>]*>'
-    r".*?<p[^>]*>(.*?)</p>"
+    r"(?>.*?<p[^>]*>)(.*?)</p>"
 )
+MATCH_END = "</p>"
 # Strict cue: the same parts, but never looking past the end of the quote element.
 _WITHIN_QUOTE = r"(?:(?!</page-call-detail-transcript-quote>).)*?"
 STRICT_CUE_PATTERN = (
@@ -138,9 +143,13 @@ def _matches(html: Column, pattern: str, groups: dict[str, int], limit: int | No
     """Array of structs, one per successive match, with the named groups.
 
     The page is scanned once for whole matches; groups are then read from each
-    (short) match text, which has the same groups as in the page.
+    (short) match text, which has the same groups as in the page.  Every match
+    ends with ``</p>``, so only the text up to the last ``</p>`` is scanned and
+    a page without one is not scanned at all.
     """
-    whole = F.regexp_extract_all(html, F.lit(pattern), 0)
+    from_end = F.locate(MATCH_END[::-1], F.reverse(html))
+    head = html.substr(F.lit(1), F.length(html) - from_end + 1)
+    whole = F.when(from_end > 0, F.regexp_extract_all(head, F.lit(pattern), 0)).otherwise(F.array().cast("array<string>"))
     if limit is not None:
         whole = F.slice(whole, 1, limit)
     return F.transform(

@@ -264,3 +264,23 @@ def test_host_from_page_speaker_flags(spark):
     viewer = {r.name: r.is_host for r in S.resolve_participants(tr, pages).collect()}
     flags = {r.name: r.is_host for r in S.resolve_participants(tr, pages, host_source="speakers").collect()}
     assert viewer == {"Ana": True, "Rui": False} and flags == {"Ana": False, "Rui": True}
+
+
+@pytest.mark.parametrize("tail", ["", "<p>fim</p>", "<cite>Z</cite><p>fim</p>"])
+def test_unclosed_quotes_match_plain_python_and_stay_fast(spark, tail):
+    """Made-up broken markup: quotes whose text is never closed."""
+    broken = "".join(
+        f'<page-call-detail-transcript-quote data-cue-id="c{i}"><cite>X{i % 3}</cite><p>texto {i} sem fim ' for i in range(40)
+    )
+    good = _cue("g1", "Ana", "ok &amp; certo")
+    for html in [good + broken + tail, broken + good + tail]:
+        pages = _pages_df(spark, [("downloads/2025-01-01 - 1/p.html", html)])
+        got = [(r.cue_id, r.speaker_name, r.text) for r in P.extract_cues(pages).orderBy("cue_pos").collect()]
+        assert got == brute.cues(html)
+        prev = [(r.cue_id, r.text) for r in P.transcript_preview(
+            _pages_df(spark, [("downloads/2025-01-01 - 1/p.html", '<div data-page="{}"></div>' + html)])
+        ).orderBy("preview_pos").collect()]
+        assert prev == brute.previews(html)
+    big = "".join(f'<page-call-detail-transcript-quote data-cue-id="c{i}"><cite>X</cite><p>t {i} ' for i in range(20000))
+    expected = 1 if "</p>" in tail else 0  # the first quote's text runs to the only closing tag
+    assert P.extract_cues(_pages_df(spark, [("downloads/2025-01-01 - 1/p.html", big + tail)])).count() == expected
