@@ -39,7 +39,7 @@ MATCH_END = "</p>"
 _WITHIN_QUOTE = r"(?:(?!</page-call-detail-transcript-quote>).)*?"
 STRICT_CUE_PATTERN = (
     r'(?s)<page-call-detail-transcript-quote[^>]*data-cue-id="([^"]*)"[^>]*>'
-    + _WITHIN_QUOTE + r"<cite[^>]*>([^<]*)</cite>" + _WITHIN_QUOTE + r"<p[^>]*>(.*?)</p>"
+    + r"(?>" + _WITHIN_QUOTE + r"<cite[^>]*>([^<]*)</cite>)(?>" + _WITHIN_QUOTE + r"<p[^>]*>)(.*?)</p>"
 )
 PREVIEW_COUNT = 10
 PREVIEW_CHARS = 100
