@@ -133,15 +133,22 @@ def parse_query(query: str) -> Query:
     return Query([g for g in groups if g])
 
 
+_ANALYSED: dict[tuple, list[tuple]] = {}
+
+
 def query_terms(spark: SparkSession, query: Query) -> list[tuple]:
     """The analysed terms of each clause: ``(group_id, clause_id, negated, offset, term, n_terms)``.
 
     Clause texts are analysed by the same column expressions as the index and
-    collected; the result is bounded by the length of the query string.
+    collected; the result is bounded by the length of the query string and is
+    remembered per query, since the analysis depends on the text alone.
     """
     rows = [(gi, ci, c.negated, c.text) for gi, g in enumerate(query.groups) for ci, c in enumerate(g)]
     if not rows:
         return []
+    key = tuple(rows)
+    if key in _ANALYSED:
+        return _ANALYSED[key]
     clauses = spark.createDataFrame(rows, "group_id int, clause_id int, negated boolean, text string")
     stops = portuguese_stop_words()
     analysed = clauses.select("group_id", "clause_id", "negated", analyzed_terms(F.col("text"), stops).alias("t")).collect()
@@ -152,6 +159,7 @@ def query_terms(spark: SparkSession, query: Query) -> list[tuple]:
         first = min(x.pos for x in r.t)
         for x in r.t:
             out.append((r.group_id, r.clause_id, r.negated, x.pos - first, x.term, len(r.t)))
+    _ANALYSED[key] = out
     return out
 
 

@@ -36,9 +36,17 @@ def _latest_per_call(df: DataFrame, value_cols: list[str], path_name: str) -> Da
     )
 
 
-def transcript_summaries(transcripts: DataFrame) -> DataFrame:
+SUMMARY_PARTS = ("labels", "stats", "questions", "transcript_text")
+
+
+def transcript_summaries(transcripts: DataFrame, parts: tuple[str, ...] = SUMMARY_PARTS) -> DataFrame:
     """Per call id (greatest transcript path): labels in order of first appearance,
-    per-label talk time, detected questions and the assembled text."""
+    per-label talk time, detected questions and the assembled text.
+
+    ``parts`` names the summaries to compute (labels always come along); values
+    packed for the per-call choice are not pruned by the optimizer, so callers
+    ask only for what they use.
+    """
     utts = _indexed(F.col("utterances"))
     per_file = transcripts.select(
         "path",
@@ -59,15 +67,21 @@ def transcript_summaries(transcripts: DataFrame) -> DataFrame:
             ).alias("t"),
         ),
     )
+    wanted = ["labels"] + [p for p in parts if p != "labels"]
+    exprs = {
+        "stats": lambda: F.transform(
+            stats,
+            lambda x: F.struct(
+                x["speaker"].alias("speaker"), x["t"]["ms"].alias("total_ms"), x["t"]["n"].alias("utterance_count")
+            ),
+        ),
+        "questions": lambda: question_array(F.col("utterances")),
+        "transcript_text": lambda: transcript_text(F.col("utterances")),
+    }
     per_file = per_file.select(
-        "path",
-        "call_id",
-        "labels",
-        F.transform(stats, lambda x: F.struct(x["speaker"].alias("speaker"), x["t"]["ms"].alias("total_ms"), x["t"]["n"].alias("utterance_count"))).alias("stats"),
-        question_array(F.col("utterances")).alias("questions"),
-        transcript_text(F.col("utterances")).alias("transcript_text"),
+        "path", "call_id", "labels", *[exprs[p]().alias(p) for p in wanted if p != "labels"]
     )
-    return _latest_per_call(per_file, ["labels", "stats", "questions", "transcript_text"], "transcript_path")
+    return _latest_per_call(per_file, wanted, "transcript_path")
 
 
 def page_cue_names(pages: DataFrame) -> DataFrame:
@@ -150,7 +164,7 @@ def map_speakers(transcripts: DataFrame, pages: DataFrame) -> DataFrame:
     Labels beyond the names become ``Speaker <label>``; surplus names are
     dropped; a call without cues or without utterances gets no rows.
     """
-    return _mapping(transcript_summaries(transcripts), page_cue_names(pages))
+    return _mapping(transcript_summaries(transcripts, ("labels",)), page_cue_names(pages))
 
 
 def _resolve(mapping: DataFrame, metadata: DataFrame) -> DataFrame:
@@ -219,7 +233,7 @@ def _talk_time(resolved: DataFrame, transcript_sums: DataFrame) -> DataFrame:
 
 def named_talk_time(transcripts: DataFrame, pages: DataFrame) -> DataFrame:
     """Talk time per resolved participant and its share of the call's total speaking time."""
-    sums = transcript_summaries(transcripts)
+    sums = transcript_summaries(transcripts, ("labels", "stats"))
     resolved = _resolve(_mapping(sums, page_cue_names(pages)), page_metadata_per_call(pages))
     return _talk_time(resolved, sums)
 
