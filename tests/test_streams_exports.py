@@ -118,3 +118,19 @@ def test_jdbc_and_sql(spark, sf001):
     assert all(r.rows_written == r.rows_read and r.keys_match for r in got.values())
     rows = jobs.sql_query(spark, sf001).collect()
     assert len(rows) == read_table(spark, sf001, "calls").filter("status = 'extracted'").count()
+
+
+def test_replayed_ingest_batch_changes_nothing(spark, sf001, scratch):
+    docs = read_table(spark, sf001, "call_documents")
+    paths = (table_path(sf001, "calls"), table_path(sf001, "call_participants"), table_path(sf001, "call_topics"))
+    store = ST.CallStore.bootstrap(spark, f"{scratch}/s", *paths, NOW)
+    ingest.apply_batch(store, docs, 0, "ingest-a", f"{scratch}/ledger", NOW)
+    first = store.latest(refresh=True)
+    before = store.tables(first)
+    ingest.apply_batch(store, docs, 0, "ingest-a", f"{scratch}/ledger", NOW)
+    second = store.latest(refresh=True)
+    assert second["version"] == first["version"] == 1
+    after = store.tables(second)
+    for name in before:
+        assert before[name].exceptAll(after[name]).count() == 0
+    assert spark.read.parquet(f"{scratch}/ledger").count() == docs.count()
