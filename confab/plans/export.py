@@ -10,8 +10,14 @@ FORMATS = ("json", "csv")
 DEFAULT_LIMIT = 10000
 
 
-def iso_utc(ts: Column) -> Column:
-    """ISO-8601 text of a timestamp in UTC: seconds, microseconds only when present, and ``Z``."""
+def iso_utc(ts: Column, session_tz: str = "UTC") -> Column:
+    """ISO-8601 text of a timestamp in UTC: seconds, microseconds only when present, and ``Z``.
+
+    ``date_format`` renders in the session time zone, so the instant is first
+    shifted from ``session_tz`` to UTC wall-clock time.
+    """
+    if session_tz not in ("UTC", "Z", "+00:00", "Etc/UTC", "GMT"):
+        ts = F.to_utc_timestamp(ts, session_tz)
     whole = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
     micros = F.date_format(ts, "SSSSSS")
     return F.when(ts.isNull(), None).when(micros == "000000", F.concat(whole, F.lit("Z"))).otherwise(
@@ -27,13 +33,14 @@ def newest_calls(calls: DataFrame, limit: int | None = DEFAULT_LIMIT) -> DataFra
 
 def calls_as_text_dates(calls: DataFrame) -> DataFrame:
     """All columns, with dates as ``yyyy-MM-dd`` and timestamps as ISO-8601 UTC text."""
+    tz = calls.sparkSession.conf.get("spark.sql.session.timeZone")
     cols = []
     for f in calls.schema.fields:
         c = F.col(f.name)
         if isinstance(f.dataType, DateType):
             c = F.date_format(c, "yyyy-MM-dd")
         elif isinstance(f.dataType, TimestampType):
-            c = iso_utc(c)
+            c = iso_utc(c, tz)
         cols.append(c.alias(f.name))
     return calls.select(*cols)
 
