@@ -213,15 +213,18 @@ def derive_call_fields(metadata: DataFrame) -> DataFrame:
     unparseable timestamp gives two empty strings.  The domain is the text
     between the first and second ``@`` of the host's email.
     """
+    return metadata.select("path", "call_id", *derived_field_columns())
+
+
+def derived_field_columns() -> list[Column]:
+    """The derived fields as columns over ``started_at``, ``duration_seconds`` and ``host_email``."""
     day = iso_timestamp_date(F.col("started_at"))
-    return metadata.select(
-        "path",
-        "call_id",
+    return [
         F.coalesce(F.date_format(day, "yyyy-MM-dd"), F.lit("")).alias("date_formatted"),
         F.coalesce(F.date_format(day, "MMM dd, yyyy"), F.lit("")).alias("date_display"),
         seconds_label(F.col("duration_seconds")).alias("duration"),
         F.coalesce(F.split_part(F.col("host_email"), F.lit("@"), F.lit(2)), F.lit("")).alias("company_domain"),
-    )
+    ]
 
 
 def call_digest(pages: DataFrame) -> DataFrame:

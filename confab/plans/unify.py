@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from confab import schemas
-from confab.operators.manifest import ready_calls
-from confab.operators.pages import derive_call_fields
+from confab.operators.pages import derived_field_columns
 from confab.operators.speakers import _mapping, _resolve, page_summaries, transcript_summaries
 
 DOCUMENT_COLUMNS = [f.name for f in schemas.DOCUMENT.fields]
@@ -37,17 +36,20 @@ def unify_calls(
     metadata = page_sums.filter(F.col("page_path").isNotNull()).drop("cue_page_path", "names")
     names = page_sums.select("call_id", "names")
     sums = transcript_summaries(transcripts)
-    ready = ready_calls(manifest, metadata, transcripts).select("call_id")
+    wanted = manifest.select(F.trim(F.col("id")).try_cast("bigint").alias("call_id")).filter(
+        F.col("call_id").isNotNull()
+    ).distinct()
     resolved = _resolve(_mapping(sums, names), metadata)
     participants = resolved.groupBy("call_id").agg(
         F.array_sort(F.collect_list(F.struct("label_rank", "speaker_id", "name", "is_host"))).alias("_p")
     )
-    fields = derive_call_fields(metadata.withColumnRenamed("page_path", "path")).withColumnRenamed("path", "page_path")
+    # Ready calls: listed in the manifest, with page metadata and a transcript file
+    # (every transcript file has a summary row, empty or not).
     base = (
-        ready.join(metadata, "call_id")
-        .join(fields.drop("page_path"), "call_id")
+        wanted.join(metadata, "call_id")
         .join(sums, "call_id")
         .join(participants, "call_id", "left")
+        .select("*", *derived_field_columns())
     )
     if summaries is not None:
         base = base.join(summaries.select("call_id", F.col("summary").alias("_summary")), "call_id", "left")
