@@ -68,3 +68,17 @@ def test_search_reads_only_query_terms(spark, sf001, scratch):
     index = spark.read.parquet(f"{scratch}/index")
     text = plan(search.match_calls(calls, index, "proposta"))
     assert "In(term" in text or "EqualTo(term" in text
+
+
+@pytest.mark.parametrize("name", ["top_hosts", "host_statistics", "top_topics", "top_participants", "collaboration_network"])
+def test_hot_key_groupings_combine_before_the_shuffle(spark, sf001, name):
+    """A host, title or name holding a third of all rows reaches the shuffle as one partial row per task."""
+    text = plan(getattr(jobs, name)(spark, sf001))
+    assert "partial_count" in text or "partial_sum" in text
+
+
+def test_document_versions_combine_before_the_shuffle(spark, sf001):
+    from confab.operators import documents as D
+
+    winners = D.store_rows(read_table(spark, sf001, "call_documents"))[1]
+    assert "partial_max_by" in plan(winners)
