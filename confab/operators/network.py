@@ -69,6 +69,11 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return spokes.unionByName(centre).filter(F.col("u") != F.col("v")).distinct()
 
 
+def _checksum(edges: DataFrame) -> tuple:
+    """Number of edges and a hash of them that doesn't depend on their order."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first())
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Component label (smallest node) of every node that has an edge: ``node, label``.
 
@@ -80,11 +85,11 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     executor only costs the current round.
     """
     current = edges.checkpoint(eager=True)
+    state = None
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint(eager=True)
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
-        current = nxt
-        if changed == 0:
+        before, state, current = state, _checksum(nxt), nxt
+        if state == before:
             break
     else:
         raise RuntimeError("connected components did not converge")
