@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,15 @@ from confab.llm.tables import read_table, saved
 
 SEQUENCE_LENGTH = 4096
 END_OF_TEXT = 2
-#: Words whose tokens a task remembers; beyond it, it starts anew.
-REMEMBERED_WORDS = 1 << 20
+#: Words whose tokens a Python worker remembers; beyond it, it starts anew.
+REMEMBERED_WORDS = 1 << 21
+_WORDS_AT_ONCE = 5000
+
+
+@cache
+def _encoder(tokenizer: str) -> WordTokens:
+    """One encoder for all tasks of a worker."""
+    return WordTokens(tokenizer)
 
 
 class WordTokens:
@@ -46,21 +54,34 @@ class WordTokens:
         self.ids = np.zeros(0, np.uint32)
 
     def learn(self, pieces: words.Pieces, hashes: np.ndarray, first: np.ndarray) -> None:
-        known = np.isin(hashes, self.hashes, assume_unique=True)
-        hashes, first = hashes[~known], first[~known]
-        if not len(hashes):
-            return
-        texts = [pieces.data[s:e].tobytes().decode() for s, e in zip(pieces.starts[first], pieces.ends[first])]
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        counts = np.fromiter(map(len, found), np.int64, len(found))
-        ids = np.fromiter((i for x in found for i in x), np.uint32, counts.sum())
-        starts = len(self.ids) + np.cumsum(counts) - counts
-        all_hashes = np.concatenate([self.hashes, hashes])
-        order = np.argsort(all_hashes)
-        self.hashes = all_hashes[order]
-        self.starts = np.concatenate([self.starts, starts])[order]
-        self.counts = np.concatenate([self.counts, counts])[order]
-        self.ids = np.concatenate([self.ids, ids])
+        """Tokenise the words not yet known; ``hashes`` are distinct and sorted, ``first`` their places."""
+        at = np.searchsorted(self.hashes, hashes)
+        known = self.hashes[np.minimum(at, len(self.hashes) - 1)] == hashes if len(self.hashes) else np.zeros(len(hashes), bool)
+        at, hashes, first = at[~known], hashes[~known], first[~known]
+        ids, counts = [], []
+        for i in range(0, len(first), _WORDS_AT_ONCE):
+            some = first[i : i + _WORDS_AT_ONCE]
+            found = self._tokens([pieces.data[s:e].tobytes().decode() for s, e in zip(pieces.starts[some].tolist(), pieces.ends[some].tolist())])
+            ids.append(found[0])
+            counts.append(found[1])
+        if ids:
+            counts = np.concatenate(counts)
+            self.starts = np.insert(self.starts, at, len(self.ids) + np.cumsum(counts) - counts)
+            self.hashes, self.counts = np.insert(self.hashes, at, hashes), np.insert(self.counts, at, counts)
+            self.ids = np.concatenate([self.ids, *ids])
+
+    def _tokens(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of some words and how many each has; words of letters alone go through the tokenizer together."""
+        plain = [i for i, text in enumerate(texts) if text.isalpha()]
+        joined = self.tokenizer.encode(" ".join([texts[i] for i in plain]), add_special_tokens=False)
+        owner = np.array(joined.word_ids, np.int64)
+        if len(plain) != (owner[-1] + 1 if len(owner) else 0):
+            plain, owner, joined = [], owner[:0], None  # lower case has split a word
+        others = sorted(set(range(len(texts))).difference(plain))
+        found = [x.ids for x in self.tokenizer.encode_batch_fast([texts[i] for i in others], add_special_tokens=False)]
+        row = np.concatenate([np.array(plain, np.int64)[owner], np.repeat(np.array(others, np.int64), [len(x) for x in found])])
+        ids = np.array([*(joined.ids if joined else ()), *(i for x in found for i in x)], np.uint32)
+        return ids[np.argsort(row, kind="stable")], np.bincount(row, minlength=len(texts))
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, one after the other, and each text's number of ids."""
@@ -100,7 +121,7 @@ def tokenise(documents: DataFrame, tokenizer: str, end_id: int = END_OF_TEXT) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, done = TaskContext.get().partitionId(), 0
-        encoder = WordTokens(tokenizer)
+        encoder = _encoder(tokenizer)
         for batch in words.slices(batches):
             ids, counts = encoder.encode(batch["text"])
             ends = np.cumsum(counts)
