@@ -29,11 +29,11 @@ DISGUISES = {
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e",
 }
 _SIGNS = re.escape("".join(DISGUISES))
-#: Single letters with one separator each, a sign before a letter inside a word, or a letter three times.
+#: Single letters with the same separator between them, a sign before a letter inside a word, or a letter three times.
 _DISGUISED = re.compile(
-    rf"(?<!\w)(?:[a-z{_SIGNS}][ .*_-]){{3,}}[a-z{_SIGNS}](?!\w)"
+    rf"(?<!\w)[a-z{_SIGNS}](?P<gap>[ .*_-])[a-z{_SIGNS}](?:(?P=gap)[a-z{_SIGNS}]){{2,}}(?!\w)"
     rf"|(?<![\w{_SIGNS}])(?=[a-z{_SIGNS}]*[a-z][{_SIGNS}]+[a-z]|[{_SIGNS}]+[a-z]{{2}})[a-z{_SIGNS}]+(?!\w)"
-    r"|(?<!\w)(?=[a-z]*([a-z])\1\1)[a-z]+(?!\w)",
+    r"|(?<!\w)(?=[a-z]*(?P<letter>[a-z])(?P=letter){2})[a-z]+(?!\w)",
     re.IGNORECASE | re.ASCII,
 )
 _MARK_LENGTHS = (3, 4, 5, 6, 1 << 30)
