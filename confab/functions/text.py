@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from html.entities import html5
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,20 +29,17 @@ def delete_entities(col: Column) -> Column:
     return F.regexp_replace(col, r"&[^;]+;", "")
 
 
-# Named character references decoded in page attributes: the five XML ones,
-# the no-break space and the marks and Latin-1 letters common in Portuguese text.
-NAMED_ENTITIES = {
-    "quot": '"', "amp": "&", "lt": "<", "gt": ">", "apos": "'", "nbsp": "\u00a0",
-    "copy": "©", "reg": "®", "hellip": "…", "ndash": "–", "mdash": "—",
-    "lsquo": "‘", "rsquo": "’", "ldquo": "“", "rdquo": "”",
-    "laquo": "«", "raquo": "»", "ordf": "ª", "ordm": "º", "deg": "°",
-    "aacute": "á", "agrave": "à", "acirc": "â", "atilde": "ã",
-    "eacute": "é", "ecirc": "ê", "iacute": "í", "oacute": "ó",
-    "ocirc": "ô", "otilde": "õ", "uacute": "ú", "uuml": "ü", "ccedil": "ç",
-    "Aacute": "Á", "Agrave": "À", "Acirc": "Â", "Atilde": "Ã",
-    "Eacute": "É", "Ecirc": "Ê", "Iacute": "Í", "Oacute": "Ó",
-    "Ocirc": "Ô", "Otilde": "Õ", "Uacute": "Ú", "Uuml": "Ü", "Ccedil": "Ç",
+# All named character references of HTML; the first ones are by far the most frequent and are found first.
+NAMED_ENTITIES = {name: html5[f"{name};"] for name in ("quot", "amp", "lt", "gt", "nbsp")} | {
+    name.removesuffix(";"): text for name, text in html5.items() if name.endswith(";")
 }
+# HTML reads the numbers 128 to 159 as the characters of Windows-1252.
+WINDOWS_CHARACTERS = {str(n): bytes([n]).decode("cp1252") for n in range(128, 160) if n not in (0x81, 0x8D, 0x8F, 0x90, 0x9D)}
+
+
+def parse_json(col: Column | str) -> Column:
+    """The JSON text as a variant, NULL where it can't be parsed; strings in it may be of any length."""
+    return F.from_json(col, "variant", {"maxStringLen": str((1 << 31) - 1)})
 
 
 def _codepoint_to_text(code: Column) -> Column:
@@ -59,7 +59,8 @@ def decode_entities(col: Column) -> Column:
     step is its own ``transform`` so every value is computed once per piece.
     Pass a column reference: the argument is read three times.
     """
-    entity_map = F.create_map(*[x for k, v in NAMED_ENTITIES.items() for x in (F.lit(k), F.lit(v))])
+    entity_map = F.from_json(F.lit(json.dumps(NAMED_ENTITIES)), "map<string,string>")
+    windows_map = F.from_json(F.lit(json.dumps(WINDOWS_CHARACTERS)), "map<string,string>")
     pieces = F.split(col, "&", -1)
     with_ref = F.transform(
         F.slice(pieces, 2, 1 << 30), lambda p: F.struct(p.alias("p"), F.regexp_extract(p, REFERENCE, 1).alias("ref"))
@@ -77,7 +78,7 @@ def decode_entities(col: Column) -> Column:
         valid = code.isNotNull() & (code > 0) & (code <= 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
         decoded = (
             F.when(ref == "", None)
-            .when(ref.startswith("#"), F.when(valid, _codepoint_to_text(code)).otherwise("\ufffd"))
+            .when(ref.startswith("#"), F.when(code.between(128, 159), F.coalesce(F.element_at(windows_map, code.cast("string")), _codepoint_to_text(code))).when(valid, _codepoint_to_text(code)).otherwise("\ufffd"))
             .otherwise(F.element_at(entity_map, ref))
         )
         rest = F.substring(x["p"], F.length(ref) + 2, 1 << 30)

@@ -76,7 +76,7 @@ REJECT_REASONS = [
 def _id_is_valid() -> Column:
     json_type = F.col("id_json_type")
     integer = json_type.endswith("INT")
-    digits = (json_type == "STRING") & F.col("id").rlike(r"^[0-9]+$") & F.col("id").try_cast("bigint").isNotNull()
+    digits = (json_type == "STRING") & F.col("id").rlike(r"^[0-9]+\z") & F.col("id").try_cast("bigint").isNotNull()
     return F.coalesce(integer | digits, F.lit(False))
 
 

@@ -21,6 +21,7 @@ from confab.functions.paths import (
     call_stem,
     folder_of,
 )
+from confab.functions.text import ustrip
 from confab.operators.reports import combine_rows
 
 REQUIRED_MANIFEST_FIELDS = ["id", "url", "title"]
@@ -92,7 +93,7 @@ def missing_artifacts(manifest: DataFrame, files: DataFrame, as_of: str | dt.dat
 
 
 def _trimmed_ids(df: DataFrame) -> Column:
-    return F.trim(F.col("id"))
+    return ustrip(F.col("id"))
 
 
 def pending_calls(manifest: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -139,7 +140,7 @@ def batch_progress(manifest: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def ready_calls(manifest: DataFrame, metadata_per_call: DataFrame, transcripts: DataFrame) -> DataFrame:
     """Manifest calls with readable page metadata and a transcript file (empty ones count)."""
-    ids = manifest.select(F.trim(F.col("id")).try_cast("bigint").alias("call_id")).filter(
+    ids = manifest.select(ustrip(F.col("id")).try_cast("bigint").alias("call_id")).filter(
         F.col("call_id").isNotNull()
     ).distinct()
     tr = (
@@ -187,7 +188,7 @@ def size_label(n: Column) -> Column:
 
 def ledger_rows(outcomes: DataFrame, manifest: DataFrame, now: str | dt.datetime) -> DataFrame:
     """Ledger rows for ``(id, outcome[, error])`` outcomes, with a manifest title of each id."""
-    titles = manifest.select(F.trim(F.col("id")).alias("id"), "title").groupBy("id").agg(F.min("title").alias("title"))
+    titles = manifest.select(ustrip(F.col("id")).alias("id"), "title").groupBy("id").agg(F.min("title").alias("title"))
     error = F.col("error") if "error" in outcomes.columns else F.lit(None).cast("string")
     o = outcomes.select("id", "outcome", error.alias("error"))
     ts = F.to_timestamp(F.lit(now)) if isinstance(now, str) else F.lit(now)

@@ -16,7 +16,7 @@ from confab.functions.dates import iso_timestamp_date
 from confab.functions.durations import seconds_label
 from confab.functions.paths import call_id_from_path
 from confab.functions.rows import keep_where
-from confab.functions.text import decode_entities, delete_entities, strip_tags, ustrip
+from confab.functions.text import decode_entities, delete_entities, parse_json, strip_tags, ustrip
 
 # First data-page attribute of a page.
 DATA_PAGE_PATTERN = r'data-page="([^"]*)"'
@@ -61,9 +61,9 @@ def with_payload(pages: DataFrame) -> DataFrame:
     ``_v`` is NULL unless the payload is a JSON object; no page is dropped.
     """
     attr = pages.withColumn("_attr", F.regexp_extract("html", DATA_PAGE_PATTERN, 1))
-    parsed = attr.withColumn("_payload", decode_entities(F.col("_attr"))).withColumn("_v", F.try_parse_json("_payload"))
+    parsed = attr.withColumn("_payload", decode_entities(F.col("_attr"))).withColumn("_v", parse_json("_payload"))
     return parsed.withColumn(
-        "_v", F.when(F.ltrim(F.col("_payload")).startswith("{"), F.col("_v"))
+        "_v", F.when(F.col("_payload").rlike(r"^\s*\{"), F.col("_v"))
     ).drop("_payload", "_attr")
 
 

@@ -199,6 +199,12 @@ def match_calls(calls: DataFrame, index: DataFrame, query: str) -> DataFrame:
     if not parsed.groups:
         return ids.limit(0).withColumn("rank", F.lit(0.0))
     terms = query_terms(spark, parsed)
+    # A clause of stop words alone has no terms and asks for nothing.
+    with_terms = {(t[0], t[1]) for t in terms}
+    groups = {gi: {ci: c for ci, c in enumerate(g) if (gi, ci) in with_terms} for gi, g in enumerate(parsed.groups)}
+    groups = {gi: g for gi, g in groups.items() if g}
+    if not groups:
+        return ids.limit(0).withColumn("rank", F.lit(0.0))
     wanted = sorted({t[4] for t in terms})
     qt = spark.createDataFrame(terms, QUERY_TERMS_SCHEMA)
     hits = index.filter(F.col("term").isin(wanted)).join(F.broadcast(qt), "term")
@@ -215,13 +221,13 @@ def match_calls(calls: DataFrame, index: DataFrame, query: str) -> DataFrame:
     per_call = per_start.groupBy("call_id").agg(
         F.collect_set(held).alias("held"), F.sum("tenths").alias("tenths")
     )
-    only_negated = any(all(c.negated for c in g) for g in parsed.groups)
+    only_negated = any(all(c.negated for c in g.values()) for g in groups.values())
     base = ids.join(per_call, "call_id", "left") if only_negated else per_call
     have = F.coalesce(F.col("held"), F.array().cast("array<string>"))
     matched = F.lit(False)
-    for gi, g in enumerate(parsed.groups):
+    for gi, g in groups.items():
         cond = F.lit(True)
-        for ci, c in enumerate(g):
+        for ci, c in g.items():
             present = F.array_contains(have, f"{gi}:{ci}")
             cond = cond & (~present if c.negated else present)
         matched = matched | cond

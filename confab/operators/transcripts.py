@@ -35,7 +35,8 @@ def _base(transcripts: DataFrame) -> DataFrame:
 def speaker_stats(transcripts: DataFrame, time_scale: float = 1.0) -> DataFrame:
     """Per file and speaker label: talk time, utterance count, first channel and ordered segments.
 
-    ``total_ms`` sums ``end - start`` (negative differences included) and
+    ``total_ms`` sums ``end - start`` (negative differences included, utterances
+    without a start or end left out) and
     ``total_minutes`` is that over 60000.  Times are taken as given by
     default; when the audio was sped up before transcription, ``time_scale``
     (for example 1.75) converts them back to real time.
@@ -50,7 +51,7 @@ def speaker_stats(transcripts: DataFrame, time_scale: float = 1.0) -> DataFrame:
         "path", "call_id", "speaker", F.filter("_utts", lambda x: x["u"]["speaker"].eqNullSafe(F.col("speaker"))).alias("_mine")
     )
     mine = F.col("_mine")
-    raw_total = F.aggregate(mine, F.lit(0).cast("bigint"), lambda acc, x: acc + (x["u"]["end"] - x["u"]["start"]))
+    raw_total = F.aggregate(mine, F.lit(0).cast("bigint"), lambda acc, x: acc + F.coalesce(x["u"]["end"] - x["u"]["start"], F.lit(0)))
     total = raw_total if time_scale == 1.0 else F.round(raw_total * F.lit(time_scale)).cast("bigint")
 
     def scaled(c: Column) -> Column:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from confab import schemas
 from confab.functions.paths import call_stem
+from confab.functions.text import ustrip
 from confab.operators import manifest as man
 from confab.operators.pages import cue_array, extract_call_metadata
 from confab.operators.speakers import page_metadata_per_call
@@ -121,7 +122,7 @@ def process_manifest_batch(
     ledger = ledger_state(spark, base_ledger, ledger_dir)
     outcomes = batch_outcomes(entries, ledger, pages, transcripts).cache()
     processed = outcomes.filter(F.col("outcome") == man.PROCESSED).select(F.col("id").alias("_id"))
-    documents = unify_calls(entries.join(processed, F.trim(F.col("id")) == F.col("_id"), "left_semi"), pages, transcripts)
+    documents = unify_calls(entries.join(processed, ustrip(F.col("id")) == F.col("_id"), "left_semi"), pages, transcripts)
     run = uuid.uuid4().hex[:12]
     write_call_documents(documents, pages, transcripts, f"{out_dir}/documents/run={run}")
     rows = man.ledger_rows(outcomes, entries, now)

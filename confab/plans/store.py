@@ -18,11 +18,13 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from confab import schemas
+from confab.functions.text import parse_json
 from confab.functions.dates import as_date_literal, parse_instant
 from confab.operators import documents as docs
 from confab.operators.reports import combine_rows
@@ -129,8 +131,10 @@ class CallStore:
         parent = base or self.latest()
         number = parent["version"] + 1
         paths = dict(parent["tables"])
+        # A publish that was stopped half-way leaves folders that no version names; the next try takes new ones.
+        attempt = uuid.uuid4().hex[:12]
         for name, df in changed.items():
-            path = f"{self.root}/tables/{name}/v{number:08d}"
+            path = f"{self.root}/tables/{name}/v{number:08d}-{attempt}"
             if name in schemas.STORE_TABLES:
                 df = df.select(*[f.name for f in schemas.STORE_TABLES[name].fields])
             _laid_out(name, df).write.mode("errorifexists").parquet(path)
@@ -146,7 +150,7 @@ class CallStore:
             self.spark.createDataFrame(record, VERSION_SCHEMA)
             .coalesce(1)
             .write.mode("errorifexists")
-            .json(f"{self.root}/_versions/v{number:08d}")
+            .json(f"{self.root}/_versions/v{number:08d}-{uuid.uuid4().hex[:12]}")
         )
 
     @classmethod
@@ -168,8 +172,9 @@ class CallStore:
         calls = spark.read.schema(schemas.CALLS).parquet(calls_path)
         derived = derive_children(calls, now)
         paths = {"calls": calls_path, "call_participants": participants_path, "call_topics": topics_path}
+        attempt = uuid.uuid4().hex[:12]
         for name, df in derived.items():
-            path = f"{store.root}/tables/{name}/v{0:08d}"
+            path = f"{store.root}/tables/{name}/v{0:08d}-{attempt}"
             _laid_out(name, df).write.mode("errorifexists").parquet(path)
             paths[name] = path
         store._write_version(0, None, paths, {"op": "bootstrap"})
@@ -183,7 +188,7 @@ def derive_children(calls: DataFrame, now: str | dt.datetime) -> dict[str, DataF
     winners = calls.select(
         "id",
         "summary_data",
-        F.try_variant_get(F.try_parse_json("raw_data"), "$.questions", schemas.DOCUMENT["questions"].dataType.simpleString()).alias(
+        F.try_variant_get(parse_json("raw_data"), "$.questions", schemas.DOCUMENT["questions"].dataType.simpleString()).alias(
             "questions"
         ),
     )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from confab import schemas
+from confab.functions.text import parse_json
 from confab.sources.tables import file_path
 
 _PARTICIPANTS = schemas.DOCUMENT["participants"].dataType.simpleString()
@@ -28,7 +29,7 @@ def parse_documents(raw: DataFrame) -> DataFrame:
     lists and an absent ``status`` becomes ``extracted``; a key present with
     JSON null stays NULL.  Unknown fields survive only in ``raw``.
     """
-    v = F.try_parse_json("body")
+    v = parse_json("body")
     keys = F.json_object_keys("body")
     parsed = raw.select(
         "path",

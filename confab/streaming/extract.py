@@ -58,7 +58,7 @@ def stream_page_extraction(
     ]
     for q in queries:
         q.awaitTermination()
-    return spark.read.parquet(f"{out_dir}/metadata").select(*PAGE_COLUMNS)
+    return spark.read.schema(meta.schema).parquet(f"{out_dir}/metadata").select(*PAGE_COLUMNS)
 
 
 def pages_without_metadata_stream(pages: DataFrame) -> DataFrame:
@@ -80,5 +80,5 @@ def stream_transcript_stats(
     files = _stream(spark, schemas.TRANSCRIPTS, source_dir, pattern, max_files_per_trigger)
     summary = speaker_stats(files).select(*SPEAKER_SUMMARY_COLUMNS)
     _run(summary, out_dir, checkpoint_dir).awaitTermination()
-    return spark.read.parquet(out_dir).select(*SPEAKER_SUMMARY_COLUMNS)
+    return spark.read.schema(summary.schema).parquet(out_dir).select(*SPEAKER_SUMMARY_COLUMNS)
 

@@ -40,7 +40,6 @@ def spark():
     session = build_session("local[4]", shuffle_partitions=8, app_name="confab-tests")
     if not session.sparkContext.getCheckpointDir():
         folder = tempfile.mkdtemp(prefix="confab-test-ckpt-")
-        session.conf.set("spark.checkpoint.dir", folder)
         session.sparkContext.setCheckpointDir(folder)
     yield session
     session.stop()
