@@ -26,7 +26,12 @@ SEQUENCE_LENGTH = 4096
 END_OF_TEXT = 2
 #: Words whose tokens a Python worker remembers; beyond it, it starts anew.
 REMEMBERED_WORDS = 1 << 21
-_WORDS_AT_ONCE = 5000
+#: The tokenizer slows down on longer texts.
+_WORDS_AT_ONCE = 200
+
+_LETTER, _DIGIT, _SIGN = 1, 2, 3
+#: What each byte is; white space, control characters and parts of longer characters are 0.
+_KINDS = np.array([_LETTER if chr(b).isalpha() else _DIGIT if chr(b).isdigit() else _SIGN if 32 < b < 127 else 0 for b in range(128)] + [0] * 128, np.uint8)
 
 
 @cache
@@ -58,35 +63,34 @@ class WordTokens:
         at = np.searchsorted(self.hashes, hashes)
         known = self.hashes[np.minimum(at, len(self.hashes) - 1)] == hashes if len(self.hashes) else np.zeros(len(hashes), bool)
         at, hashes, first = at[~known], hashes[~known], first[~known]
-        ids, counts = [], []
-        for i in range(0, len(first), _WORDS_AT_ONCE):
-            some = first[i : i + _WORDS_AT_ONCE]
-            found = self._tokens([pieces.data[s:e].tobytes().decode() for s, e in zip(pieces.starts[some].tolist(), pieces.ends[some].tolist())])
-            ids.append(found[0])
-            counts.append(found[1])
-        if ids:
-            counts = np.concatenate(counts)
+        if len(hashes):
+            ids, counts = self._tokens([pieces.data[s:e].tobytes().decode() for s, e in zip(pieces.starts[first].tolist(), pieces.ends[first].tolist())])
             self.starts = np.insert(self.starts, at, len(self.ids) + np.cumsum(counts) - counts)
             self.hashes, self.counts = np.insert(self.hashes, at, hashes), np.insert(self.counts, at, counts)
-            self.ids = np.concatenate([self.ids, *ids])
+            self.ids = np.concatenate([self.ids, ids])
 
     def _tokens(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of some words and how many each has; words of letters alone go through the tokenizer together."""
-        plain = [i for i, text in enumerate(texts) if text.isalpha()]
-        joined = self.tokenizer.encode(" ".join([texts[i] for i in plain]), add_special_tokens=False)
-        owner = np.array(joined.word_ids, np.int64)
-        if len(plain) != (owner[-1] + 1 if len(owner) else 0):
-            plain, owner, joined = [], owner[:0], None  # lower case has split a word
-        others = sorted(set(range(len(texts))).difference(plain))
-        found = [x.ids for x in self.tokenizer.encode_batch_fast([texts[i] for i in others], add_special_tokens=False)]
-        row = np.concatenate([np.array(plain, np.int64)[owner], np.repeat(np.array(others, np.int64), [len(x) for x in found])])
-        ids = np.array([*(joined.ids if joined else ()), *(i for x in found for i in x)], np.uint32)
-        return ids[np.argsort(row, kind="stable")], np.bincount(row, minlength=len(texts))
+        """Ids of some words and how many each has; words of letters go through the tokenizer many at once."""
+        alone = [i for i, text in enumerate(texts) if not text.isalpha()]
+        together = [i for i, text in enumerate(texts) if text.isalpha()]
+        ids, owners = [], []
+        groups = [together[i : i + _WORDS_AT_ONCE] for i in range(0, len(together), _WORDS_AT_ONCE)]
+        for group, found in zip(groups, self.tokenizer.encode_batch([" ".join([texts[i] for i in group]) for group in groups], add_special_tokens=False)):
+            word = np.array(found.word_ids, np.int64)
+            if len(word) and word[-1] + 1 == len(group):
+                ids.append(np.array(found.ids, np.uint32))
+                owners.append(np.array(group, np.int64)[word])
+            else:
+                alone += group  # lower case has split a word
+        for i, found in zip(alone, self.tokenizer.encode_batch_fast([texts[i] for i in alone], add_special_tokens=False)):
+            ids.append(np.array(found.ids, np.uint32))
+            owners.append(np.full(len(ids[-1]), i))
+        owner = np.concatenate(owners)
+        return np.concatenate(ids)[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(texts))
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, one after the other, and each text's number of ids."""
-        pieces = words.split(column, lower=True)
-        pieces = _cut_closing_mark(pieces)
+        pieces = _cut_where_signs_change(words.split_unhashed(column, lower=True))
         unique, first, inverse = np.unique(pieces.hashes, return_index=True, return_inverse=True)
         if len(self.hashes) > REMEMBERED_WORDS:
             self.clear()
@@ -98,21 +102,21 @@ class WordTokens:
         return ids, np.diff(ends[pieces.bounds])
 
 
-def _cut_closing_mark(pieces: words.Pieces) -> words.Pieces:
-    """Split ``word.`` and ``word,`` in two, which the tokenizer does too; fewer distinct words remain."""
-    data, starts, ends = pieces.data, pieces.starts, pieces.ends
-    if not len(starts):
-        return pieces
-    before = data[np.maximum(ends - 2, 0)]
-    cut = (ends - starts > 1) & np.isin(data[ends - 1], [44, 46]) & (before >= 97) & (before <= 122)
-    at = np.flatnonzero(cut)
-    place = at + 1
-    new_starts = np.insert(starts, place, ends[at] - 1)
-    short = ends.copy()
-    short[at] -= 1
-    new_ends = np.insert(short, place, ends[at])
-    bounds = pieces.bounds + np.concatenate([[0], np.cumsum(cut)])[pieces.bounds]
-    return words.rehash(words.Pieces(data, bounds, new_starts, new_ends, pieces.hashes))
+def _cut_where_signs_change(pieces: words.Pieces) -> words.Pieces:
+    """Cut words between ASCII letters, digits and other signs, where the tokenizer cuts too; fewer distinct words remain.
+
+    An apostrophe stays with the letters after it, which may be an ending such as ``'s``.
+    """
+    data, bounds, starts, ends, _ = pieces
+    kind = _KINDS[data]
+    cut = np.zeros(len(data) + 1, bool)
+    cut[1:-1] = (kind[:-1] > 0) & (kind[1:] > 0) & ((kind[:-1] != kind[1:]) | (kind[1:] == _DIGIT)) & ((data[:-1] != ord("'")) | (kind[1:] != _LETTER))
+    is_start, is_end = cut.copy(), cut
+    is_start[starts] = True
+    is_end[ends] = True
+    new_starts = np.flatnonzero(is_start)
+    bounds = np.searchsorted(new_starts, np.append(starts, len(data))[bounds])
+    return words.rehash(words.Pieces(data, bounds, new_starts, np.flatnonzero(is_end), pieces.hashes))
 
 
 def tokenise(documents: DataFrame, tokenizer: str, end_id: int = END_OF_TEXT) -> DataFrame:

@@ -83,6 +83,11 @@ def split(column: pa.Array, breaks: bytes = WHITE_SPACE, lower: bool = False) ->
 
     ``lower`` folds the letters A-Z only.
     """
+    return rehash(split_unhashed(column, breaks, lower))
+
+
+def split_unhashed(column: pa.Array, breaks: bytes = WHITE_SPACE, lower: bool = False) -> Pieces:
+    """As ``split``, for callers that change the byte ranges and call ``rehash`` after it."""
     data, offsets = text_bytes(column, lower)
     is_break = np.zeros(256, bool)
     is_break[list(breaks)] = True
@@ -92,7 +97,7 @@ def split(column: pa.Array, breaks: bytes = WHITE_SPACE, lower: bool = False) ->
     edge[offsets] = True
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | edge))
     ends = np.flatnonzero(inside[:-1] & (~inside[1:] | edge))
-    return rehash(Pieces(data, np.searchsorted(starts, offsets), starts, ends, starts))
+    return Pieces(data, np.searchsorted(starts, offsets), starts, ends, np.zeros(0, np.uint64))
 
 
 def rehash(pieces: Pieces) -> Pieces:

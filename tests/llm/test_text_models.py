@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 import sys
 
@@ -79,7 +80,9 @@ def test_benchmark_copies_are_found_and_clean_documents_kept(spark):
 
 
 def test_packed_ids_are_those_of_the_tokenizer(spark):
-    texts = {**ODD, 10: "It's 12 o'clock, İx <|endoftext|> ﬁne.", 11: words(0, 200)}
+    signs = ["'", "s", "re", "A", "é", "e\u0301", "1", "٣", ".", "$", "=\u0338", "_", " ", "\u00a0", "İ", "日本", "\x85"]
+    mixed = {20 + i: "".join(random.Random(i).choices(signs, k=30)) for i in range(100)}
+    texts = {**ODD, 10: "It's 12 o'clock, İx <|endoftext|> ﬁne.", 11: words(0, 200), **mixed}
     del texts[5]
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     tokenizer.encode_special_tokens = True
