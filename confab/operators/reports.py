@@ -375,10 +375,12 @@ def call_child_counts(
 
     With P participant rows and T topic rows the joined row count gives
     ``P * max(T, 1)`` and ``T * max(P, 1)``; both are computed from per-call
-    counts, so no call is ever expanded to P x T rows.
+    counts, so no call is ever expanded to P x T rows.  The ``k`` calls are
+    chosen first, and only their children are counted.
     """
-    e = extracted(calls).select("id", "title", "host_name")
-    c = _with_child_counts(e, participants, topics)
+    e = extracted(calls).select("id", "title", "host_name").orderBy("id", "title", "host_name").limit(k)
+    wanted = F.broadcast(e.select(F.col("id").alias("call_id")))
+    c = _with_child_counts(e, *(rows.join(wanted, "call_id", "left_semi") for rows in (participants, topics)))
     if not fanout:
         return c.select(
             "id", "title", "host_name", F.col("p_rows").alias("participant_count"), F.col("t_rows").alias("topic_count")
@@ -541,10 +543,10 @@ def call_by_id(calls: DataFrame, call_id: int | None = None) -> DataFrame:
         "id", "uuid", "url", "title", "call_date", "duration_minutes",
         "host_name", "company_domain", "participant_count", "status",
     ]
-    if call_id is not None:
-        return calls.filter(F.col("id") == F.lit(call_id)).select(*cols)
-    smallest = calls.agg(F.min("id").alias("id"))
-    return calls.join(F.broadcast(smallest), "id", "left_semi").select(*cols)
+    if call_id is None:
+        # As a literal, the id lets the scan skip files and row groups.
+        call_id = calls.agg(F.min("id")).first()[0]
+    return calls.filter(F.col("id") == F.lit(call_id)).select(*cols)
 
 
 CALL_BY_ID_SQL = """
