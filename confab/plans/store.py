@@ -1,17 +1,17 @@
 """The call store: versioned Parquet tables published together.
 
-The store holds ``calls``, the five child tables and the search index.  Every
-change writes the changed tables to new folders and then publishes one small
-version record naming the folder of every table.  A version record is
-written by a Spark job, so it only becomes visible (its ``part-`` file
-appears) when that job commits: readers see either the old or the new state
-of all tables, never a mix, and a folder being read is never overwritten.
-Unchanged tables keep pointing at their old folders, so version 0 can point
-straight at existing Parquet files without copying them.
-
-Mutations are expressed as the *next state* of each table (anti joins on the
-parent id, unions, one full outer join for the upsert); nothing is updated in
-place.
+The store holds ``calls``, the five child tables and the search index.  A
+change costs what it touches: it writes the new rows of the calls concerned
+and the ids of those calls, whose older rows no longer count.  One small
+version record then names all folders of every table.  It is written by a
+Spark job, so it only becomes visible (its ``part-`` file appears) when that
+job commits: readers see either the old or the new state of all tables, never
+a mix, and no file is ever rewritten.  Version 0 points straight at existing
+Parquet files without copying them.
+
+Reading a table leaves out replaced rows by an anti join against the ids.
+``compact`` folds everything into one folder a table, for stores that have
+taken many changes.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,7 +50,11 @@ def _laid_out(name: str, df: DataFrame) -> DataFrame:
     keys = SORT_KEYS.get(name)
     return df.sortWithinPartitions(*keys) if keys else df
 CALL_COLUMNS = [f.name for f in schemas.CALLS.fields]
-VERSION_SCHEMA = "version bigint, parent bigint, tables map<string,string>, note string, published_at string"
+VERSION_SCHEMA = (
+    "version bigint, parent bigint, tables map<string,array<struct<since:bigint,path:string>>>, note string, published_at string"
+)
+# The ids whose rows of older versions no longer count, in any table.
+REPLACED = "replaced_calls"
 
 
 def _ts(now: str | dt.datetime) -> Column:
@@ -95,63 +100,90 @@ class CallStore:
         if not rows:
             raise FileNotFoundError(f"no committed store version under {self.root}")
         r = rows[0]
-        self._published = {"version": r.version, "tables": dict(r.tables), "note": r.note}
+        tables = {name: [(p.since, p.path) for p in parts] for name, parts in r.tables.items()}
+        self._published = {"version": r.version, "tables": tables, "note": r.note}
         return self._published
 
+    def _live_rows(self, name: str, version: dict) -> DataFrame:
+        """The rows of a table that no later change has replaced."""
+        schema = schemas.STORE_TABLES.get(name)
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        replaced = version["tables"].get(REPLACED, [])
+        newest = max((since for since, _ in replaced), default=0)
+        parts = version["tables"][name]
+        current = [reader.parquet(path) for since, path in parts if since >= newest]
+        older = [reader.parquet(path).withColumn("_since", F.lit(since)) for since, path in parts if since < newest]
+        if older:
+            rows = reduce(DataFrame.unionByName, older)
+            ids = reduce(
+                DataFrame.unionByName,
+                [self.spark.read.schema("_id bigint").parquet(path).withColumn("_replaced", F.lit(since)) for since, path in replaced],
+            )
+            key = "id" if "id" in rows.columns and "call_id" not in rows.columns else "call_id"
+            gone = (F.col(key) == F.col("_id")) & (F.col("_since") < F.col("_replaced"))
+            current.append(rows.join(ids, gone, "left_anti").drop("_since"))
+        return reduce(DataFrame.unionByName, current)
+
     def tables(self, version: dict | None = None) -> dict[str, DataFrame]:
         """The store tables of a version (the latest by default)."""
         v = version or self.latest()
-        return {
-            name: self.spark.read.schema(schemas.STORE_TABLES[name]).parquet(path)
-            for name, path in v["tables"].items()
-            if name in schemas.STORE_TABLES
-        }
+        return {name: self._live_rows(name, v) for name in v["tables"] if name in schemas.STORE_TABLES}
 
     def extra(self, name: str, version: dict | None = None) -> DataFrame | None:
         """A job-owned table published with a version (not one of the store tables), if any."""
         v = version or self.latest()
-        path = v["tables"].get(name)
-        return self.spark.read.parquet(path) if path else None
+        return self._live_rows(name, v) if name in v["tables"] else None
 
     def table(self, name: str) -> DataFrame:
         return self.tables()[name]
 
+    def _write(self, name: str, number: int, attempt: str, df: DataFrame) -> tuple[int, str]:
+        """Write rows to a folder of their own; returns the version they belong to and the folder."""
+        path = f"{self.root}/tables/{name}/v{number:08d}-{attempt}"
+        if name in schemas.STORE_TABLES:
+            df = df.select(*[f.name for f in schemas.STORE_TABLES[name].fields])
+        _laid_out(name, df).write.mode("errorifexists").parquet(path)
+        return number, path
+
     def publish(
-        self,
-        changed: dict[str, DataFrame],
-        note: dict,
-        base: dict | None = None,
-        linked: dict[str, str] | None = None,
+        self, added: dict[str, DataFrame], note: dict, base: dict | None = None, replaced: DataFrame | None = None
     ) -> dict:
-        """Write the changed tables and publish a version naming every table's folder.
+        """Publish a version with the ``added`` rows and without older rows of the ``replaced`` calls (``id``).
 
-        ``linked`` names existing folders to record as further tables of the
-        version without rewriting them.
+        What ``note`` records under ``applied`` is carried on to later versions.
         """
         parent = base or self.latest()
         number = parent["version"] + 1
-        paths = dict(parent["tables"])
         # A publish that was stopped half-way leaves folders that no version names; the next try takes new ones.
         attempt = uuid.uuid4().hex[:12]
-        for name, df in changed.items():
-            path = f"{self.root}/tables/{name}/v{number:08d}-{attempt}"
-            if name in schemas.STORE_TABLES:
-                df = df.select(*[f.name for f in schemas.STORE_TABLES[name].fields])
-            _laid_out(name, df).write.mode("errorifexists").parquet(path)
-            paths[name] = path
-        paths.update(linked or {})
-        self._write_version(number, parent["version"], paths, note)
-        self._published = {"version": number, "tables": paths, "note": json.dumps(note)}
-        return self._published
-
-    def _write_version(self, number: int, parent: int | None, paths: dict[str, str], note: dict) -> None:
-        record = [(number, parent, paths, json.dumps(note, sort_keys=True), dt.datetime.now(dt.timezone.utc).isoformat())]
+        paths = dict(parent["tables"])
+        if replaced is not None:
+            added = {**added, REPLACED: replaced.select(F.col("id").alias("_id")).distinct()}
+        for name, df in added.items():
+            paths[name] = [*paths.get(name, []), self._write(name, number, attempt, df)]
+        return self._write_version(number, parent, paths, note)
+
+    def compact(self) -> dict:
+        """Publish the same rows with one folder a table, so that reads join no replaced ids."""
+        base = self.latest()
+        number, attempt = base["version"] + 1, uuid.uuid4().hex[:12]
+        names = [name for name in base["tables"] if name != REPLACED]
+        paths = {name: [self._write(name, number, attempt, self._live_rows(name, base))] for name in names}
+        return self._write_version(number, base, paths, {"op": "compact"})
+
+    def _write_version(self, number: int, parent: dict | None, paths: dict[str, list], note: dict) -> dict:
+        applied = json.loads(parent["note"]).get("applied", {}) if parent else {}
+        text = json.dumps({**note, "applied": {**applied, **note.get("applied", {})}}, sort_keys=True)
+        published_at = dt.datetime.now(dt.timezone.utc).isoformat()
+        record = [(number, parent["version"] if parent else None, paths, text, published_at)]
         (
             self.spark.createDataFrame(record, VERSION_SCHEMA)
             .coalesce(1)
             .write.mode("errorifexists")
             .json(f"{self.root}/_versions/v{number:08d}-{uuid.uuid4().hex[:12]}")
         )
+        self._published = {"version": number, "tables": paths, "note": text}
+        return self._published
 
     @classmethod
     def bootstrap(
@@ -171,14 +203,12 @@ class CallStore:
         store = cls(spark, root)
         calls = spark.read.schema(schemas.CALLS).parquet(calls_path)
         derived = derive_children(calls, now)
-        paths = {"calls": calls_path, "call_participants": participants_path, "call_topics": topics_path}
+        existing = {"calls": calls_path, "call_participants": participants_path, "call_topics": topics_path}
+        paths = {name: [(0, path)] for name, path in existing.items()}
         attempt = uuid.uuid4().hex[:12]
         for name, df in derived.items():
-            path = f"{store.root}/tables/{name}/v{0:08d}-{attempt}"
-            _laid_out(name, df).write.mode("errorifexists").parquet(path)
-            paths[name] = path
+            paths[name] = [store._write(name, 0, attempt, df)]
         store._write_version(0, None, paths, {"op": "bootstrap"})
-        store._published = {"version": 0, "tables": paths, "note": json.dumps({"op": "bootstrap"})}
         return store
 
 
@@ -200,11 +230,11 @@ def derive_children(calls: DataFrame, now: str | dt.datetime) -> dict[str, DataF
     }
 
 
-# ---------------------------------------------------------------------- next states
+# ---------------------------------------------------------------------- changes
 
 
 def upsert_calls(current: DataFrame, winners: DataFrame, now: str | dt.datetime) -> DataFrame:
-    """Next ``calls`` state: last write wins by id.
+    """The ``calls`` rows after an upsert: last write wins by id.
 
     New ids get a fresh uuid and ``created_at = updated_at = now``.  Existing
     ids take every incoming column except ``uuid`` and ``created_at``; when the
@@ -241,13 +271,6 @@ def upsert_calls(current: DataFrame, winners: DataFrame, now: str | dt.datetime)
     return j.select(*[pick(c).alias(c) for c in CALL_COLUMNS])
 
 
-def replace_children(current: DataFrame, incoming: DataFrame, upserted_ids: DataFrame, now: str | dt.datetime) -> DataFrame:
-    """Next state of a child table: drop every row of an upserted call, then add its new rows."""
-    cols = current.columns
-    kept = current.join(upserted_ids.select(F.col("id").alias("call_id")), "call_id", "left_anti")
-    return kept.select(*cols).unionByName(incoming.withColumn("created_at", _ts(now)).select(*cols))
-
-
 def child_rows(winners: DataFrame) -> dict[str, DataFrame]:
     return {
         "call_participants": docs.explode_participants(winners),
@@ -258,25 +281,30 @@ def child_rows(winners: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def next_store_state(tables: dict[str, DataFrame], winners: DataFrame, now: str | dt.datetime) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Every store table after upserting the winning documents (one prepared row per id).
+def publish_winners(
+    store: CallStore,
+    base: dict,
+    current: DataFrame,
+    winners: DataFrame,
+    now: str | dt.datetime,
+    note: dict,
+    extra: dict[str, DataFrame] | None = None,
+) -> dict:
+    """Upsert the winning documents (one prepared row per id) and replace all rows of their calls.
 
-    Only the rows of the batch's ids are recomputed (``changed``): the rest of
-    each table is kept by an anti join against those ids, which AQE can run as
-    a broadcast join when the batch is small, so the large tables are read but
-    never shuffled.  Returns the next tables and the changed calls rows.
+    ``current`` holds the ``calls`` rows that the documents update; only rows
+    of the winners' ids are read from it, computed and written.
     """
-    ids = winners.select("id")
-    changed = upsert_calls(tables["calls"].join(ids, "id", "left_semi"), winners, now)
-    out = {"calls": tables["calls"].join(ids, "id", "left_anti").unionByName(changed)}
+    winners.persist()
+    changed = upsert_calls(current.join(winners.select("id"), "id", "left_semi"), winners, now).persist()
+    added = {"calls": changed, "search_index": build_search_index(changed)}
     for name, rows in child_rows(winners).items():
-        out[name] = replace_children(tables[name], rows, ids, now)
-    out["search_index"] = (
-        tables["search_index"]
-        .join(ids.select(F.col("id").alias("call_id")), "call_id", "left_anti")
-        .unionByName(build_search_index(changed))
-    )
-    return out, changed
+        added[name] = rows.withColumn("created_at", _ts(now))
+    try:
+        return store.publish({**added, **(extra or {})}, note, base=base, replaced=winners.select("id"))
+    finally:
+        changed.unpersist()
+        winners.unpersist()
 
 
 def import_outcomes(documents: DataFrame) -> DataFrame:
@@ -322,31 +350,20 @@ def import_documents(store: CallStore, documents: DataFrame, now: str | dt.datet
     tables are rewritten.  Returns the published version record.
     """
     parsed = parse_documents(documents).persist()
-    cached = [parsed]
-    if quarantine is not None:
-        docs.rejected_documents(parsed).write.mode("append").parquet(f"{quarantine}/rejected")
-        docs.validate_calls(parsed).filter(F.size("warnings") > 0).write.mode("append").parquet(f"{quarantine}/warnings")
-    winners = docs.winning_documents(docs.prepare_calls(docs.accepted_documents(parsed))).persist()
-    cached.append(winners)
     try:
+        if quarantine is not None:
+            docs.rejected_documents(parsed).write.mode("append").parquet(f"{quarantine}/rejected")
+            docs.validate_calls(parsed).filter(F.size("warnings") > 0).write.mode("append").parquet(f"{quarantine}/warnings")
+        winners = docs.winning_documents(docs.prepare_calls(docs.accepted_documents(parsed)))
         base = store.latest()
-        state, changed = next_store_state(store.tables(base), winners, now)
-        cached.append(changed.persist())
-        return store.publish(state, {"op": "import", "now": str(now)}, base=base)
+        return publish_winners(store, base, store.tables(base)["calls"], winners, now, {"op": "import", "now": str(now)})
     finally:
-        for df in cached:
-            df.unpersist()
+        parsed.unpersist()
 
 
 def remove_calls(store: CallStore, ids: DataFrame, note: dict) -> dict:
     """Publish the store without the given call ids, cascading to every child table and the index."""
-    base = store.latest()
-    t = store.tables(base)
-    gone = ids.select(F.col("id").alias("call_id")).distinct()
-    out = {"calls": t["calls"].join(ids.select("id").distinct(), "id", "left_anti")}
-    for name in schemas.CHILD_TABLES + ["search_index"]:
-        out[name] = t[name].join(gone, "call_id", "left_anti")
-    return store.publish(out, note, base=base)
+    return store.publish({}, note, replaced=ids)
 
 
 def purge_old_calls(store: CallStore, as_of: str | dt.date = "2025-07-01", days: int = 365) -> tuple[dict, DataFrame]:

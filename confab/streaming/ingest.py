@@ -5,16 +5,18 @@ New document files are read as a stream; each micro-batch is applied with
 
 1. Parse and gate the batch's documents and write one ledger row per document
    to ``<ledger>/batch=<id>`` (overwritten on replay, so never doubled).
-2. Merge the batch's accepted documents with the best document seen so far
-   for the same ids (kept in the store as ``ingest_winners``); per id the
-   newest ``written_at`` wins, ties by greater path, whatever batch brought it.
-3. Recompute only the affected ids from the calls as they were before the
-   ingest began, so the final store equals one import of all documents,
-   and publish every table with the batch id in the version record.
-
-A batch whose id is already recorded in the latest version is skipped, so a
-batch replayed after a failure between publishing and committing the stream
-checkpoint changes nothing.
+2. Merge the batch's accepted documents with the best document this ingest has
+   applied for the same ids (kept in the store as ``ingested_documents``); per
+   id the newest ``written_at`` wins, ties by greater path, whatever batch
+   brought it.
+3. Upsert the winners on the rows that those calls had before this ingest, so
+   the final store equals one import of all documents, and publish every table
+   with the batch id in the version record.
+
+A call that something else has imported or deleted since counts as it is now:
+that change also retires what this ingest remembers of the call.  A batch whose
+id is already recorded is skipped, so a batch replayed after a failure between
+publishing and committing the stream checkpoint changes nothing.
 """
 
 from __future__ import annotations
@@ -27,21 +29,15 @@ from pyspark.sql import functions as F
 
 from confab import schemas
 from confab.operators import documents as docs
-from confab.operators.search import build_search_index
 from confab.plans import store as st
 from confab.sources.documents import parse_documents
 
 RESULT_COLUMNS = ["id", "title", "call_date", "duration_minutes", "status", "participant_count"]
-WINNERS = "ingest_winners"
-BASE_CALLS = "ingest_base_calls"
+INGESTED = "ingested_documents"
 
 
 def _already_applied(version: dict, ingest_id: str, batch_id: int) -> bool:
-    try:
-        note = json.loads(version.get("note") or "{}")
-    except json.JSONDecodeError:
-        return False
-    return note.get("ingest") == ingest_id and int(note.get("batch", -1)) >= batch_id
+    return json.loads(version["note"])["applied"].get(ingest_id, -1) >= batch_id
 
 
 def apply_batch(
@@ -67,36 +63,20 @@ def apply_batch(
     if _already_applied(latest, ingest_id, batch_id):
         parsed.unpersist()
         return
-    tables = store.tables(latest)
-    base_path = latest["tables"].get(BASE_CALLS) or latest["tables"]["calls"]
-    base_calls = store.spark.read.schema(schemas.CALLS).parquet(base_path)
-    prepared = docs.prepare_calls(docs.accepted_documents(parsed))
-    affected = prepared.select("id").distinct().cache()
-
-    previous = store.extra(WINNERS, latest)
-    pool = prepared
-    if previous is not None:
-        pool = pool.unionByName(previous.drop("versions").join(affected, "id", "left_semi"))
-    combined = docs.winning_documents(pool)
-    winners = combined if previous is None else previous.join(affected, "id", "left_anti").unionByName(combined)
-
-    new_rows = st.upsert_calls(base_calls.join(affected, "id", "left_semi"), combined, now)
-    changed = {"calls": tables["calls"].join(affected, "id", "left_anti").unionByName(new_rows)}
-    for name, rows in st.child_rows(combined).items():
-        changed[name] = st.replace_children(tables[name], rows, affected, now)
-    changed["search_index"] = (
-        tables["search_index"]
-        .join(affected.select(F.col("id").alias("call_id")), "call_id", "left_anti")
-        .unionByName(build_search_index(new_rows))
-    )
-    changed[WINNERS] = winners
-    store.publish(
-        changed,
-        {"ingest": ingest_id, "batch": batch_id, "now": str(now)},
-        base=latest,
-        linked={BASE_CALLS: base_path},
-    )
-    affected.unpersist()
+    documents = docs.prepare_calls(docs.accepted_documents(parsed))
+    ids = documents.select("id").distinct()
+    calls = store.tables(latest)["calls"].join(ids, "id", "left_semi")
+    earlier = store.extra(INGESTED, latest)
+    if earlier is not None:
+        earlier = earlier.where(F.col("ingest") == ingest_id).join(ids, "id", "left_semi")
+        documents = documents.unionByName(earlier.drop("versions", "ingest", "before"))
+        before = earlier.where(F.col("before").isNotNull()).select("before.*")
+        calls = calls.join(earlier.select("id"), "id", "left_anti").unionByName(before)
+    winners = docs.winning_documents(documents)
+    replaced_rows = calls.select("id", F.struct(*[F.col(c) for c in st.CALL_COLUMNS]).alias("before"))
+    ingested = winners.join(replaced_rows, "id", "left").withColumn("ingest", F.lit(ingest_id))
+    note = {"op": "ingest", "now": str(now), "applied": {ingest_id: batch_id}}
+    st.publish_winners(store, latest, calls, winners, now, note, {INGESTED: ingested})
     parsed.unpersist()
 
 

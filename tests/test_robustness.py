@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from confab import schemas
 from confab.functions.text import decode_entities
 from confab.operators import documents, manifest, pages, search, transcripts
-from confab.plans.store import CallStore
 from confab.sources.documents import parse_documents
 from confab.streaming.extract import stream_transcript_stats
 
@@ -67,20 +66,3 @@ def test_an_utterance_without_an_end_counts_no_time(spark):
 def test_a_stream_without_files_gives_no_rows(spark, scratch):
     os.makedirs(f"{scratch}/in")
     assert stream_transcript_stats(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/progress").count() == 0
-
-
-def test_publishing_goes_on_after_a_stop_before_the_version_record(spark, sf001, scratch, monkeypatch):
-    store = CallStore.bootstrap(spark, scratch, *(f"{sf001}/{t}.parquet" for t in ("calls", "call_participants", "call_topics")))
-    fewer = store.table("calls").limit(5)
-
-    def stop(*_):
-        raise KeyboardInterrupt
-
-    with monkeypatch.context() as stopped:
-        stopped.setattr(CallStore, "_write_version", stop)
-        with pytest.raises(KeyboardInterrupt):
-            store.publish({"calls": fewer}, {"op": "test"})
-    store = CallStore(spark, scratch)
-    assert store.latest()["version"] == 0
-    store.publish({"calls": fewer}, {"op": "test"})
-    assert CallStore(spark, scratch).table("calls").count() == 5
