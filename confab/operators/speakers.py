@@ -62,7 +62,7 @@ def transcript_summaries(transcripts: DataFrame, parts: tuple[str, ...] = SUMMAR
                 F.filter(F.col("_utts"), lambda x: x["u"]["speaker"] == s),
                 F.struct(F.lit(0).cast("bigint").alias("ms"), F.lit(0).cast("bigint").alias("n")),
                 lambda acc, x: F.struct(
-                    (acc["ms"] + (x["u"]["end"] - x["u"]["start"])).alias("ms"), (acc["n"] + 1).alias("n")
+                    (acc["ms"] + F.coalesce(x["u"]["end"] - x["u"]["start"], F.lit(0))).alias("ms"), (acc["n"] + 1).alias("n")
                 ),
             ).alias("t"),
         ),

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from confab import schemas
+from confab.functions.paths import call_id_from_path
+from confab.functions.text import ustrip
 from confab.operators.pages import derived_field_columns
 from confab.operators.speakers import _mapping, _resolve, page_summaries, transcript_summaries
 
@@ -32,13 +34,18 @@ def unify_calls(
     title and its lists are empty.  Besides the document fields the result
     keeps ``call_id`` and the source paths for side outputs.
     """
-    page_sums = page_summaries(pages)
-    metadata = page_sums.filter(F.col("page_path").isNotNull()).drop("cue_page_path", "names")
-    names = page_sums.select("call_id", "names")
-    sums = transcript_summaries(transcripts)
-    wanted = manifest.select(F.trim(F.col("id")).try_cast("bigint").alias("call_id")).filter(
+    wanted = manifest.select(ustrip(F.col("id")).try_cast("bigint").alias("call_id")).filter(
         F.col("call_id").isNotNull()
     ).distinct()
+
+    def of_wanted_calls(files: DataFrame) -> DataFrame:
+        """The files of wanted calls, known by their paths, before any text is parsed."""
+        return files.join(wanted, call_id_from_path(files["path"]) == wanted["call_id"], "left_semi")
+
+    page_sums = page_summaries(of_wanted_calls(pages))
+    metadata = page_sums.filter(F.col("page_path").isNotNull()).drop("cue_page_path", "names")
+    names = page_sums.select("call_id", "names")
+    sums = transcript_summaries(of_wanted_calls(transcripts))
     resolved = _resolve(_mapping(sums, names), metadata)
     participants = resolved.groupBy("call_id").agg(
         F.array_sort(F.collect_list(F.struct("label_rank", "speaker_id", "name", "is_host"))).alias("_p")
