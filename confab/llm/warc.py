@@ -196,7 +196,9 @@ def read_archive(index: DataFrame) -> DataFrame:
                             found.append(record)
                         yield pa.RecordBatch.from_pylist(found, _RECORD_TYPE)
 
-    return index.select("bundle").distinct().mapInArrow(run, _RECORD)
+    # Names are tiny, so adaptive execution would merge them into one task; it leaves a stated number of partitions alone.
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return index.select("bundle").distinct().repartition(tasks).mapInArrow(run, _RECORD)
 
 
 def fetch_records(index: DataFrame) -> DataFrame:
