@@ -1,7 +1,9 @@
 """Finding benchmark items inside training documents, also edited ones.
 
-Rare n-grams of the items are seeds: where a document has one, the words around
-it are aligned with the item (Smith-Waterman), and the alignment's score decides.
+All n-grams of the items are seeds: an edit breaks some of them, and which ones
+remain in a copy can't be told beforehand.  Where a document has one and enough
+words of the item are around it, these are aligned with the item
+(Smith-Waterman), and the alignment's score decides.
 """
 
 from __future__ import annotations
@@ -51,7 +53,11 @@ class Items:
         self.words = [pieces.hashes[a:b] for a, b in zip(pieces.bounds, pieces.bounds[1:])]
         start, owner = words.window_owner(pieces.bounds, SEED_WORDS)
         self.owner, self.place = owner, start - pieces.bounds[:-1][owner]
-        self.grams, self.gram = np.unique(words.windows(pieces.hashes, SEED_WORDS)[start], return_inverse=True)
+        self.grams, gram = np.unique(words.windows(pieces.hashes, SEED_WORDS)[start], return_inverse=True)
+        self.sorted_words = [np.sort(item) for item in self.words]
+        # Where each n-gram occurs: those of number g are order[bounds[g]:bounds[g + 1]].
+        self.order = np.argsort(gram, kind="stable")
+        self.bounds = np.searchsorted(gram[self.order], np.arange(len(self.grams) + 1))
 
     def find(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of the values are n-grams of an item, and of what number."""
@@ -66,46 +72,26 @@ def _document_grams(column: pa.Array) -> tuple[words.Pieces, np.ndarray, np.ndar
     return pieces, start, owner, words.windows(pieces.hashes, SEED_WORDS)[start] if len(start) else np.zeros(0, np.uint64)
 
 
-def rare_seeds(documents: DataFrame, items: Items) -> dict[int, list[tuple[int, int]]]:
-    """For each item the rarer half of its n-grams, by their count in all documents: gram number to (item, place)."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(items.grams), np.int64)
-        for batch in words.slices(batches):
-            _, number = items.find(_document_grams(batch["text"])[3])
-            total += np.bincount(number, minlength=len(total))
-        found = np.flatnonzero(total)
-        yield pa.RecordBatch.from_pydict({"gram": pa.array(found, pa.int64()), "n": pa.array(total[found], pa.int64())})
-
-    counts = np.zeros(len(items.grams), np.int64)
-    for row in documents.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).collect():
-        counts[row["gram"]] = row["n"]
-    seeds: dict[int, list[tuple[int, int]]] = defaultdict(list)
-    own = counts[items.gram]
-    for item in range(len(items.ids)):
-        mine = np.flatnonzero(items.owner == item)
-        if len(mine):
-            for k in mine[own[mine] <= np.median(own[mine])]:
-                seeds[int(items.gram[k])].append((item, int(items.place[k])))
-    return dict(seeds)
-
-
 class Finder:
     """Searches texts for the items of one block."""
 
-    def __init__(self, items: Items, seeds: dict[int, list[tuple[int, int]]], min_score: float):
-        self.items, self.seeds, self.min_score = items, seeds, min_score
-        self.is_seed = np.zeros(len(items.grams), bool)
-        self.is_seed[list(seeds)] = True
+    def __init__(self, items: Items, min_score: float):
+        self.items, self.min_score = items, min_score
+
+    def _can_match(self, window: np.ndarray, item: int) -> bool:
+        """Whether the words of the item in the window would reach the score if all of them matched."""
+        known = self.items.sorted_words[item]
+        at = np.minimum(np.searchsorted(known, window), len(known) - 1)
+        return np.count_nonzero(known[at] == window) / len(known) >= self.min_score
 
     def find(self, column: pa.Array) -> Iterator[tuple[int, int, float, int, int]]:
         """Text, item, score and the range of words, for the best place of an item in a text."""
         pieces, start, owner, grams = _document_grams(column)
         hit, number = self.items.find(grams)
-        hit, number = hit[self.is_seed[number]], number[self.is_seed[number]]
         places = defaultdict(set)
         for text, word, gram in zip(owner[hit].tolist(), start[hit].tolist(), number.tolist()):
-            for item, place in self.seeds[gram]:
+            seeds = self.items.order[self.items.bounds[gram] : self.items.bounds[gram + 1]]
+            for item, place in zip(self.items.owner[seeds].tolist(), self.items.place[seeds].tolist()):
                 # Seeds of one copy lie close to one diagonal and are aligned once.
                 size = len(self.items.words[item])
                 places[text, item].add((word - place) // size * size)
@@ -115,6 +101,8 @@ class Finder:
             best = (0.0, 0, 0)
             for at in found:
                 low, high = max(first, at - len(goal) // 2), min(last, at + 5 * len(goal) // 2 + 1)
+                if not self._can_match(pieces.hashes[low:high], item):
+                    continue
                 score, end = align(pieces.hashes[low:high], goal)
                 if score > best[0]:
                     best = (score, low, low + end)
@@ -123,21 +111,22 @@ class Finder:
                 yield text, item, best[0], int(best[2] - back - first), int(best[2] - first)
 
 
-def _finders(documents: DataFrame, benchmark: DataFrame, min_score: float) -> Iterator[Finder]:
+def _finders(benchmark: DataFrame, min_score: float) -> Iterator[Finder]:
     benchmark = benchmark.where("text is not null").select("item_id", "text").distinct()
     blocks = -(-benchmark.count() // BLOCK_ITEMS)
     for block in range(blocks):
         rows = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         items = Items([(r["item_id"], r["text"]) for r in rows.collect()])
-        yield Finder(items, rare_seeds(documents, items), min_score)
+        yield Finder(items, min_score)
 
 
 def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """Documents that contain a benchmark item: ``doc_id, item_id, score, first_word, last_word``.
 
     ``score`` is the aligned share of the item less the changes; the words from
-    ``first_word`` to before ``last_word`` are the copy.  Items of fewer than three
-    words, NULL items and texts match nothing.  Benchmarks of any size are
+    ``first_word`` to before ``last_word`` are the copy.  A copy is found if three
+    neighbouring words of it are unchanged.  Items of fewer than three words, NULL
+    items and texts match nothing.  Benchmarks of any size are
     searched in blocks, each in its own pass over all documents.
     """
     ids = documents.schema["doc_id"].dataType.simpleString()
@@ -156,7 +145,7 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, min_score:
         return run
 
     result = documents.sparkSession.createDataFrame([], schema)
-    for finder in _finders(documents, benchmark, min_score):
+    for finder in _finders(benchmark, min_score):
         result = result.unionAll(documents.select("doc_id", "text").mapInArrow(search(finder), schema))
     return result
 
@@ -174,7 +163,7 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, min_score: flo
         return run
 
     result = documents
-    for finder in _finders(documents, benchmark, min_score):
+    for finder in _finders(benchmark, min_score):
         result = result.mapInArrow(keep(finder), documents.schema)
     return result
 

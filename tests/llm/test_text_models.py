@@ -79,6 +79,21 @@ def test_benchmark_copies_are_found_and_clean_documents_kept(spark):
     assert decontamination.find_benchmark_items(table, benchmark.where("false")).collect() == []
 
 
+def test_edited_benchmark_copies_are_found_alone_and_repeated(spark):
+    items, texts = {}, {}
+    for share in (15, 20, 25):
+        for copies in (1, 30):
+            item = len(items)
+            items[item] = words(100 * item, 100 * item + 40)
+            edited = items[item].split()
+            for place in random.Random(share).sample(range(40), 40 * share // 100):  # made-up edits
+                edited[place] = f"new{place}"
+            texts |= {100 * item + k: f"before {' '.join(edited)} after" for k in range(copies)}
+    benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    found = decontamination.find_benchmark_items(documents(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, i // 100) for i in texts}
+
+
 def test_packed_ids_are_those_of_the_tokenizer(spark):
     signs = ["'", "s", "re", "A", "é", "e\u0301", "1", "٣", ".", "$", "=\u0338", "_", " ", "\u00a0", "İ", "日本", "\x85"]
     mixed = {20 + i: "".join(random.Random(i).choices(signs, k=30)) for i in range(100)}
