@@ -1,7 +1,9 @@
 """Removing lines that an earlier document has in the same order.
 
-Documents that share a line are found through the hash of the line.  Each later
-document is compared with the first one that has the line, not with all others,
+Documents are compared through their runs: neighbouring lines that together just
+reach the least size of a block, so one long line or several short ones.  Any
+block that two documents share is made of runs that both have.  Each later
+document is compared with the first one that has the run, not with all others,
 so a line that is everywhere costs no more than a rare one.  The pair is aligned
 with patience diff, and the common blocks go from the later document.
 """
@@ -64,8 +66,31 @@ def patience(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     return sorted(matched)
 
 
-def _lines(documents: DataFrame) -> DataFrame:
-    """Hashes, numbers and sizes in bytes of every document's lines that aren't empty."""
+def _runs(pieces: words.Pieces, min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First line, line after the last and text of all runs, in the order of the texts.
+
+    A run is the shortest one of at least ``min_bytes`` from a line on, or up to a
+    line; the latter cover the short lines at the end of a block.
+    """
+    total = np.concatenate([[0], np.cumsum(pieces.ends - pieces.starts)])
+    owner = np.repeat(np.arange(len(pieces.bounds) - 1), np.diff(pieces.bounds))
+    line = np.arange(len(owner))
+    end = np.searchsorted(total, total[:-1] + min_bytes)
+    start = np.searchsorted(total, total[1:] - min_bytes, "right") - 1
+    onward = end <= pieces.bounds[1:][owner]
+    # Most runs up to a line are also the shortest from their first line on.
+    back = (start >= pieces.bounds[:-1][owner]) & (end[start] != line + 1)
+    first, last = np.concatenate([line[onward], start[back]]), np.concatenate([end[onward], line[back] + 1])
+    text = np.concatenate([owner[onward], owner[back]])
+    order = np.argsort(text, kind="stable")
+    return first[order], last[order], text[order]
+
+
+def _lines(documents: DataFrame, min_line_bytes: int) -> DataFrame:
+    """Hashes, numbers and sizes in bytes of every document's lines that aren't empty, and its runs.
+
+    ``runs`` has the hash of each run.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.slices(batches):
@@ -75,25 +100,27 @@ def _lines(documents: DataFrame) -> DataFrame:
             number = breaks[pieces.starts] - np.repeat(breaks[offsets[:-1]], np.diff(pieces.bounds))
             bounds = pa.array(pieces.bounds, pa.int32())
             column = lambda values, kind: pa.ListArray.from_arrays(bounds, pa.array(values, kind))
+            first, last, text = _runs(pieces, min_line_bytes)
+            run_bounds = pa.array(np.searchsorted(text, np.arange(batch.num_rows + 1)), pa.int32())
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch["doc_id"],
                 "hashes": column(words.signed(pieces.hashes), pa.int64()),
                 "numbers": column(number, pa.int32()),
                 "sizes": column(pieces.ends - pieces.starts, pa.int32()),
+                "runs": pa.ListArray.from_arrays(run_bounds, pa.array(words.signed(words.range_hashes(pieces.hashes, first, last)), pa.int64())),
             })
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, hashes array<long>, numbers array<int>, sizes array<int>")
+    schema = f"doc_id {kind}, hashes array<long>, numbers array<int>, sizes array<int>, runs array<long>"
+    return documents.select("doc_id", "text").mapInArrow(run, schema)
 
 
 def shared_lines(documents: DataFrame, min_line_bytes: int = MIN_LINE_BYTES) -> DataFrame:
     """Numbers of the lines to delete from each document that has any: ``doc_id, lines``."""
-    lines = saved(_lines(documents), "lines")
-    # A line that is too short to tell two documents apart doesn't pair them.
-    long_lines = F.filter(F.arrays_zip("hashes", "sizes"), lambda x: x["sizes"] >= min_line_bytes)
-    seeds = lines.select("doc_id", F.explode(F.array_distinct(F.transform(long_lines, lambda x: x["hashes"]))).alias("line"))
-    first = seeds.groupBy("line").agg(F.min("doc_id").alias("earlier"), F.max("doc_id").alias("last")).where("earlier < last").drop("last")
-    pairs = seeds.join(first, "line").where("doc_id > earlier").select("doc_id", "earlier").distinct()
+    lines = saved(_lines(documents, min_line_bytes), "lines")
+    seeds = lines.select("doc_id", F.explode(F.array_distinct("runs")).alias("run"))
+    first = seeds.groupBy("run").agg(F.min("doc_id").alias("earlier"), F.max("doc_id").alias("last")).where("earlier < last").drop("last")
+    pairs = seeds.join(first, "run").where("doc_id > earlier").select("doc_id", "earlier").distinct()
     both = pairs.join(lines, "doc_id").join(lines.select(F.col("doc_id").alias("earlier"), F.col("hashes").alias("other")), "earlier")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,7 +141,7 @@ def shared_lines(documents: DataFrame, min_line_bytes: int = MIN_LINE_BYTES) ->
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     aligned = both.select("doc_id", "hashes", "numbers", "sizes", "other").mapInArrow(run, f"doc_id {kind}, lines array<int>")
-    # A document has no more partners than lines.
+    # A document has at most two runs, and so two partners, for each of its lines.
     return aligned.where(F.size("lines") > 0).groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("lines"))).alias("lines"))
 
 

@@ -102,3 +102,10 @@ def test_shared_lines_go_from_the_later_document(spark):
     assert found[10] == texts[10] and found[11] == "own line\nown end"
     assert licence in found[12] or other in found[12], "lines in another order are not one block"
     assert found[13].strip() == "" and found[1] is None and found[6] == found[7] == "same text"
+
+
+def test_blocks_of_short_lines_are_shared_too(spark):
+    menu = "\n".join(f"entry {i}" for i in range(9))
+    texts = {1: menu, 2: menu, 3: f"top\n{menu}\nend", 4: "entry 1\nentry 2\nentry 3\nnew", 5: "entry 1\nentry 3\nentry 5\nentry 7\nentry 8", 6: menu}
+    found = {r.doc_id: r.text for r in line_dedup.remove_shared_lines(documents(spark, texts)).collect()}
+    assert found == {1: menu, 2: "", 3: "top\nend", 4: texts[4], 5: texts[5], 6: ""}
