@@ -1,11 +1,14 @@
-"""Removing lines that an earlier document has in the same order.
+"""Removing lines that earlier documents have too.
 
 Documents are compared through their runs: neighbouring lines that together just
 reach the least size of a block, so one long line or several short ones.  Any
-block that two documents share is made of runs that both have.  Each later
-document is compared with the first one that has the run, not with all others,
-so a line that is everywhere costs no more than a rare one.  The pair is aligned
-with patience diff, and the common blocks go from the later document.
+block that two documents share is made of runs that both have.
+
+A run that two or more earlier documents have goes wherever it stands.  One that
+a single earlier document has goes if it is there in the same order: the two
+documents are aligned with patience diff, and the common blocks go from the later
+one.  So each run brings one pair of documents together at most, and a line that
+is everywhere costs no more than a rare one.
 """
 
 from __future__ import annotations
@@ -42,11 +45,22 @@ def _longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return chain[::-1]
 
 
+def _numbered(lines: list[int]) -> list[tuple[int, int]]:
+    """Each line with the number of equal ones before it."""
+    seen: Counter[int] = Counter()
+    found = []
+    for x in lines:
+        found.append((x, seen[x]))
+        seen[x] += 1
+    return found
+
+
 def patience(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     """Positions of equal lines in ``a`` and ``b`` that a patience diff pairs, in order.
 
     Lines that are unique on both sides anchor the alignment; equal neighbours of
     an anchor extend it, and what lies between anchors is aligned in the same way.
+    Where no line is unique, the first, second, ... copies of a line belong together.
     """
     matched, open_parts = [], [(0, len(a), 0, len(b))]
     while open_parts:
@@ -60,6 +74,9 @@ def patience(a: list[int], b: list[int]) -> list[tuple[int, int]]:
         count_a, count_b = Counter(a[a0:a1]), Counter(b[b0:b1])
         place = {x: i for i, x in enumerate(b[b0:b1], b0) if count_b[x] == 1}
         anchors = _longest_rising([(i, place[x]) for i, x in enumerate(a[a0:a1], a0) if count_a[x] == 1 and x in place])
+        if not anchors and count_a.keys() & count_b.keys():
+            place = {x: i for i, x in enumerate(_numbered(b[b0:b1]), b0)}
+            anchors = _longest_rising([(i, place[x]) for i, x in enumerate(_numbered(a[a0:a1]), a0) if x in place])
         if anchors:
             for (i, j), (k, m) in zip([(a0, b0), *anchors], [*anchors, (a1, b1)]):
                 open_parts.append((i, k, j, m))
@@ -89,7 +106,7 @@ def _runs(pieces: words.Pieces, min_bytes: int) -> tuple[np.ndarray, np.ndarray,
 def _lines(documents: DataFrame, min_line_bytes: int) -> DataFrame:
     """Hashes, numbers and sizes in bytes of every document's lines that aren't empty, and its runs.
 
-    ``runs`` has the hash of each run.
+    ``runs`` has the hash of each run, ``run_lines`` the numbers of its lines.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,25 +119,31 @@ def _lines(documents: DataFrame, min_line_bytes: int) -> DataFrame:
             column = lambda values, kind: pa.ListArray.from_arrays(bounds, pa.array(values, kind))
             first, last, text = _runs(pieces, min_line_bytes)
             run_bounds = pa.array(np.searchsorted(text, np.arange(batch.num_rows + 1)), pa.int32())
+            ends = np.concatenate([[0], np.cumsum(last - first)])
+            members = np.arange(ends[-1]) + np.repeat(first - ends[:-1], last - first)
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch["doc_id"],
                 "hashes": column(words.signed(pieces.hashes), pa.int64()),
                 "numbers": column(number, pa.int32()),
                 "sizes": column(pieces.ends - pieces.starts, pa.int32()),
                 "runs": pa.ListArray.from_arrays(run_bounds, pa.array(words.signed(words.range_hashes(pieces.hashes, first, last)), pa.int64())),
+                "run_lines": pa.ListArray.from_arrays(run_bounds, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(number[members], pa.int32()))),
             })
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, hashes array<long>, numbers array<int>, sizes array<int>, runs array<long>"
+    schema = f"doc_id {kind}, hashes array<long>, numbers array<int>, sizes array<int>, runs array<long>, run_lines array<array<int>>"
     return documents.select("doc_id", "text").mapInArrow(run, schema)
 
 
 def shared_lines(documents: DataFrame, min_line_bytes: int = MIN_LINE_BYTES) -> DataFrame:
     """Numbers of the lines to delete from each document that has any: ``doc_id, lines``."""
     lines = saved(_lines(documents, min_line_bytes), "lines")
-    seeds = lines.select("doc_id", F.explode(F.array_distinct("runs")).alias("run"))
-    first = seeds.groupBy("run").agg(F.min("doc_id").alias("earlier"), F.max("doc_id").alias("last")).where("earlier < last").drop("last")
-    pairs = seeds.join(first, "run").where("doc_id > earlier").select("doc_id", "earlier").distinct()
+    runs = lines.select("doc_id", F.explode(F.arrays_zip("runs", "run_lines")).alias("run")).select("doc_id", F.col("run.runs").alias("run"), F.col("run.run_lines").alias("lines"))
+    first = runs.groupBy("run").agg(F.min("doc_id").alias("earlier"), F.max("doc_id").alias("last")).where("earlier < last").drop("last")
+    shared = saved(runs.join(first, "run").where("doc_id > earlier"), "shared_runs")
+    shared = shared.join(shared.groupBy("run").agg(F.min("doc_id").alias("second")), "run")
+    frequent = shared.where("doc_id > second").select("doc_id", "lines")
+    pairs = shared.where("doc_id = second").select("doc_id", "earlier").distinct()
     both = pairs.join(lines, "doc_id").join(lines.select(F.col("doc_id").alias("earlier"), F.col("hashes").alias("other")), "earlier")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,14 +165,15 @@ def shared_lines(documents: DataFrame, min_line_bytes: int = MIN_LINE_BYTES) ->
     kind = documents.schema["doc_id"].dataType.simpleString()
     aligned = both.select("doc_id", "hashes", "numbers", "sizes", "other").mapInArrow(run, f"doc_id {kind}, lines array<int>")
     # A document has at most two runs, and so two partners, for each of its lines.
-    return aligned.where(F.size("lines") > 0).groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("lines"))).alias("lines"))
+    return aligned.where(F.size("lines") > 0).unionAll(frequent).groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("lines"))).alias("lines"))
 
 
 def remove_shared_lines(documents: DataFrame, min_line_bytes: int = MIN_LINE_BYTES) -> DataFrame:
-    """The documents, all columns, without the lines that they share with an earlier one.
+    """The documents, all columns, without the lines that they share with earlier ones.
 
     Earlier means a smaller ``doc_id``.  Blocks of fewer than ``min_line_bytes``
-    bytes stay.  ``text`` loses the deleted lines; NULL stays NULL, and a full copy
+    bytes stay, and so do lines that only one earlier document has, in another order
+    or fewer times.  ``text`` loses the deleted lines; NULL stays NULL, and a full copy
     becomes an empty text.
     """
     deleted = shared_lines(documents, min_line_bytes).select(F.col("doc_id").alias("__id"), F.col("lines").alias("__lines"))

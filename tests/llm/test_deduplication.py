@@ -104,6 +104,13 @@ def test_shared_lines_go_from_the_later_document(spark):
     assert found[13].strip() == "" and found[1] is None and found[6] == found[7] == "same text"
 
 
+def test_a_line_goes_though_the_first_document_has_it_elsewhere(spark):
+    one, two, three = (f"Made-up line {x} that is long enough to be compared." for x in ("one", "two", "three"))
+    texts = {1: f"{one}\n{two}", 2: f"own\n{one}", 3: f"{two}\nother", 4: f"{two}\n{one}\nlast", 5: f"{three}\nx\n{three}", 6: f"before\n{three}\nafter"}
+    found = {r.doc_id: r.text for r in line_dedup.remove_shared_lines(documents(spark, texts)).collect()}
+    assert found == {1: texts[1], 2: "own", 3: "other", 4: "last", 5: texts[5], 6: "before\nafter"}
+
+
 def test_blocks_of_short_lines_are_shared_too(spark):
     menu = "\n".join(f"entry {i}" for i in range(9))
     texts = {1: menu, 2: menu, 3: f"top\n{menu}\nend", 4: "entry 1\nentry 2\nentry 3\nnew", 5: "entry 1\nentry 3\nentry 5\nentry 7\nentry 8", 6: menu}
