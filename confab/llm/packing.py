@@ -9,6 +9,7 @@ pass cuts each document where sequences end.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -49,7 +50,8 @@ class WordTokens:
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_file(tokenizer)
-        self.tokenizer.encode_special_tokens = True
+        names = [re.escape(token.content.encode()) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile(b"|".join(names) or rb"(?!)")
         self.clear()
 
     def clear(self) -> None:
@@ -88,9 +90,15 @@ class WordTokens:
         owner = np.concatenate(owners)
         return np.concatenate(ids)[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(texts))
 
+    def _special_places(self, column: pa.Array) -> list[tuple[int, int]]:
+        """Byte ranges of special tokens such as ``<|endoftext|>``, which the tokenizer takes out of a text before all else."""
+        data, offsets = words.text_bytes(column)
+        found = [match.span() for match in self.special.finditer(data.tobytes())]
+        return [(start, end) for start, end in found if offsets[np.searchsorted(offsets, start, "right")] >= end]
+
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, one after the other, and each text's number of ids."""
-        pieces = _cut_where_signs_change(words.split_unhashed(column, lower=True))
+        pieces = _cut_where_signs_change(words.split_unhashed(column, lower=True), self._special_places(column))
         unique, first, inverse = np.unique(pieces.hashes, return_index=True, return_inverse=True)
         if len(self.hashes) > REMEMBERED_WORDS:
             self.clear()
@@ -102,15 +110,20 @@ class WordTokens:
         return ids, np.diff(ends[pieces.bounds])
 
 
-def _cut_where_signs_change(pieces: words.Pieces) -> words.Pieces:
+def _cut_where_signs_change(pieces: words.Pieces, special: list[tuple[int, int]]) -> words.Pieces:
     """Cut words between ASCII letters, digits and other signs, where the tokenizer cuts too; fewer distinct words remain.
 
     An apostrophe stays with the letters after it, which may be an ending such as ``'s``.
+    Each ``special`` byte range is one piece.
     """
     data, bounds, starts, ends, _ = pieces
     kind = _KINDS[data]
     cut = np.zeros(len(data) + 1, bool)
     cut[1:-1] = (kind[:-1] > 0) & (kind[1:] > 0) & ((kind[:-1] != kind[1:]) | (kind[1:] == _DIGIT)) & ((data[:-1] != ord("'")) | (kind[1:] != _LETTER))
+    for start, end in special:
+        cut[start : end + 1] = False
+        cut[start] = starts[np.searchsorted(starts, start, "right") - 1] != start
+        cut[end] = ends[np.searchsorted(ends, end)] != end
     is_start, is_end = cut.copy(), cut
     is_start[starts] = True
     is_end[ends] = True
@@ -119,22 +132,35 @@ def _cut_where_signs_change(pieces: words.Pieces) -> words.Pieces:
     return words.rehash(words.Pieces(data, bounds, new_starts, np.flatnonzero(is_end), pieces.hashes))
 
 
+def token_batches(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """For slices of the rows: ``doc_id``, the token ids of all texts, each closed by ``end_id``, and their numbers."""
+    encoder = _encoder(tokenizer)
+    for batch in words.slices(batches):
+        ids, counts = encoder.encode(batch["text"])
+        yield batch["doc_id"], np.insert(ids, np.cumsum(counts), end_id).astype("<u4"), counts + 1
+
+
+def binary_column(ids: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """The ids as binary values, ``counts`` in each."""
+    offsets = np.concatenate([[0], np.cumsum(counts) * 4]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
+
+
+def default_tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def tokenise(documents: DataFrame, tokenizer: str, end_id: int = END_OF_TEXT) -> DataFrame:
     """``doc_id``, ``ids`` (little-endian 32-bit, closed by ``end_id``), ``tokens``, and where the
     document starts in its partition's stream: ``part``, ``part_start``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, done = TaskContext.get().partitionId(), 0
-        encoder = _encoder(tokenizer)
-        for batch in words.slices(batches):
-            ids, counts = encoder.encode(batch["text"])
-            ends = np.cumsum(counts)
-            ids = np.insert(ids, ends, end_id).astype("<u4")
-            counts = counts + 1
+        for doc_id, ids, counts in token_batches(batches, tokenizer, end_id):
             ends = np.cumsum(counts)
             yield pa.RecordBatch.from_pydict({
-                "doc_id": batch["doc_id"],
-                "ids": pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(np.concatenate([[0], ends * 4]).astype(np.int32)), pa.py_buffer(ids)]),
+                "doc_id": doc_id,
+                "ids": binary_column(ids, counts),
                 "tokens": pa.array(counts, pa.int64()),
                 "part": pa.array(np.full(len(counts), part), pa.int64()),
                 "part_start": pa.array(done + ends - counts, pa.int64()),
@@ -155,7 +181,7 @@ def pack(documents: DataFrame, tokenizer: str | None = None, length: int = SEQUE
     ``tokenizer`` is a vocabulary file that keeps words apart, by default
     ``word_bpe_49k.json`` in the folder that ``TOKENIZER_DIR`` names.
     """
-    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer = tokenizer or default_tokenizer()
     tokens = saved(tokenise(documents, tokenizer, end_id), "tokens")
     totals = tokens.groupBy("part").agg(F.sum("tokens").alias("total"))
     # One row for each partition of the first pass: small enough for one window and a broadcast.

@@ -95,12 +95,11 @@ def test_edited_benchmark_copies_are_found_alone_and_repeated(spark):
 
 
 def test_packed_ids_are_those_of_the_tokenizer(spark):
-    signs = ["'", "s", "re", "A", "é", "e\u0301", "1", "٣", ".", "$", "=\u0338", "_", " ", "\u00a0", "İ", "日本", "\x85"]
+    signs = ["<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "<|endof", "text|>", "'", "s", "re", "A", "é", "e\u0301", "1", "٣", ".", "$", "=\u0338", "_", " ", "\u00a0", "İ", "日本", "\x85"]
     mixed = {20 + i: "".join(random.Random(i).choices(signs, k=30)) for i in range(100)}
     texts = {**ODD, 10: "It's 12 o'clock, İx <|endoftext|> ﬁne.", 11: words(0, 200), **mixed}
     del texts[5]
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    tokenizer.encode_special_tokens = True
     pieces = sorted(packing.pack(documents(spark, texts), length=64).collect(), key=lambda r: (r.sequence_id, r.offset))
     at = 0
     for r in pieces:
