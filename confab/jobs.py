@@ -20,7 +20,7 @@ from confab.plans import batch, export, report, sql, store, unify
 from confab.session import checkpoint_root, work_dir
 from confab.sources import documents as document_sources
 from confab.sources import pages as page_sources
-from confab.sources.tables import read_table, table_path
+from confab.sources.tables import read_table
 from confab.streaming import extract, ingest
 
 AS_OF = "2025-07-01"
@@ -367,15 +367,9 @@ def normalize_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def open_store(spark: SparkSession, tables_dir: str) -> store.CallStore:
-    """A new store whose first version points at the given calls, participant and topic tables."""
-    return store.CallStore.bootstrap(
-        spark,
-        work_dir(spark, "store"),
-        table_path(tables_dir, "calls"),
-        table_path(tables_dir, "call_participants"),
-        table_path(tables_dir, "call_topics"),
-        NOW,
-    )
+    """A new store that starts with the given calls, participant and topic tables."""
+    tables = [_t(spark, tables_dir, name) for name in ("calls", "call_participants", "call_topics")]
+    return store.CallStore.create(spark, work_dir(spark, "store"), *tables, NOW)
 
 
 def _import(spark: SparkSession, tables_dir: str) -> tuple[store.CallStore, dict]:

@@ -1,17 +1,13 @@
-"""The call store: versioned Parquet tables published together.
-
-The store holds ``calls``, the five child tables and the search index.  A
-change costs what it touches: it writes the new rows of the calls concerned
-and the ids of those calls, whose older rows no longer count.  One small
-version record then names all folders of every table.  It is written by a
-Spark job, so it only becomes visible (its ``part-`` file appears) when that
-job commits: readers see either the old or the new state of all tables, never
-a mix, and no file is ever rewritten.  Version 0 points straight at existing
-Parquet files without copying them.
-
-Reading a table leaves out replaced rows by an anti join against the ids.
-``compact`` folds everything into one folder a table, for stores that have
-taken many changes.
+"""The call store: Parquet tables in buckets of the call id, published together.
+
+The store holds ``calls``, the five child tables and the search index, each
+partitioned by a hash of the call id.  A change reads the buckets of the calls
+it concerns, applies plain joins and writes these buckets of every table to new
+folders; the other buckets stay as they are.  One small version record then names
+the folder of each bucket.  It is written by a Spark job, so it only becomes
+visible (its ``part-`` file appears) when that job commits: readers see either
+the old or the new state of all tables, never a mix.  A change that stops before
+leaves folders that no version names and can simply be repeated.
 """
 
 from __future__ import annotations
@@ -19,10 +15,12 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from confab import schemas
 from confab.functions.text import parse_json
@@ -46,15 +44,13 @@ SORT_KEYS = {
 }
 
 
-def _laid_out(name: str, df: DataFrame) -> DataFrame:
-    keys = SORT_KEYS.get(name)
-    return df.sortWithinPartitions(*keys) if keys else df
 CALL_COLUMNS = [f.name for f in schemas.CALLS.fields]
 VERSION_SCHEMA = (
-    "version bigint, parent bigint, tables map<string,array<struct<since:bigint,path:string>>>, note string, published_at string"
+    "version bigint, buckets int, tables map<string,struct<schema:string,parts:array<struct<path:string,buckets:array<int>>>>>, "
+    "note string, published_at string"
 )
-# The ids whose rows of older versions no longer count, in any table.
-REPLACED = "replaced_calls"
+#: Enough for stores of some 100 GB; a change rewrites whole buckets, so larger stores want more.
+BUCKETS = 16
 
 
 def _ts(now: str | dt.datetime) -> Column:
@@ -69,6 +65,10 @@ def name_based_uuid(key: Column, salt: str) -> Column:
     )
 
 
+def _key(rows: DataFrame) -> str:
+    return "call_id" if "call_id" in rows.columns else "id"
+
+
 class CallStore:
     """A store rooted at a folder every executor can reach."""
 
@@ -77,138 +77,111 @@ class CallStore:
         self.root = root.rstrip("/")
         self._published: dict | None = None
 
-    # ------------------------------------------------------------------ versions
-
-    def _versions_glob(self) -> str:
-        return f"{self.root}/_versions/v*/part-*"
-
     def latest(self, refresh: bool = False) -> dict:
         """The newest committed version record.
 
         The store assumes a single writer: the version this object published
         last is returned without reading the records again unless ``refresh``.
         """
-        if self._published is not None and not refresh:
-            return self._published
-        rows = (
-            self.spark.read.schema(VERSION_SCHEMA)
-            .json(self._versions_glob())
-            .orderBy(F.desc("version"))
-            .limit(1)
-            .collect()
-        )
-        if not rows:
-            raise FileNotFoundError(f"no committed store version under {self.root}")
-        r = rows[0]
-        tables = {name: [(p.since, p.path) for p in parts] for name, parts in r.tables.items()}
-        self._published = {"version": r.version, "tables": tables, "note": r.note}
+        if self._published is None or refresh:
+            versions = self.spark.read.schema(VERSION_SCHEMA).json(f"{self.root}/_versions/v*/part-*")
+            newest = versions.orderBy(F.desc("version")).first()
+            if newest is None:
+                raise FileNotFoundError(f"no committed store version under {self.root}")
+            self._published = newest.asDict(recursive=True)
         return self._published
 
-    def _live_rows(self, name: str, version: dict) -> DataFrame:
-        """The rows of a table that no later change has replaced."""
-        schema = schemas.STORE_TABLES.get(name)
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        replaced = version["tables"].get(REPLACED, [])
-        newest = max((since for since, _ in replaced), default=0)
-        parts = version["tables"][name]
-        current = [reader.parquet(path) for since, path in parts if since >= newest]
-        older = [reader.parquet(path).withColumn("_since", F.lit(since)) for since, path in parts if since < newest]
-        if older:
-            rows = reduce(DataFrame.unionByName, older)
-            ids = reduce(
-                DataFrame.unionByName,
-                [self.spark.read.schema("_id bigint").parquet(path).withColumn("_replaced", F.lit(since)) for since, path in replaced],
-            )
-            key = "id" if "id" in rows.columns and "call_id" not in rows.columns else "call_id"
-            gone = (F.col(key) == F.col("_id")) & (F.col("_since") < F.col("_replaced"))
-            current.append(rows.join(ids, gone, "left_anti").drop("_since"))
-        return reduce(DataFrame.unionByName, current)
+    def rows(self, name: str, version: dict | None = None, buckets: list[int] | None = None) -> DataFrame:
+        """A table of a version (the latest by default), or only some buckets of it."""
+        table = (version or self.latest())["tables"][name]
+        schema = StructType.fromJson(json.loads(table["schema"]))
+        parts = []
+        for part in table["parts"]:
+            wanted = [b for b in part["buckets"] if buckets is None or b in buckets]
+            if wanted:
+                stored = self.spark.read.schema(StructType([*schema.fields, StructField("bucket", IntegerType())])).parquet(part["path"])
+                parts.append(stored.where(F.col("bucket").isin(wanted)).drop("bucket"))
+        return reduce(DataFrame.unionByName, parts) if parts else self.spark.createDataFrame([], schema)
 
     def tables(self, version: dict | None = None) -> dict[str, DataFrame]:
         """The store tables of a version (the latest by default)."""
-        v = version or self.latest()
-        return {name: self._live_rows(name, v) for name in v["tables"] if name in schemas.STORE_TABLES}
-
-    def extra(self, name: str, version: dict | None = None) -> DataFrame | None:
-        """A job-owned table published with a version (not one of the store tables), if any."""
-        v = version or self.latest()
-        return self._live_rows(name, v) if name in v["tables"] else None
+        return {name: self.rows(name, version) for name in TABLES}
 
     def table(self, name: str) -> DataFrame:
-        return self.tables()[name]
-
-    def _write(self, name: str, number: int, attempt: str, df: DataFrame) -> tuple[int, str]:
-        """Write rows to a folder of their own; returns the version they belong to and the folder."""
-        path = f"{self.root}/tables/{name}/v{number:08d}-{attempt}"
-        if name in schemas.STORE_TABLES:
-            df = df.select(*[f.name for f in schemas.STORE_TABLES[name].fields])
-        _laid_out(name, df).write.mode("errorifexists").parquet(path)
-        return number, path
-
-    def publish(
-        self, added: dict[str, DataFrame], note: dict, base: dict | None = None, replaced: DataFrame | None = None
-    ) -> dict:
-        """Publish a version with the ``added`` rows and without older rows of the ``replaced`` calls (``id``).
-
-        What ``note`` records under ``applied`` is carried on to later versions.
+        return self.rows(name)
+
+    def buckets_of(self, ids: DataFrame, buckets: int | None = None) -> list[int]:
+        """The buckets that hold the calls of ``id``; never more than the store has."""
+        return sorted(row.bucket for row in ids.select(self._bucket("id", buckets)).distinct().collect())
+
+    def _bucket(self, key: str, buckets: int | None = None) -> Column:
+        return F.pmod(F.xxhash64(F.col(key).cast("bigint")), F.lit(buckets or self.latest()["buckets"])).cast("int").alias("bucket")
+
+    def _write(self, name: str, folder: str, rows: DataFrame, buckets: int) -> dict:
+        """Write rows below ``folder`` by bucket, large buckets in several files; returns the table's schema and path."""
+        path = f"{self.root}/tables/{name}/{folder}"
+        dealt = rows.withColumn("bucket", self._bucket(_key(rows), buckets)).hint("rebalance", "bucket")
+        dealt.sortWithinPartitions("bucket", *SORT_KEYS.get(name, [])).write.mode("errorifexists").partitionBy("bucket").parquet(path)
+        return {"schema": rows.schema.json(), "path": path}
+
+    def _write_all(self, number: int, tables: dict[str, DataFrame], buckets: int) -> dict[str, dict]:
+        """Write several tables, some at the same time; an attempt that stops leaves its folder unused."""
+        folder = f"v{number:08d}-{uuid.uuid4().hex[:12]}"
+        with ThreadPoolExecutor(4) as pool:
+            written = {name: pool.submit(self._write, name, folder, rows, buckets) for name, rows in tables.items()}
+            return {name: done.result() for name, done in written.items()}
+
+    def publish(self, added: dict[str, DataFrame], note: dict, replaced: DataFrame, base: dict | None = None) -> dict:
+        """Publish a version without the rows of the ``replaced`` calls (``id``) in any table and with the ``added`` rows.
+
+        Added rows must belong to replaced calls.  What ``note`` records under
+        ``applied`` is carried on to later versions.
         """
         parent = base or self.latest()
-        number = parent["version"] + 1
-        # A publish that was stopped half-way leaves folders that no version names; the next try takes new ones.
-        attempt = uuid.uuid4().hex[:12]
-        paths = dict(parent["tables"])
-        if replaced is not None:
-            added = {**added, REPLACED: replaced.select(F.col("id").alias("_id")).distinct()}
-        for name, df in added.items():
-            paths[name] = [*paths.get(name, []), self._write(name, number, attempt, df)]
-        return self._write_version(number, parent, paths, note)
-
-    def compact(self) -> dict:
-        """Publish the same rows with one folder a table, so that reads join no replaced ids."""
-        base = self.latest()
-        number, attempt = base["version"] + 1, uuid.uuid4().hex[:12]
-        names = [name for name in base["tables"] if name != REPLACED]
-        paths = {name: [self._write(name, number, attempt, self._live_rows(name, base))] for name in names}
-        return self._write_version(number, base, paths, {"op": "compact"})
-
-    def _write_version(self, number: int, parent: dict | None, paths: dict[str, list], note: dict) -> dict:
-        applied = json.loads(parent["note"]).get("applied", {}) if parent else {}
-        text = json.dumps({**note, "applied": {**applied, **note.get("applied", {})}}, sort_keys=True)
-        published_at = dt.datetime.now(dt.timezone.utc).isoformat()
-        record = [(number, parent["version"] if parent else None, paths, text, published_at)]
-        (
-            self.spark.createDataFrame(record, VERSION_SCHEMA)
-            .coalesce(1)
-            .write.mode("errorifexists")
-            .json(f"{self.root}/_versions/v{number:08d}-{uuid.uuid4().hex[:12]}")
-        )
-        self._published = {"version": number, "tables": paths, "note": text}
-        return self._published
+        touched = self.buckets_of(replaced)
+        gone = replaced.select(F.col("id").alias("_gone")).distinct()
+        changed = {}
+        for name in {**parent["tables"], **added} if touched else {}:
+            new = added.get(name)
+            if name in parent["tables"]:
+                kept = self.rows(name, parent, touched)
+                kept = kept.join(gone, F.col(_key(kept)) == F.col("_gone"), "left_anti")
+                new = kept if new is None else kept.unionByName(new.select(*kept.columns))
+            changed[name] = new
+        tables = dict(parent["tables"])
+        for name, written in self._write_all(parent["version"] + 1, changed, parent["buckets"]).items():
+            old = tables[name]["parts"] if name in tables else []
+            left = [{**part, "buckets": [b for b in part["buckets"] if b not in touched]} for part in old]
+            parts = [*(part for part in left if part["buckets"]), {"path": written["path"], "buckets": touched}]
+            tables[name] = {"schema": written["schema"], "parts": parts}
+        applied = {**json.loads(parent["note"]).get("applied", {}), **note.get("applied", {})}
+        return self._write_version(parent["version"] + 1, parent["buckets"], tables, {**note, "applied": applied})
+
+    def _write_version(self, number: int, buckets: int, tables: dict[str, dict], note: dict) -> dict:
+        version = {"version": number, "buckets": buckets, "tables": tables, "note": json.dumps(note, sort_keys=True)}
+        record = {**version, "published_at": dt.datetime.now(dt.timezone.utc).isoformat()}
+        folder = f"{self.root}/_versions/v{number:08d}-{uuid.uuid4().hex[:12]}"
+        self.spark.createDataFrame([record], VERSION_SCHEMA).coalesce(1).write.mode("errorifexists").json(folder)
+        self._published = version
+        return version
 
     @classmethod
-    def bootstrap(
-        cls,
-        spark: SparkSession,
-        root: str,
-        calls_path: str,
-        participants_path: str,
-        topics_path: str,
-        now: str | dt.datetime = "2025-07-01T00:00:00Z",
+    def create(
+        cls, spark: SparkSession, root: str, calls: DataFrame, participants: DataFrame, topics: DataFrame,
+        now: str | dt.datetime = "2025-07-01T00:00:00Z", buckets: int = BUCKETS,
     ) -> "CallStore":
-        """Version 0 over existing calls, participant and topic tables (referenced, not copied).
+        """A store with the given calls, participants and topics as version 0.
 
         The takeaway, next-step and question child tables and the search index
-        are derived from the stored calls and written once.
+        are derived from the calls.
         """
         store = cls(spark, root)
-        calls = spark.read.schema(schemas.CALLS).parquet(calls_path)
-        derived = derive_children(calls, now)
-        existing = {"calls": calls_path, "call_participants": participants_path, "call_topics": topics_path}
-        paths = {name: [(0, path)] for name, path in existing.items()}
-        attempt = uuid.uuid4().hex[:12]
-        for name, df in derived.items():
-            paths[name] = [store._write(name, 0, attempt, df)]
-        store._write_version(0, None, paths, {"op": "bootstrap"})
+        tables = {"calls": calls, "call_participants": participants, "call_topics": topics, **derive_children(calls, now)}
+        tables = {name: rows.select(*schemas.STORE_TABLES[name].fieldNames()) for name, rows in tables.items()}
+        written = store._write_all(0, tables, buckets)
+        every = list(range(buckets))
+        parts = {name: {"schema": w["schema"], "parts": [{"path": w["path"], "buckets": every}]} for name, w in written.items()}
+        store._write_version(0, buckets, parts, {"op": "create"})
         return store
 
 
@@ -301,7 +274,7 @@ def publish_winners(
     for name, rows in child_rows(winners).items():
         added[name] = rows.withColumn("created_at", _ts(now))
     try:
-        return store.publish({**added, **(extra or {})}, note, base=base, replaced=winners.select("id"))
+        return store.publish({**added, **(extra or {})}, note, winners.select("id"), base)
     finally:
         changed.unpersist()
         winners.unpersist()
@@ -356,14 +329,15 @@ def import_documents(store: CallStore, documents: DataFrame, now: str | dt.datet
             docs.validate_calls(parsed).filter(F.size("warnings") > 0).write.mode("append").parquet(f"{quarantine}/warnings")
         winners = docs.winning_documents(docs.prepare_calls(docs.accepted_documents(parsed)))
         base = store.latest()
-        return publish_winners(store, base, store.tables(base)["calls"], winners, now, {"op": "import", "now": str(now)})
+        current = store.rows("calls", base, store.buckets_of(winners))
+        return publish_winners(store, base, current, winners, now, {"op": "import", "now": str(now)})
     finally:
         parsed.unpersist()
 
 
 def remove_calls(store: CallStore, ids: DataFrame, note: dict) -> dict:
     """Publish the store without the given call ids, cascading to every child table and the index."""
-    return store.publish({}, note, replaced=ids)
+    return store.publish({}, note, ids)
 
 
 def purge_old_calls(store: CallStore, as_of: str | dt.date = "2025-07-01", days: int = 365) -> tuple[dict, DataFrame]:

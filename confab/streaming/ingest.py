@@ -37,7 +37,7 @@ INGESTED = "ingested_documents"
 
 
 def _already_applied(version: dict, ingest_id: str, batch_id: int) -> bool:
-    return json.loads(version["note"])["applied"].get(ingest_id, -1) >= batch_id
+    return json.loads(version["note"]).get("applied", {}).get(ingest_id, -1) >= batch_id
 
 
 def apply_batch(
@@ -65,10 +65,10 @@ def apply_batch(
         return
     documents = docs.prepare_calls(docs.accepted_documents(parsed))
     ids = documents.select("id").distinct()
-    calls = store.tables(latest)["calls"].join(ids, "id", "left_semi")
-    earlier = store.extra(INGESTED, latest)
-    if earlier is not None:
-        earlier = earlier.where(F.col("ingest") == ingest_id).join(ids, "id", "left_semi")
+    buckets = store.buckets_of(ids)
+    calls = store.rows("calls", latest, buckets).join(ids, "id", "left_semi")
+    if INGESTED in latest["tables"]:
+        earlier = store.rows(INGESTED, latest, buckets).where(F.col("ingest") == ingest_id).join(ids, "id", "left_semi")
         documents = documents.unionByName(earlier.drop("versions", "ingest", "before"))
         before = earlier.where(F.col("before").isNotNull()).select("before.*")
         calls = calls.join(earlier.select("id"), "id", "left_anti").unionByName(before)

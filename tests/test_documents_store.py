@@ -12,7 +12,7 @@ from confab import schemas
 from confab.operators import documents as D
 from confab.plans import store as ST
 from confab.sources.documents import parse_documents, read_call_documents
-from confab.sources.tables import table_path
+from confab.sources.tables import read_table
 
 NOW = "2025-07-01T00:00:00Z"
 
@@ -102,10 +102,8 @@ def test_winner_is_newest_then_greatest_path(spark):
 
 
 def _store(spark, scratch, sf001):
-    return ST.CallStore.bootstrap(
-        spark, f"{scratch}/store", table_path(sf001, "calls"), table_path(sf001, "call_participants"),
-        table_path(sf001, "call_topics"), NOW,
-    )
+    tables = [read_table(spark, sf001, name) for name in ("calls", "call_participants", "call_topics")]
+    return ST.CallStore.create(spark, f"{scratch}/store", *tables, NOW)
 
 
 def test_import_is_idempotent_and_keeps_absent_fields(spark, scratch, sf001):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import json
 import os
 
@@ -17,9 +18,8 @@ NOW = "2025-07-01T00:00:00Z"
 
 
 def _open(spark, folder, tables):
-    return st.CallStore.bootstrap(
-        spark, folder, *(f"{tables}/{t}.parquet" for t in ("calls", "call_participants", "call_topics")), NOW
-    )
+    stored = [spark.read.parquet(f"{tables}/{t}.parquet") for t in ("calls", "call_participants", "call_topics")]
+    return st.CallStore.create(spark, folder, *stored, NOW)
 
 
 def _documents(spark, *bodies):
@@ -46,19 +46,22 @@ def test_a_stopped_import_can_be_repeated_at_any_step(spark, sf001, scratch, mon
     st.import_documents(clean, documents, NOW)
     stopped = _open(spark, f"{scratch}/stopped", sf001)
     before = _state(stopped)
-    write, write_version = st.CallStore._write, st.CallStore._write_version
+    write = st.CallStore._write
 
-    for step in (4, 9):
-        done = []
+    for failing in ("call_topics", "version"):
 
-        def count(step=step, done=done):
-            done.append(1)
-            if len(done) == step:
-                raise KeyboardInterrupt
+        def stop(store, name, *rest, failing=failing):
+            if name == failing:
+                raise ConnectionError("stopped for the test")
+            return write(store, name, *rest)
 
-        with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
-            patched.setattr(st.CallStore, "_write", lambda *a: (write(*a), count())[0])
-            patched.setattr(st.CallStore, "_write_version", lambda *a: (count(), write_version(*a))[1])
+        def stop_before_the_record(*_):
+            raise ConnectionError("stopped for the test")
+
+        with monkeypatch.context() as patched, pytest.raises(ConnectionError):
+            patched.setattr(st.CallStore, "_write", stop)
+            if failing == "version":
+                patched.setattr(st.CallStore, "_write_version", stop_before_the_record)
             st.import_documents(stopped, documents, NOW)
         stopped = st.CallStore(spark, f"{scratch}/stopped")
         assert stopped.latest()["version"] == 0
@@ -67,27 +70,46 @@ def test_a_stopped_import_can_be_repeated_at_any_step(spark, sf001, scratch, mon
     assert _state(st.CallStore(spark, f"{scratch}/stopped")) == _state(clean)
 
 
-def test_changes_write_only_their_own_rows(spark, sf001, scratch):
+def _current_files(version):
+    """Every data file that a version names, by table."""
+    return {
+        name: {f for part in table["parts"] for b in part["buckets"] for f in glob.glob(f"{part['path']}/bucket={b}/*.parquet")}
+        for name, table in version["tables"].items()
+    }
+
+
+def test_changes_rewrite_only_the_buckets_of_their_calls(spark, sf001, scratch):
     store = _open(spark, scratch, sf001)
     known = store.table("calls").agg(F.min("id")).first()[0]
     count = store.table("calls").count()
-    files = _files(scratch)
+    first, files = _current_files(store.latest()), _files(scratch)
     version = st.import_documents(store, _documents(spark, {"id": str(known), "date_formatted": "2020-02-03"}, {"id": "777"}), NOW)
     assert files.items() <= _files(scratch).items()
-    assert spark.read.parquet(version["tables"]["calls"][-1][1]).count() == 2
+    for name, now in _current_files(version).items():
+        assert len({os.path.dirname(f).rsplit("=")[-1] for f in now - first[name]}) <= 2, name
+        assert len(first[name] & now) > len(first[name]) // 2, name
     moved = store.table("calls").where(F.col("id") == known).collect()
     assert [r.call_date for r in moved] == [dt.date(2020, 2, 3)]
     assert store.table("calls").count() == count + 1
 
-    st.remove_calls(store, spark.createDataFrame([(777,)], "id bigint"), {"op": "test"})
-    assert store.table("calls").count() == count
-    assert store.table("call_participants").where("call_id = 777").count() == 0
+    version = st.remove_calls(store, spark.createDataFrame([(777,), (known,)], "id bigint"), {"op": "test"})
+    for name, current in _current_files(version).items():
+        ids = spark.read.parquet(*current).select("id" if name == "calls" else "call_id").toDF("id")
+        assert ids.where(F.col("id").isin(777, known)).isEmpty(), name
+    assert store.table("calls").count() == count - 1
     st.import_documents(store, _documents(spark, {"id": "777"}), NOW)
     assert store.table("call_participants").where("call_id = 777").count() == 1
 
+
+def test_a_change_of_no_calls_and_a_store_of_none(spark, sf001, scratch):
+    store = _open(spark, f"{scratch}/store", sf001)
     rows = _state(store)
-    assert {len(parts) for parts in store.compact()["tables"].values()} == {1}
-    assert _state(st.CallStore(spark, scratch)) == rows
+    st.remove_calls(store, spark.createDataFrame([], "id bigint"), {"op": "test"})
+    assert _state(st.CallStore(spark, f"{scratch}/store")) == rows
+    st.remove_calls(store, store.table("calls").select("id"), {"op": "test"})
+    assert store.table("calls").isEmpty() and store.table("call_topics").isEmpty()
+    st.import_documents(store, _documents(spark, {"id": "777"}), NOW)
+    assert store.table("calls").count() == 1
 
 
 def test_ingest_builds_on_what_other_changes_left(spark, sf001, scratch):

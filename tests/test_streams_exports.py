@@ -13,7 +13,7 @@ from confab.operators import pages as P
 from confab.operators import transcripts as T
 from confab.plans import export
 from confab.plans import store as ST
-from confab.sources.tables import read_table, table_path
+from confab.sources.tables import read_table
 from confab.streaming import extract, ingest
 
 NOW = "2025-07-01T00:00:00Z"
@@ -60,13 +60,13 @@ def test_incremental_ingest_equals_one_import(spark, sf001, scratch):
     src = f"{scratch}/src"
     os.makedirs(src)
     _split(docs, src, 4, "docs_")
-    paths = (table_path(sf001, "calls"), table_path(sf001, "call_participants"), table_path(sf001, "call_topics"))
-    streamed = ST.CallStore.bootstrap(spark, f"{scratch}/s1", *paths, NOW)
+    tables = [read_table(spark, sf001, name) for name in ("calls", "call_participants", "call_topics")]
+    streamed = ST.CallStore.create(spark, f"{scratch}/s1", *tables, NOW)
     ingest.incremental_ingest(spark, src, streamed, f"{scratch}/ck", f"{scratch}/ledger", NOW,
                               pattern="docs_0[0-1].parquet", max_files_per_trigger=1)
     got = ingest.incremental_ingest(spark, src, streamed, f"{scratch}/ck", f"{scratch}/ledger", NOW,
                                     pattern="docs_*.parquet", max_files_per_trigger=1)
-    once = ST.CallStore.bootstrap(spark, f"{scratch}/s2", *paths, NOW)
+    once = ST.CallStore.create(spark, f"{scratch}/s2", *tables, NOW)
     ST.import_documents(once, docs, NOW)
     want = once.table("calls").select(*ingest.RESULT_COLUMNS)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
@@ -122,8 +122,8 @@ def test_jdbc_and_sql(spark, sf001):
 
 def test_replayed_ingest_batch_changes_nothing(spark, sf001, scratch):
     docs = read_table(spark, sf001, "call_documents")
-    paths = (table_path(sf001, "calls"), table_path(sf001, "call_participants"), table_path(sf001, "call_topics"))
-    store = ST.CallStore.bootstrap(spark, f"{scratch}/s", *paths, NOW)
+    tables = [read_table(spark, sf001, name) for name in ("calls", "call_participants", "call_topics")]
+    store = ST.CallStore.create(spark, f"{scratch}/s", *tables, NOW)
     ingest.apply_batch(store, docs, 0, "ingest-a", f"{scratch}/ledger", NOW)
     first = store.latest(refresh=True)
     before = store.tables(first)
