@@ -33,7 +33,9 @@ def delete_entities(col: Column) -> Column:
 NAMED_ENTITIES = {name: html5[f"{name};"] for name in ("quot", "amp", "lt", "gt", "nbsp")} | {
     name.removesuffix(";"): text for name, text in html5.items() if name.endswith(";")
 }
-# HTML reads the numbers 128 to 159 as the characters of Windows-1252.
+#: Old names that HTML also reads without a semicolon, the longest first.
+BARE_ENTITIES = sorted((name for name in html5 if not name.endswith(";")), key=len, reverse=True)
+#: HTML reads the numbers 128 to 159 as the characters of Windows-1252, where it has one.
 WINDOWS_CHARACTERS = {str(n): bytes([n]).decode("cp1252") for n in range(128, 160) if n not in (0x81, 0x8D, 0x8F, 0x90, 0x9D)}
 
 
@@ -47,41 +49,50 @@ def _codepoint_to_text(code: Column) -> Column:
     return F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
 
 
-REFERENCE = r"^(#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]{0,31});"
+REFERENCE = r"^(#[0-9]+|#[xX][0-9a-fA-F]+|[A-Za-z][A-Za-z0-9]{0,31}(?=;))"
+
+
+def _code_of(ref: Column) -> Column:
+    """The number of ``#123`` or ``#x7B``; one beyond Unicode, however long, is the first number after it."""
+    is_hex = ref.startswith("#x") | ref.startswith("#X")
+    digits = F.regexp_replace(ref, "^#[xX]?0*", "")
+    short = F.concat(F.lit("0"), F.substring(digits, 1, 8))
+    number = F.when(is_hex, F.conv(short, 16, 10)).otherwise(short).cast("bigint")
+    return F.when(ref.startswith("#"), F.when(F.length(digits) > 8, F.lit(0x110000)).otherwise(number))
 
 
 def decode_entities(col: Column) -> Column:
     """Decode HTML character references once, the way an HTML unescape does.
 
     The text is split at every ``&``; each piece that starts with a reference
-    (``name;``, ``#123;`` or ``#x7B;``) has it replaced, so ``&amp;quot;``
-    becomes ``&quot;`` and not ``"``.  Unknown names stay as written.  Each
-    step is its own ``transform`` so every value is computed once per piece.
-    Pass a column reference: the argument is read three times.
+    (``name;``, ``#123`` or ``#x7B`` with or without ``;``, or one of the old names
+    that need none) has it replaced, so ``&amp;quot;`` becomes ``&quot;`` and not
+    ``"``.  Unknown names stay as written.  Each step is its own ``transform`` so
+    every value is computed once per piece.  Pass a column reference: the argument
+    is read three times.
     """
     entity_map = F.from_json(F.lit(json.dumps(NAMED_ENTITIES)), "map<string,string>")
     windows_map = F.from_json(F.lit(json.dumps(WINDOWS_CHARACTERS)), "map<string,string>")
+    bare = f"^({'|'.join(BARE_ENTITIES)})"
     pieces = F.split(col, "&", -1)
-    with_ref = F.transform(
-        F.slice(pieces, 2, 1 << 30), lambda p: F.struct(p.alias("p"), F.regexp_extract(p, REFERENCE, 1).alias("ref"))
+    found = F.transform(F.slice(pieces, 2, 1 << 30), lambda p: F.struct(p.alias("p"), F.regexp_extract(p, REFERENCE, 1).alias("ref")))
+    known = F.transform(
+        found,
+        lambda x: F.struct(
+            x["p"].alias("p"),
+            F.when(x["ref"].startswith("#") | F.element_at(entity_map, x["ref"]).isNotNull(), x["ref"]).otherwise(F.regexp_extract(x["p"], bare, 1)).alias("ref"),
+        ),
     )
-
-    def code_of(ref: Column) -> Column:
-        hex_code = F.conv(F.substring(ref, 3, 16), 16, 10).cast("bigint")
-        dec_code = F.substring(ref, 2, 16).cast("bigint")
-        return F.when(ref.startswith("#x") | ref.startswith("#X"), hex_code).when(ref.startswith("#"), dec_code)
-
-    with_code = F.transform(with_ref, lambda x: F.struct(x["p"].alias("p"), x["ref"].alias("ref"), code_of(x["ref"]).alias("code")))
+    with_code = F.transform(known, lambda x: F.struct(x["p"].alias("p"), x["ref"].alias("ref"), _code_of(x["ref"]).alias("code")))
 
     def piece(x: Column) -> Column:
         ref, code = x["ref"], x["code"]
-        valid = code.isNotNull() & (code > 0) & (code <= 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
-        decoded = (
-            F.when(ref == "", None)
-            .when(ref.startswith("#"), F.when(code.between(128, 159), F.coalesce(F.element_at(windows_map, code.cast("string")), _codepoint_to_text(code))).when(valid, _codepoint_to_text(code)).otherwise("\ufffd"))
-            .otherwise(F.element_at(entity_map, ref))
-        )
-        rest = F.substring(x["p"], F.length(ref) + 2, 1 << 30)
+        outside = (code == 0) | (code > 0x10FFFF) | code.between(0xD800, 0xDFFF)
+        # Control characters and numbers that Unicode keeps unassigned for good are left out.
+        left_out = code.between(1, 8) | (code == 11) | code.between(14, 31) | (code == 127) | code.between(0xFDD0, 0xFDEF) | (code.bitwiseAND(F.lit(0xFFFE)) == 0xFFFE)
+        number = F.when(outside, "\ufffd").when(left_out, "").otherwise(F.coalesce(F.element_at(windows_map, code.cast("string")), _codepoint_to_text(code)))
+        decoded = F.when(ref == "", None).when(ref.startswith("#"), number).otherwise(F.element_at(entity_map, ref))
+        rest = F.regexp_replace(F.substring(x["p"], F.length(ref) + 1, 1 << 30), "^;", "")
         return F.when(decoded.isNull(), F.concat(F.lit("&"), x["p"])).otherwise(F.concat(decoded, rest))
 
     head = F.element_at(pieces, 1)

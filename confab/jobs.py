@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from confab.functions.durations import label_minutes
 from confab.functions.paths import folder_of
-from confab.operators import documents, manifest, network, pages, reports, search, speakers, transcripts
-from confab.plans import batch, export, report, sql, store, unify
+from confab.operators import documents, manifest, network, pages, reports, search, speakers, summaries, transcripts
+from confab.plans import batch, export, repair, report, sql, store, unify
 from confab.session import checkpoint_root, work_dir
 from confab.sources import documents as document_sources
 from confab.sources import pages as page_sources
@@ -294,6 +294,18 @@ def named_talk_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     return speakers.named_talk_time(_t(spark, tables_dir, "transcripts"), _t(spark, tables_dir, "call_pages"))
 
 
+def monthly_talk_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return speakers.monthly_talk_time(_t(spark, tables_dir, "transcripts"), _t(spark, tables_dir, "call_pages"))
+
+
+def name_speakers_by_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return speakers.name_speakers_by_text(_t(spark, tables_dir, "transcripts"), _t(spark, tables_dir, "call_pages"))
+
+
+def summarize_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summaries.summarize_calls(_t(spark, tables_dir, "transcripts"), _t(spark, tables_dir, "call_pages"))
+
+
 def unify_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = unify.unify_calls(
         _t(spark, tables_dir, "call_manifest"), _t(spark, tables_dir, "call_pages"), _t(spark, tables_dir, "transcripts")
@@ -415,6 +427,19 @@ def delete_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def backfill_child_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    tables = [_t(spark, tables_dir, name) for name in ("calls", "call_participants", "call_topics")]
+    s = store.CallStore.create(spark, work_dir(spark, "store"), *tables, NOW, derive=False)
+    added = repair.backfill_child_rows(s, f"{s.root}/quarantine", f"{s.root}/added", NOW)
+    sql.register_store_views(spark, {name: s.table(name) for name in ["calls", *repair.CHILD_LISTS]})
+    return added
+
+
+def recover_lost_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = open_store(spark, tables_dir)
+    return repair.recover_lost_calls(s, _t(spark, tables_dir, "run_ledger"), _documents(spark, tables_dir), f"{s.root}/recovery", NOW)
+
+
 def export_calls_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return export.export_calls(_t(spark, tables_dir, "calls"), work_dir(spark, "export_json"), "json")
 
@@ -461,6 +486,13 @@ def sql_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def monthly_call_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    tables = {name: _t(spark, tables_dir, name) for name in ("calls", "call_participants", "call_topics")}
+    sql.register_store_views(spark, tables)
+    sql.register_summary_function(spark)
+    return reports.monthly_call_summaries(*tables.values())
+
+
 def jdbc_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     from confab.sources import jdbc
 

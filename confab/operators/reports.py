@@ -534,6 +534,39 @@ HAVING (SELECT count(*) FROM h) > 0 AND (SELECT count(*) FROM tp) > 0
 """
 
 
+def monthly_call_summaries(calls: DataFrame, participants: DataFrame, topics: DataFrame) -> DataFrame:
+    """``month`` and the ``calls_summary`` row of each month with extracted calls, a host and a topic.
+
+    One pass over all months: calls are weighed once, and each month's most active
+    host and most discussed topic are minima over totals, not sorted lists.
+    """
+    month = F.trunc("call_date", "month").alias("month")
+    sel = extracted(calls).where("call_date is not null").select("id", "duration_minutes", "host_name", "company_domain", month)
+    one = F.lit(1)
+    weighted = _with_child_counts(sel, participants, topics).withColumn("w", F.greatest("p_rows", one) * F.greatest("t_rows", one))
+    minutes = F.sum(F.col("w") * F.col("duration_minutes"))
+    totals = weighted.groupBy("month").agg(
+        F.count_distinct("id").alias("total_calls"),
+        minutes.cast("bigint").alias("total_duration_minutes"),
+        (minutes / F.sum(F.when(F.col("duration_minutes").isNotNull(), F.col("w")))).alias("avg_duration_minutes"),
+        F.count_distinct("host_name").alias("unique_hosts"),
+        F.count_distinct("company_domain").alias("unique_companies"),
+    )
+    months = weighted.select(F.col("id").alias("call_id"), "month", F.greatest("p_rows", one).alias("w"))
+    names = participants.select("call_id", "name").join(months, "call_id").groupBy("month").agg(F.count_distinct("name").alias("unique_participants"))
+
+    def heaviest(rows: DataFrame, value: str, name: str) -> DataFrame:
+        sums = rows.where(F.col(value).isNotNull()).groupBy("month", value).agg(F.sum("w").alias("w"))
+        return sums.groupBy("month").agg(F.min(F.struct((-F.col("w")).alias("w"), F.col(value).alias("v")))["v"].alias(name))
+
+    hosts = heaviest(weighted, "host_name", "most_active_host")
+    titles = heaviest(topics.select("call_id", "title").join(months, "call_id"), "title", "most_discussed_topic")
+    return totals.join(names, "month", "left").join(hosts, "month").join(titles, "month").select(
+        "month", "total_calls", "total_duration_minutes", "avg_duration_minutes", F.coalesce("unique_participants", F.lit(0)).alias("unique_participants"),
+        "unique_hosts", "unique_companies", "most_active_host", "most_discussed_topic",
+    )
+
+
 # --------------------------------------------------------------------------- lookups and listings
 
 

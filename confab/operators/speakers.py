@@ -18,6 +18,7 @@ from confab.operators.pages import (
     METADATA_COLUMNS,
     SPEAKERS_TYPE,
     cue_array,
+    derived_field_columns,
     extract_call_metadata,
     metadata_struct,
     page_payload,
@@ -238,6 +239,107 @@ def named_talk_time(transcripts: DataFrame, pages: DataFrame) -> DataFrame:
     return _talk_time(resolved, sums)
 
 
+def monthly_talk_time(transcripts: DataFrame, pages: DataFrame) -> DataFrame:
+    """``month, name, minutes``: speech of every resolved participant; calls without a readable date have month NULL."""
+    metadata = page_metadata_per_call(pages)
+    dates = metadata.select("call_id", *derived_field_columns()).select("call_id", F.to_date(F.nullif("date_formatted", F.lit(""))).alias("date"))
+    sums = transcript_summaries(transcripts, ("labels", "stats"))
+    talk = _talk_time(_resolve(_mapping(sums, page_cue_names(pages)), metadata), sums)
+    return talk.join(dates, "call_id").groupBy(F.trunc("date", "month").alias("month"), "name").agg(
+        (F.coalesce(F.sum("total_ms"), F.lit(0)) / 60000).alias("minutes")
+    )
+
+
+def best_assignment(gains: list[list[int]]) -> list[int | None]:
+    """The column given to each row so that the total gain is greatest; a column goes to one row at most.
+
+    Only positive gains are used.  Of several best assignments, the first row gets
+    the smallest column that it has in any of them (none counts as the largest),
+    then the second row, and so on.  Shortest augmenting paths, after Jonker and Volgenant.
+    """
+    rows, columns = len(gains), len(gains[0]) if gains else 0
+    base = columns + 1
+    scale = base**rows
+    never = scale * (1 + sum(max([0, *own]) for own in gains)) * 2
+    # The order of preference is added below the smallest difference in gain; the last columns mean "none".
+    cost = [
+        [-gain * scale + j * base ** (rows - 1 - i) if gain > 0 else never for j, gain in enumerate(own)] + [columns * base ** (rows - 1 - i)] * rows
+        for i, own in enumerate(gains)
+    ]
+    width = columns + rows
+    row_price, price, owner = [0] * (rows + 1), [0] * (width + 1), [0] * (width + 1)
+    for row in range(1, rows + 1):
+        owner[0], at, before = row, 0, [0] * (width + 1)
+        slack: list[int | None] = [None] * (width + 1)
+        done = [False] * (width + 1)
+        while owner[at]:
+            done[at] = True
+            i, step, nearest = owner[at], None, 0
+            for j in range(1, width + 1):
+                if not done[j]:
+                    reduced = cost[i - 1][j - 1] - row_price[i] - price[j]
+                    if slack[j] is None or reduced < slack[j]:
+                        slack[j], before[j] = reduced, at
+                    if step is None or slack[j] < step:
+                        step, nearest = slack[j], j
+            for j in range(width + 1):
+                if done[j]:
+                    row_price[owner[j]] += step
+                    price[j] -= step
+                elif slack[j] is not None:
+                    slack[j] -= step
+            at = nearest
+        while at:
+            owner[at] = owner[before[at]]
+            at = before[at]
+    found: list[int | None] = [None] * rows
+    for j in range(1, columns + 1):
+        if owner[j]:
+            found[owner[j] - 1] = j - 1
+    return found
+
+
+def _word_counts(texts: DataFrame, by: str) -> DataFrame:
+    """``call_id, <by>, word, n`` of the file with the greatest path of each call (``call_id, path, said``: name and text)."""
+    latest = texts.groupBy("call_id").agg(F.max("path").alias("path"))
+    word = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{Nd}]+"), 0)).alias("word")
+    words = texts.join(latest, ["call_id", "path"], "left_semi").select("call_id", F.inline("said")).where("name is not null")
+    return words.select("call_id", F.col("name").alias(by), word).groupBy("call_id", by, "word").agg(F.count("*").alias("n"))
+
+
+def name_speakers_by_text(transcripts: DataFrame, pages: DataFrame) -> DataFrame:
+    """Names for transcript labels by what they say: ``call_id, speaker, name, shared_words``.
+
+    Labels and names are those of ``map_speakers``.  Each label gets the name of the
+    page's cues with which it shares most words, so that the call's total is the
+    greatest possible; a label left without one becomes ``Speaker <label>``.  Unlike
+    the order of first appearance, this holds when the page and the recording start
+    at different points.
+    """
+    call_id = call_id_from_path(F.col("path")).alias("call_id")
+    said = F.transform(F.coalesce("utterances", F.array()), lambda u: F.struct(u["speaker"].alias("name"), u["text"].alias("text")))
+    cues = F.transform(cue_array(F.col("html")), lambda c: F.struct(c["speaker_name"].alias("name"), c["text"].alias("text")))
+    of_labels = _word_counts(transcripts.select(call_id, "path", said.alias("said")).where("call_id is not null"), "speaker")
+    of_names = _word_counts(pages.select(call_id, "path", cues.alias("said")).where("call_id is not null"), "name")
+    shared = of_labels.join(of_names.withColumnRenamed("n", "m"), ["call_id", "word"]).groupBy("call_id", "speaker", "name").agg(F.sum(F.least("n", "m")).alias("shared"))
+    ranks = page_cue_names(pages).select("call_id", F.posexplode("names").alias("name_rank", "name"))
+    pairs = shared.join(ranks, ["call_id", "name"]).groupBy("call_id", "speaker").agg(F.collect_list(F.struct("name_rank", "name", "shared")).alias("pairs"))
+    labels = map_speakers(transcripts, pages).select("call_id", "speaker", "label_rank").join(pairs, ["call_id", "speaker"], "left")
+    calls = labels.groupBy("call_id").agg(F.array_sort(F.collect_list(F.struct("label_rank", "speaker", "pairs"))).alias("labels"))
+
+    @F.udf("array<struct<speaker string, name string, shared_words long>>")
+    def assign(labels):
+        names = sorted({(p.name_rank, p.name) for label in labels for p in label.pairs or []})
+        gains = [[{p.name_rank: p.shared for p in label.pairs or []}.get(rank, 0) for rank, _ in names] for label in labels]
+        chosen = best_assignment(gains)
+        return [
+            (label.speaker, f"Speaker {label.speaker}", 0) if j is None else (label.speaker, names[j][1], own[j])
+            for label, own, j in zip(labels, gains, chosen)
+        ]
+
+    return calls.select("call_id", F.inline(assign("labels")))
+
+
 def talk_balance(transcripts: DataFrame, pages: DataFrame) -> DataFrame:
     """Per call: speaking time of the host versus everyone else, and who spoke most.
 

@@ -18,7 +18,7 @@ from confab import schemas
 from confab.functions.paths import call_stem
 from confab.functions.text import ustrip
 from confab.operators import manifest as man
-from confab.operators.pages import cue_array, extract_call_metadata
+from confab.operators.pages import extract_call_metadata, extract_cues
 from confab.operators.speakers import page_metadata_per_call
 from confab.operators.transcripts import speaker_stats
 from confab.plans.unify import DOCUMENT_COLUMNS, unify_calls
@@ -81,8 +81,7 @@ def write_call_documents(
     tr = transcripts.join(stems.select(F.col("transcript_path").alias("path")), "path", "left_semi")
     speakers = speaker_stats(tr).join(stems.withColumnRenamed("transcript_path", "path").select("path", "stem"), "path")
     write(speakers.withColumn("file", F.concat("stem", F.lit("_speakers.json"))), "speakers")
-    pg = pages.join(stems.select(F.col("page_path").alias("path")), "path", "left_semi")
-    cues = pg.select("path", cue_array(F.col("html")).alias("cues")).filter(F.size("cues") > 0)
+    cues = extract_cues(pages.join(stems.select(F.col("page_path").alias("path")), "path", "left_semi"))
     cues = cues.join(stems.withColumnRenamed("page_path", "path").select("path", "stem"), "path")
     write(cues.withColumn("file", F.concat("stem", F.lit("_page_transcript.json"))), "cues")
     docs.unpersist()

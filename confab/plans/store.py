@@ -157,6 +157,15 @@ class CallStore:
         applied = {**json.loads(parent["note"]).get("applied", {}), **note.get("applied", {})}
         return self._write_version(parent["version"] + 1, parent["buckets"], tables, {**note, "applied": applied})
 
+    def append(self, added: dict[str, DataFrame], note: dict) -> dict:
+        """Publish a version with more rows in some tables; what they hold already is neither read nor written."""
+        parent = self.latest()
+        tables, every = dict(parent["tables"]), list(range(parent["buckets"]))
+        for name, written in self._write_all(parent["version"] + 1, added, parent["buckets"]).items():
+            tables[name] = {**tables[name], "parts": [*tables[name]["parts"], {"path": written["path"], "buckets": every}]}
+        applied = json.loads(parent["note"]).get("applied", {})
+        return self._write_version(parent["version"] + 1, parent["buckets"], tables, {**note, "applied": applied})
+
     def _write_version(self, number: int, buckets: int, tables: dict[str, dict], note: dict) -> dict:
         version = {"version": number, "buckets": buckets, "tables": tables, "note": json.dumps(note, sort_keys=True)}
         record = {**version, "published_at": dt.datetime.now(dt.timezone.utc).isoformat()}
@@ -168,15 +177,16 @@ class CallStore:
     @classmethod
     def create(
         cls, spark: SparkSession, root: str, calls: DataFrame, participants: DataFrame, topics: DataFrame,
-        now: str | dt.datetime = "2025-07-01T00:00:00Z", buckets: int = BUCKETS,
+        now: str | dt.datetime = "2025-07-01T00:00:00Z", buckets: int = BUCKETS, derive: bool = True,
     ) -> "CallStore":
         """A store with the given calls, participants and topics as version 0.
 
         The takeaway, next-step and question child tables and the search index
-        are derived from the calls.
+        are derived from the calls, or empty without ``derive``.
         """
         store = cls(spark, root)
-        tables = {"calls": calls, "call_participants": participants, "call_topics": topics, **derive_children(calls, now)}
+        rest = derive_children(calls, now) if derive else {n: spark.createDataFrame([], schemas.STORE_TABLES[n]) for n in TABLES[3:]}
+        tables = {"calls": calls, "call_participants": participants, "call_topics": topics, **rest}
         tables = {name: rows.select(*schemas.STORE_TABLES[name].fieldNames()) for name, rows in tables.items()}
         written = store._write_all(0, tables, buckets)
         every = list(range(buckets))

@@ -105,3 +105,17 @@ def test_short_units_option(spark):
         return spark.createDataFrame([(label,)], "v string").select(label_minutes(F.col("v"), accept_short_units=True).alias("r")).collect()[0].r
 
     assert short("1h 30m") == 90 and short("45m") == 45 and short("8 mins") == 8 and short("2h") == 120
+
+
+def test_entities_decode_as_html_does(spark):
+    import html
+    from html.entities import html5
+
+    names = [f"a&{name}b" for name in html5] + [f"&{name}" for name in html5]
+    numbers = [f"&#{z}{n};x" for z in ("", "00000000") for n in (0, 1, 9, 11, 13, 34, 127, 128, 129, 159, 160, 55296, 64976, 65534, 65535, 128512, 1114111, 1114112, 10**20)]
+    hexes = [f"&#{x}{n}{end}" for x in ("x", "X000000") for n in ("22", "7b", "1F600", "110000", "F" * 30) for end in (";", "", " g", "g;")]
+    others = ["&", "&&amp;&", "&amp;quot;", "&notit;", "&nosuch;", "&copyright", "&#", "&#x;", "&#34", "a&lt", "&amp ;", "é&eacute;;", ""]
+    texts = [t for t in names + numbers + hexes + others]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", decode_entities(F.col("t")).alias("d")).collect()
+    wrong = [(r.t, r.d, html.unescape(r.t)) for r in rows if r.d != html.unescape(r.t)]
+    assert not wrong, wrong[:20]
