@@ -176,11 +176,15 @@ def remove_shared_lines(documents: DataFrame, min_line_bytes: int = MIN_LINE_BYT
     or fewer times.  ``text`` loses the deleted lines; NULL stays NULL, and a full copy
     becomes an empty text.
     """
-    deleted = shared_lines(documents, min_line_bytes).select(F.col("doc_id").alias("__id"), F.col("lines").alias("__lines"))
+    deleted = shared_lines(documents, min_line_bytes).select(F.col("doc_id").alias("__id"), F.array_sort("lines").alias("__lines"))
     joined = documents.join(deleted, documents["doc_id"] == deleted["__id"], "left")
-    kept = F.array_join(F.filter(F.split(documents["text"], "\n"), lambda x, i: ~F.array_contains("__lines", i)), "\n")
-    text = F.when(F.col("__lines").isNull(), documents["text"]).otherwise(kept)
-    return joined.select(*(text.alias("text") if c == "text" else documents[c] for c in documents.columns))
+    document = F.struct(*(documents[c].alias(c) for c in documents.columns)).alias("document")
+    # Lines are split in a step of their own: within the next one they would be split again for every deleted line.
+    rows = joined.select(document, deleted["__lines"].alias("gone"), F.split(documents["text"], "\n").alias("lines"))
+    ends = F.zip_with(F.concat(F.array(F.lit(-1)), "gone"), F.concat("gone", F.array(F.size("lines"))), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
+    between = F.transform(ends, lambda x: F.slice("lines", x["a"] + 2, x["b"] - x["a"] - 1))
+    text = F.when(F.col("gone").isNull(), F.col("document.text")).otherwise(F.array_join(F.flatten(between), "\n"))
+    return rows.select(*(text.alias("text") if c == "text" else F.col("document").getField(c).alias(c) for c in documents.columns))
 
 
 def documents_without_shared_lines(spark: SparkSession, folder: str) -> DataFrame:

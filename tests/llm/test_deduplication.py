@@ -8,6 +8,7 @@ import random
 import sys
 
 import duckdb
+from pyspark.sql import functions as F
 
 sys.path.insert(0, os.path.dirname(__file__))
 from made_up import ODD, documents, words
@@ -116,3 +117,12 @@ def test_blocks_of_short_lines_are_shared_too(spark):
     texts = {1: menu, 2: menu, 3: f"top\n{menu}\nend", 4: "entry 1\nentry 2\nentry 3\nnew", 5: "entry 1\nentry 3\nentry 5\nentry 7\nentry 8", 6: menu}
     found = {r.doc_id: r.text for r in line_dedup.remove_shared_lines(documents(spark, texts)).collect()}
     assert found == {1: menu, 2: "", 3: "top\nend", 4: texts[4], 5: texts[5], 6: ""}
+
+
+def test_long_documents_lose_their_lines_in_one_pass(spark):
+    lines = [f"made-up line number {i} of a very long document" for i in range(60_000)]
+    own = [f"own line {i} that only the copy has between the others" for i in range(20_000)]
+    mixed = [x for i, line in enumerate(lines) for x in ([line, own[i // 3]] if i % 3 == 0 else [line])]
+    table = documents(spark, {1: "\n".join(lines), 2: "\n".join(mixed)}).withColumn("__lines", F.lit("x"))
+    found = {r.doc_id: r.text for r in line_dedup.remove_shared_lines(table).collect()}
+    assert found == {1: "\n".join(lines), 2: "\n".join(own)}

@@ -8,6 +8,8 @@ import re
 import sys
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -37,7 +39,7 @@ def test_language_of_odd_texts(spark):
 def test_disguised_words_are_restored(spark, sf001):
     restorer = toxicity.Restorer(toxicity.character_model(spark.read.parquet(f"{sf001}/documents.parquet")))
     # Made-up insults in disguised spelling.
-    for text, plain in {"you stup1d": "you stupid", "a m.o.r.o.n": "a moron", "s c u m": "scum", "$cum": "scum"}.items():
+    for text, plain in {"you stup1d": "you stupid", "a m.o.r.o.n": "a moron", "s c u m": "scum", "$cum": "scum", "m0r0n": "moron", "hat3": "hate", "7he": "the"}.items():
         assert restorer.restore(text) == plain
     for text in ("plain words", "in 2024 and 37", "signs $$$ after***", ""):
         assert restorer.restore(text) == text
@@ -63,6 +65,8 @@ def test_secrets_match_plain_expressions(spark):
             if len(m[rule.group]) >= rule.least
         ]
         assert [(s.start, s.end) for s in row.spans] == [(a, b) for a, _, b in sorted(expected)]
+    long = spark.createDataFrame([(1, "eyJ" * 1_000_000), (2, "z" * 2_000_000 + " eyJaaaaaaaaaa.eyJbbbbbbbbbb.cccccccccc")], "doc_id long, text string")
+    assert {r.doc_id: [s.kind for s in r.spans] for r in secret_scan.find_secrets(long).collect()} == {1: [], 2: ["web_token"]}
     assert secret_scan.trigram_query("[0-9a-f]{16,}") is None
     assert secret_scan.trigram_query("ab(cd|xy)?e") == [frozenset({b"abe"}), frozenset({b"abc", b"bcd", b"cde"}), frozenset({b"abx", b"bxy", b"xye"})]
 
@@ -133,3 +137,19 @@ def test_pipeline_keeps_clean_documents(spark, sf001):
     packed = corpus_pipeline.run(spark, sf001)
     assert packed.groupBy("sequence_id").sum("length").where("`sum(length)` != 4096").count() <= 1
     assert packed.count() > 0
+
+
+def test_pipeline_stages_with_odd_texts_and_near_copies(spark, tmp_path):
+    lines = [f"line {i} of a made-up report that people keep and copy" for i in range(60)]
+    edited = [*lines[:30], "one line that somebody has changed in this copy", *lines[31:]]
+    texts = {**ODD, 20: "\n".join(lines), 21: "\n".join(edited), 22: "\n".join(f"own line {i} about something else" for i in range(40))}
+    table = documents(spark, texts)
+    spark.createDataFrame([(1, words(900, 930))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    kept = corpus_pipeline.remove_shared_lines(spark, table, str(tmp_path))
+    assert {r.doc_id for r in kept.collect()} >= {20, 22} and kept.where("doc_id = 21").isEmpty(), "no scrap of the near copy"
+    for name, stage in corpus_pipeline.STAGES:
+        assert stage(spark, table.limit(0), str(tmp_path)).collect() == [], name
+        found = {r.doc_id for r in stage(spark, table, str(tmp_path)).collect()}
+        assert {20, 22} <= found, name
+    with pytest.raises(ValueError, match="lang"):
+        corpus_pipeline.keep_known_languages(spark, table.withColumn("lang", F.lit(None).cast("string")), str(tmp_path))
