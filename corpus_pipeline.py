@@ -15,14 +15,29 @@ from confab.llm import decontamination, language, line_dedup, near_duplicates, p
 from confab.llm.tables import read_table, saved
 
 
+#: A document of whose text less than this share is its own is a copy, whatever is left of it.
+LEAST_OWN_SHARE = 0.2
+
+
 def keep_known_languages(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language is clear; texts without letters and undecided ones go."""
-    return language.keep_identified(documents, language.train_dictionaries(documents))
+    """Documents whose language is clear; texts without letters and undecided ones go.
+
+    At least one document must have a ``lang``, since languages are learned from these.
+    """
+    dictionaries = language.train_dictionaries(documents)
+    if not dictionaries and not documents.where(F.col("text").rlike(r"\p{L}")).isEmpty():
+        raise ValueError("no document has a text and a lang: there is nothing to learn languages from")
+    return language.keep_identified(documents, dictionaries)
 
 
 def remove_shared_lines(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Documents without the lines of earlier ones; a document of which nothing is left goes."""
-    kept = line_dedup.remove_shared_lines(documents).where(F.col("text").rlike(r"\S"))
+    """Documents without the lines of earlier ones.
+
+    A document of which little or nothing is left goes: the edited line of a near
+    copy isn't a document of its own.
+    """
+    kept = line_dedup.remove_shared_lines(documents.withColumn("__chars", F.length("text")))
+    kept = kept.where(F.col("text").rlike(r"\S") & (F.length("text") >= LEAST_OWN_SHARE * F.col("__chars"))).drop("__chars")
     return kept.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType)) if "n_chars" in documents.columns else kept
 
 
