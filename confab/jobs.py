@@ -179,11 +179,9 @@ def storage_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ready_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return manifest.ready_calls(
-        _t(spark, tables_dir, "call_manifest"),
-        speakers.page_metadata_per_call(_t(spark, tables_dir, "call_pages")),
-        _t(spark, tables_dir, "transcripts"),
-    )
+    listed = _t(spark, tables_dir, "call_manifest")
+    listed_pages = manifest.files_of_calls(_t(spark, tables_dir, "call_pages"), listed)
+    return manifest.ready_calls(listed, speakers.page_metadata_per_call(listed_pages), _t(spark, tables_dir, "transcripts"))
 
 
 def process_manifest_batch(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -138,6 +138,12 @@ def batch_progress(manifest: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
+def files_of_calls(files: DataFrame, ids: DataFrame) -> DataFrame:
+    """The files whose path names one of the calls of ``id``, chosen before any of them is parsed."""
+    wanted = ids.select(ustrip(F.col("id")).try_cast("bigint").alias("_call")).where("_call is not null").distinct()
+    return files.join(wanted, call_id_from_path(files["path"]) == wanted["_call"], "left_semi")
+
+
 def ready_calls(manifest: DataFrame, metadata_per_call: DataFrame, transcripts: DataFrame) -> DataFrame:
     """Manifest calls with readable page metadata and a transcript file (empty ones count)."""
     ids = manifest.select(ustrip(F.col("id")).try_cast("bigint").alias("call_id")).filter(

@@ -3,7 +3,7 @@
 Index: one row per kept token of four weighted fields (title A, host B,
 summary purpose C, transcript D): ``call_id, field, pos, term``.  Tokens are
 lower-cased letter/digit runs, numbered *before* stop words are removed (so
-phrases keep their gaps), then stemmed by a light Portuguese suffix stemmer.
+phrases keep their gaps), then reduced to their Snowball stems.
 Building it is map-only: no shuffle, whatever the size of the store.
 
 Queries: words are ANDed, ``"..."`` is a phrase, ``or`` separates
@@ -21,8 +21,12 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass, field
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
+
+from confab.functions.stemming import portuguese_stem
 
 FIELD_WEIGHTS_TENTHS = {"A": 10, "B": 4, "C": 2, "D": 1}
 FIELD_SOURCES = {
@@ -41,39 +45,21 @@ def portuguese_stop_words() -> list[str]:
     return StopWordsRemover.loadDefaultStopWords("portuguese")
 
 
-def stem(term: Column) -> Column:
-    """Light Portuguese stemming: plural endings, then a final gender vowel.
+@F.pandas_udf(ArrayType(StringType()))
+def stems(tokens: pd.Series) -> pd.Series:
+    """The Portuguese stem of every token; each task computes one for every distinct word."""
+    return tokens.map(lambda own: [portuguese_stem(token) for token in own])
 
-    A few ordered suffix rules in the spirit of Savoy's light stemmers: it
-    folds singular and plural and masculine and feminine forms of a word
-    together, and leaves short words alone.
-    """
-    t = term
-    plural_end = r"(ões|ães|ais|éis|óis|ns|[rz]es|[^s]s)$"
-    plural_rules = [
-        (r"(..)ões$", "$1ão"),
-        (r"(..)ães$", "$1ão"),
-        (r"(..)ais$", "$1al"),
-        (r"(..)éis$", "$1el"),
-        (r"(..)óis$", "$1ol"),
-        (r"(..)ns$", "$1m"),
-        (r"(..[rz])es$", "$1"),
-        (r"(...[^s])s$", "$1"),
-    ]
-    out = None
-    for pattern, repl in plural_rules:
-        rule = F.when(t.rlike(pattern), F.regexp_replace(t, pattern, repl))
-        out = rule if out is None else F.coalesce(out, rule)
-    t = F.when(t.rlike(plural_end), F.coalesce(out, t)).otherwise(t)
-    return F.when(F.length(t) > 4, F.regexp_replace(t, r"[aoe]$", "")).otherwise(t)
-
-
-def analyzed_terms(text: Column, stop_words: list[str]) -> Column:
-    """Array of ``(pos, term)``: tokens numbered before stop-word removal, then stemmed."""
+
+def kept_tokens(text: Column, stop_words: list[str]) -> Column:
+    """Array of ``(pos, tok)``: lower-cased tokens, numbered before stop words are removed."""
     tokens = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TOKEN_PATTERN), 0)
-    numbered = F.transform(tokens, lambda tok, i: F.struct(i.alias("pos"), tok.alias("tok")))
-    kept = F.filter(numbered, lambda x: ~x["tok"].isin(stop_words))
-    return F.transform(kept, lambda x: F.struct(x["pos"].alias("pos"), stem(x["tok"]).alias("term")))
+    return F.filter(F.transform(tokens, lambda tok, i: F.struct(i.alias("pos"), tok.alias("tok"))), lambda x: ~x["tok"].isin(stop_words))
+
+
+def with_terms(tokens: Column, terms: Column) -> Column:
+    """Array of ``(pos, term)`` from kept tokens and their stems."""
+    return F.zip_with(tokens, terms, lambda x, term: F.struct(x["pos"].alias("pos"), term.alias("term")))
 
 
 def build_search_index(calls: DataFrame, only_terms: list[str] | None = None) -> DataFrame:
@@ -84,19 +70,12 @@ def build_search_index(calls: DataFrame, only_terms: list[str] | None = None) ->
     materialising the full index.
     """
     stops = portuguese_stop_words()
-
-    def terms_of(src: str) -> Column:
-        terms = analyzed_terms(F.col(src), stops)
-        if only_terms is not None:
-            terms = F.filter(terms, lambda t: t["term"].isin(only_terms))
-        return terms
-
-    per_field = [F.struct(F.lit(f).alias("field"), terms_of(src).alias("terms")) for f, src in FIELD_SOURCES.items()]
-    return (
-        calls.select(F.col("id").alias("call_id"), F.explode(F.array(*per_field)).alias("f"))
-        .select("call_id", F.col("f.field").alias("field"), F.explode("f.terms").alias("t"))
-        .select("call_id", "field", F.col("t.pos").cast("int").alias("pos"), F.col("t.term").alias("term"))
-    )
+    per_field = [F.struct(F.lit(f).alias("field"), kept_tokens(F.col(src), stops).alias("tokens")) for f, src in FIELD_SOURCES.items()]
+    rows = calls.select(F.col("id").alias("call_id"), F.explode(F.array(*per_field)).alias("f")).select("call_id", "f.field", "f.tokens")
+    terms = with_terms(F.col("tokens"), stems(F.col("tokens.tok")))
+    if only_terms is not None:
+        terms = F.filter(terms, lambda t: t["term"].isin(only_terms))
+    return rows.select("call_id", "field", F.explode(terms).alias("t")).select("call_id", "field", F.col("t.pos").cast("int").alias("pos"), F.col("t.term").alias("term"))
 
 
 # --------------------------------------------------------------------------- queries
@@ -151,7 +130,8 @@ def query_terms(spark: SparkSession, query: Query) -> list[tuple]:
         return _ANALYSED[key]
     clauses = spark.createDataFrame(rows, "group_id int, clause_id int, negated boolean, text string")
     stops = portuguese_stop_words()
-    analysed = clauses.select("group_id", "clause_id", "negated", analyzed_terms(F.col("text"), stops).alias("t")).collect()
+    analysed = clauses.select("group_id", "clause_id", "negated", kept_tokens(F.col("text"), stops).alias("tokens"))
+    analysed = analysed.select("group_id", "clause_id", "negated", with_terms(F.col("tokens"), stems(F.col("tokens.tok"))).alias("t")).collect()
     out = []
     for r in analysed:
         if not r.t:

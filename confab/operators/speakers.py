@@ -193,6 +193,12 @@ def page_flagged_hosts(pages: DataFrame) -> DataFrame:
     return _latest_per_call(per_page, ["host_names"], "page_path")
 
 
+def _names_and_metadata(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per call id, the cue names and the page metadata, from one scan of the pages."""
+    found = page_summaries(pages)
+    return found.select("call_id", "names"), found.where("page_path is not null").drop("cue_page_path", "names")
+
+
 def resolve_participants(transcripts: DataFrame, pages: DataFrame, host_source: str = "viewer") -> DataFrame:
     """Participants from the speaker mapping, with a host flag.
 
@@ -200,9 +206,10 @@ def resolve_participants(transcripts: DataFrame, pages: DataFrame, host_source:
     (which is how pages name their "host"); ``host_source="speakers"`` flags
     the names the page's own speaker list marks as host instead.
     """
-    mapping = map_speakers(transcripts, pages)
     if host_source == "viewer":
-        return _resolve(mapping, page_metadata_per_call(pages))
+        names, metadata = _names_and_metadata(pages)
+        return _resolve(_mapping(transcript_summaries(transcripts, ("labels",)), names), metadata)
+    mapping = map_speakers(transcripts, pages)
     if host_source != "speakers":
         raise ValueError("host_source must be 'viewer' or 'speakers'")
     hosts = page_flagged_hosts(pages).select("call_id", "host_names")
@@ -235,16 +242,17 @@ def _talk_time(resolved: DataFrame, transcript_sums: DataFrame) -> DataFrame:
 def named_talk_time(transcripts: DataFrame, pages: DataFrame) -> DataFrame:
     """Talk time per resolved participant and its share of the call's total speaking time."""
     sums = transcript_summaries(transcripts, ("labels", "stats"))
-    resolved = _resolve(_mapping(sums, page_cue_names(pages)), page_metadata_per_call(pages))
+    names, metadata = _names_and_metadata(pages)
+    resolved = _resolve(_mapping(sums, names), metadata)
     return _talk_time(resolved, sums)
 
 
 def monthly_talk_time(transcripts: DataFrame, pages: DataFrame) -> DataFrame:
     """``month, name, minutes``: speech of every resolved participant; calls without a readable date have month NULL."""
-    metadata = page_metadata_per_call(pages)
+    names, metadata = _names_and_metadata(pages)
     dates = metadata.select("call_id", *derived_field_columns()).select("call_id", F.to_date(F.nullif("date_formatted", F.lit(""))).alias("date"))
     sums = transcript_summaries(transcripts, ("labels", "stats"))
-    talk = _talk_time(_resolve(_mapping(sums, page_cue_names(pages)), metadata), sums)
+    talk = _talk_time(_resolve(_mapping(sums, names), metadata), sums)
     return talk.join(dates, "call_id").groupBy(F.trunc("date", "month").alias("month"), "name").agg(
         (F.coalesce(F.sum("total_ms"), F.lit(0)) / 60000).alias("minutes")
     )

@@ -92,7 +92,7 @@ def write_call_documents(
 def batch_outcomes(manifest: DataFrame, ledger: DataFrame, pages: DataFrame, transcripts: DataFrame) -> DataFrame:
     """``id, outcome`` per pending id: processed when its page metadata and transcript exist, else failed."""
     pending = man.pending_calls(manifest, ledger).select("id")
-    ready = man.ready_calls(manifest, page_metadata_per_call(pages), transcripts).select(
+    ready = man.ready_calls(manifest, page_metadata_per_call(man.files_of_calls(pages, pending)), transcripts).select(
         F.col("call_id").cast("string").alias("id")
     )
     flagged = pending.join(ready.withColumn("ready", F.lit(True)), "id", "left")

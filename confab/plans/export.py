@@ -26,9 +26,16 @@ def iso_utc(ts: Column, session_tz: str = "UTC") -> Column:
 
 
 def newest_calls(calls: DataFrame, limit: int | None = DEFAULT_LIMIT) -> DataFrame:
-    """Calls of any status, latest ``call_date`` first, ties by id; a bounded top-k unless ``limit`` is None."""
-    ordered = calls.orderBy(F.desc("call_date"), F.asc("id"))
-    return ordered.limit(limit) if limit is not None else ordered
+    """Calls of any status, latest ``call_date`` first, ties by id; at most ``limit`` unless it is None.
+
+    The newest are chosen by id and date alone; only then are their whole rows read
+    and sorted, in several tasks.
+    """
+    order = [F.desc("call_date"), F.asc("id")]
+    if limit is not None:
+        newest = calls.select("id", "call_date").orderBy(*order).limit(limit).select("id")
+        calls = calls.join(newest, "id", "left_semi")
+    return calls.orderBy(*order)
 
 
 def calls_as_text_dates(calls: DataFrame) -> DataFrame:
