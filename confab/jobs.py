@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from confab.functions.durations import label_minutes
 from confab.functions.paths import folder_of
 from confab.operators import documents, manifest, network, pages, reports, search, speakers, summaries, transcripts
-from confab.plans import batch, export, repair, report, sql, store, unify
+from confab.plans import batch, export, repair, report, search_index, sql, store, unify
 from confab.session import checkpoint_root, work_dir
 from confab.sources import documents as document_sources
 from confab.sources import pages as page_sources
@@ -276,6 +276,10 @@ def detect_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return transcripts.detect_questions(_t(spark, tables_dir, "transcripts"))
 
 
+def call_dynamics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return transcripts.call_dynamics(_t(spark, tables_dir, "transcripts"))
+
+
 def speaker_turns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return transcripts.speaker_turns(_t(spark, tables_dir, "call_pages"))
 
@@ -466,6 +470,13 @@ def search_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search.search_calls(calls, search.query_index(calls, SAMPLE_QUERY), SAMPLE_QUERY, 20)
 
 
+def search_stored_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Index all calls by term, then search the index alone; ranks count rare words more."""
+    calls = _t(spark, tables_dir, "calls")
+    index = search_index.write_index(calls, work_dir(spark, "search_index"))
+    return index.search(calls, 'proposta or "cliente novo" -cancelamento')
+
+
 def sql_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     sql.register_store_views(
         spark,

@@ -62,6 +62,14 @@ def with_terms(tokens: Column, terms: Column) -> Column:
     return F.zip_with(tokens, terms, lambda x, term: F.struct(x["pos"].alias("pos"), term.alias("term")))
 
 
+def field_terms(calls: DataFrame) -> DataFrame:
+    """``call_id, field, terms`` of every call and field; ``terms`` is an array of ``(pos, term)``."""
+    stops = portuguese_stop_words()
+    per_field = [F.struct(F.lit(f).alias("field"), kept_tokens(F.col(src), stops).alias("tokens")) for f, src in FIELD_SOURCES.items()]
+    rows = calls.select(F.col("id").alias("call_id"), F.explode(F.array(*per_field)).alias("f")).select("call_id", "f.field", "f.tokens")
+    return rows.select("call_id", "field", with_terms(F.col("tokens"), stems(F.col("tokens.tok"))).alias("terms"))
+
+
 def build_search_index(calls: DataFrame, only_terms: list[str] | None = None) -> DataFrame:
     """Positional index rows ``call_id, field, pos, term`` of every call, any status.
 
@@ -69,10 +77,7 @@ def build_search_index(calls: DataFrame, only_terms: list[str] | None = None) ->
     row before anything is exploded; a one-off search uses it to avoid
     materialising the full index.
     """
-    stops = portuguese_stop_words()
-    per_field = [F.struct(F.lit(f).alias("field"), kept_tokens(F.col(src), stops).alias("tokens")) for f, src in FIELD_SOURCES.items()]
-    rows = calls.select(F.col("id").alias("call_id"), F.explode(F.array(*per_field)).alias("f")).select("call_id", "f.field", "f.tokens")
-    terms = with_terms(F.col("tokens"), stems(F.col("tokens.tok")))
+    rows, terms = field_terms(calls), F.col("terms")
     if only_terms is not None:
         terms = F.filter(terms, lambda t: t["term"].isin(only_terms))
     return rows.select("call_id", "field", F.explode(terms).alias("t")).select("call_id", "field", F.col("t.pos").cast("int").alias("pos"), F.col("t.term").alias("term"))

@@ -77,6 +77,59 @@ def speaker_stats(transcripts: DataFrame, time_scale: float = 1.0) -> DataFrame:
     )
 
 
+def call_dynamics(transcripts: DataFrame) -> DataFrame:
+    """How each conversation ran: speech, overlap, silence, changes of speaker and the longest turn.
+
+    One row per file with utterances that have a start and a later end.
+    ``overlap_ms`` is the time that two or more speaker labels cover at once; a
+    turn is a run of utterances with one label, NULL being a label too.  One
+    pass over a file's utterances in order of their start: it carries the latest
+    end so far, whose label that is, and the latest end of all other labels.
+    """
+    timed = F.filter("_utts", lambda x: x["u"]["end"] > x["u"]["start"])
+    in_order = F.array_sort(F.transform(timed, lambda x: F.struct(
+        x["u"]["start"].alias("start"), x["pos"].alias("pos"), x["u"]["end"].alias("end"), x["u"]["speaker"].alias("speaker")
+    )))
+    rows = _base(transcripts).select("path", "call_id", in_order.alias("_said")).where(F.size("_said") > 0)
+    first = F.element_at("_said", 1)
+    none, start = F.lit(0).cast("bigint"), first["start"]
+    begin = {
+        "speech": none, "overlap": none, "turns": none, "longest": none, "turn_label": first["speaker"], "turn_start": start,
+        "turn_end": start, "last_label": first["speaker"], "last_end": start, "other_end": start,
+    }
+
+    def state(values: dict[str, Column]) -> Column:
+        return F.struct(*(value.alias(name) for name, value in values.items()))
+
+    def step(acc: Column, x: Column) -> Column:
+        leads = x["end"] > acc["last_end"]
+        same = x["speaker"].eqNullSafe(acc["last_label"])
+        last_end = F.greatest(acc["last_end"], x["end"])
+        other_end = F.when(same, acc["other_end"]).when(leads, acc["last_end"]).otherwise(F.greatest(acc["other_end"], x["end"]))
+        goes_on = x["speaker"].eqNullSafe(acc["turn_label"])
+        turn_start = F.when(goes_on, acc["turn_start"]).otherwise(x["start"])
+        turn_end = F.when(goes_on, F.greatest(acc["turn_end"], x["end"])).otherwise(x["end"])
+        return state({
+            "speech": acc["speech"] + F.greatest(none, last_end - F.greatest(x["start"], acc["last_end"])),
+            "overlap": acc["overlap"] + F.greatest(none, other_end - F.greatest(x["start"], acc["other_end"])),
+            "turns": acc["turns"] + F.when(goes_on, none).otherwise(none + 1),
+            "longest": F.greatest(acc["longest"], turn_end - turn_start),
+            "turn_label": x["speaker"], "turn_start": turn_start, "turn_end": turn_end,
+            "last_label": F.when(leads, x["speaker"]).otherwise(acc["last_label"]), "last_end": last_end, "other_end": other_end,
+        })
+
+    ran = rows.select("path", "call_id", start.alias("start"), F.aggregate("_said", state(begin), step).alias("r"))
+    return ran.select(
+        "path",
+        "call_id",
+        F.col("r.speech").alias("speech_ms"),
+        F.col("r.overlap").alias("overlap_ms"),
+        (F.col("r.last_end") - F.col("start") - F.col("r.speech")).alias("silence_ms"),
+        F.col("r.turns").alias("speaker_changes"),
+        F.col("r.longest").alias("longest_turn_ms"),
+    )
+
+
 def write_speaker_summaries(stats: DataFrame, out_dir: str) -> None:
     """Write speaker summaries as JSON Lines and as readable text, one block per file and speaker.
 
