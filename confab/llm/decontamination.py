@@ -1,9 +1,11 @@
 """Finding benchmark items inside training documents, also edited ones.
 
-All n-grams of the items are seeds: an edit breaks some of them, and which ones
-remain in a copy can't be told beforehand.  Where a document has one and enough
-words of the item are around it, these are aligned with the item
-(Smith-Waterman), and the alignment's score decides.
+Rare n-grams, those that few items have, are seeds: where a document has one, it
+is compared with these items.  An edited copy may keep nothing but a phrase that
+many items share.  Such a common n-gram therefore leads to the items of which
+enough words are around it, counted for all items at once, and to no others.  What
+is found either way is aligned with the item (Smith-Waterman), and the alignment's
+score decides.
 """
 
 from __future__ import annotations
@@ -20,6 +22,8 @@ from confab.llm import words
 from confab.llm.tables import read_table
 
 SEED_WORDS = 3
+#: An n-gram that more items have is common.  It changes the time a search takes, not its result.
+RARE_ITEMS = 8
 MIN_SCORE = 0.5
 #: Items searched for in one pass over the documents; they are sent to every task.
 BLOCK_ITEMS = 5000
@@ -58,6 +62,24 @@ class Items:
         # Where each n-gram occurs: those of number g are order[bounds[g]:bounds[g + 1]].
         self.order = np.argsort(gram, kind="stable")
         self.bounds = np.searchsorted(gram[self.order], np.arange(len(self.grams) + 1))
+        self.sizes = np.diff(pieces.bounds)
+        # Which items have a word: those of word w are word_items[word_bounds[w]:word_bounds[w + 1]].
+        distinct = [np.unique(item) for item in self.words]
+        known = np.concatenate([*distinct, np.zeros(0, np.uint64)])
+        by_word = np.argsort(known, kind="stable")
+        self.word_items = np.repeat(np.arange(len(distinct)), [len(item) for item in distinct])[by_word]
+        self.known_words, first = np.unique(known[by_word], return_index=True)
+        self.word_bounds = np.append(first, len(known))
+
+    def words_within(self, window: np.ndarray) -> np.ndarray:
+        """For every item, how many words of the window it has."""
+        values, times = np.unique(window, return_counts=True)
+        at = np.minimum(np.searchsorted(self.known_words, values), len(self.known_words) - 1)
+        hit = self.known_words[at] == values
+        at, times = at[hit], times[hit]
+        counts = self.word_bounds[at + 1] - self.word_bounds[at]
+        place = np.arange(counts.sum()) + np.repeat(self.word_bounds[at] - np.cumsum(counts) + counts, counts)
+        return np.bincount(self.word_items[place], np.repeat(times, counts), len(self.words))
 
     def find(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of the values are n-grams of an item, and of what number."""
@@ -84,6 +106,14 @@ class Finder:
         at = np.minimum(np.searchsorted(known, window), len(known) - 1)
         return np.count_nonzero(known[at] == window) / len(known) >= self.min_score
 
+    def _near(self, seeds: np.ndarray, pieces: words.Pieces, text: int, word: int) -> np.ndarray:
+        """Those seeds of a common n-gram whose items have enough words around its place in the text."""
+        sizes = self.items.sizes[self.items.owner[seeds]]
+        reach = 5 * int(sizes.max()) // 2 + 2  # no item is aligned with words farther away
+        low, high = max(pieces.bounds[text], word - reach), min(pieces.bounds[text + 1], word + reach)
+        counts = self.items.words_within(pieces.hashes[low:high])
+        return seeds[counts[self.items.owner[seeds]] / sizes >= self.min_score]
+
     def find(self, column: pa.Array) -> Iterator[tuple[int, int, float, int, int]]:
         """Text, item, score and the range of words, for the best place of an item in a text."""
         pieces, start, owner, grams = _document_grams(column)
@@ -91,6 +121,8 @@ class Finder:
         places = defaultdict(set)
         for text, word, gram in zip(owner[hit].tolist(), start[hit].tolist(), number.tolist()):
             seeds = self.items.order[self.items.bounds[gram] : self.items.bounds[gram + 1]]
+            if len(seeds) > RARE_ITEMS:
+                seeds = self._near(seeds, pieces, text, word)
             for item, place in zip(self.items.owner[seeds].tolist(), self.items.place[seeds].tolist()):
                 # Seeds of one copy lie close to one diagonal and are aligned once.
                 size = len(self.items.words[item])

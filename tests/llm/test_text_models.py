@@ -8,6 +8,7 @@ import re
 import sys
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -98,6 +99,20 @@ def test_edited_benchmark_copies_are_found_alone_and_repeated(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(i, i // 100) for i in texts}
 
 
+def test_phrases_that_many_items_share_change_no_result(monkeypatch):
+    phrase = "which of the following is "
+    items = [(i, phrase + words(20 * i, 20 * i + 12)) for i in range(300)]
+    items += [(300 + i, " ".join(random.Random(i).choices("abcdef", k=i % 14))) for i in range(60)]
+    texts = [None, "", f"x {phrase} y", f"{phrase}{words(40, 46)} x {words(47, 52)}", " ".join(phrase + words(20 * i, 20 * i + 9) for i in range(40))]
+    texts += [" ".join(random.Random(-i).choices("abcdef", k=i)) for i in range(60)]
+    found = []
+    for rare in (0, 8, len(items)):
+        monkeypatch.setattr(decontamination, "RARE_ITEMS", rare)
+        found.append(sorted(decontamination.Finder(decontamination.Items(items), 0.5).find(pa.array(texts))))
+    assert found[0] == found[1] == found[2]
+    assert {item for text, item, *_ in found[0] if text == 3} == {2} and {item for text, item, *_ in found[0] if text == 4} == set(range(40))
+
+
 def test_packed_ids_are_those_of_the_tokenizer(spark):
     signs = ["<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "<|endof", "text|>", "'", "s", "re", "A", "é", "e\u0301", "1", "٣", ".", "$", "=\u0338", "_", " ", "\u00a0", "İ", "日本", "\x85"]
     mixed = {20 + i: "".join(random.Random(i).choices(signs, k=30)) for i in range(100)}
