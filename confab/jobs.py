@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from confab.functions.durations import label_minutes
 from confab.functions.paths import folder_of
 from confab.operators import documents, manifest, network, pages, reports, search, speakers, summaries, transcripts
-from confab.plans import batch, export, repair, report, search_index, sql, store, unify
+from confab.plans import batch, export, load, repair, report, search_index, sql, store, unify
 from confab.session import checkpoint_root, work_dir
 from confab.sources import documents as document_sources
 from confab.sources import pages as page_sources
@@ -442,6 +442,17 @@ def recover_lost_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repair.recover_lost_calls(s, _t(spark, tables_dir, "run_ledger"), _documents(spark, tables_dir), f"{s.root}/recovery", NOW)
 
 
+def load_pending_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = open_store(spark, tables_dir)
+    tables = [_t(spark, tables_dir, name) for name in ("call_manifest", "run_ledger", "call_pages", "transcripts")]
+    return load.load_pending_calls(s, *tables, f"{s.root}/runs", NOW)
+
+
+def rebuild_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    tables = [_t(spark, tables_dir, name) for name in ("call_manifest", "call_pages", "transcripts", "call_documents")]
+    return load.rebuild_documents(*tables, work_dir(spark, "rebuilt"), NOW)
+
+
 def export_calls_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return export.export_calls(_t(spark, tables_dir, "calls"), work_dir(spark, "export_json"), "json")
 
