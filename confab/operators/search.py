@@ -21,10 +21,10 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass, field
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import StringType
 
 from confab.functions.stemming import portuguese_stem
 
@@ -45,10 +45,11 @@ def portuguese_stop_words() -> list[str]:
     return StopWordsRemover.loadDefaultStopWords("portuguese")
 
 
-@F.pandas_udf(ArrayType(StringType()))
-def stems(tokens: pd.Series) -> pd.Series:
-    """The Portuguese stem of every token; each task computes one for every distinct word."""
-    return tokens.map(lambda own: [portuguese_stem(token) for token in own])
+@F.arrow_udf(StringType())
+def stem(tokens: pa.Array) -> pa.Array:
+    """The Portuguese stem of each token; those that occur several times in a batch are looked at once."""
+    coded = tokens.dictionary_encode()
+    return pa.array([portuguese_stem(token) for token in coded.dictionary.to_pylist()], pa.string()).take(coded.indices)
 
 
 def kept_tokens(text: Column, stop_words: list[str]) -> Column:
@@ -57,30 +58,28 @@ def kept_tokens(text: Column, stop_words: list[str]) -> Column:
     return F.filter(F.transform(tokens, lambda tok, i: F.struct(i.alias("pos"), tok.alias("tok"))), lambda x: ~x["tok"].isin(stop_words))
 
 
-def with_terms(tokens: Column, terms: Column) -> Column:
-    """Array of ``(pos, term)`` from kept tokens and their stems."""
-    return F.zip_with(tokens, terms, lambda x, term: F.struct(x["pos"].alias("pos"), term.alias("term")))
-
-
 def field_terms(calls: DataFrame) -> DataFrame:
-    """``call_id, field, terms`` of every call and field; ``terms`` is an array of ``(pos, term)``."""
+    """``call_id, field, words, pos, term`` of every call and field; ``words`` is the field's number of kept tokens.
+
+    Tokens become rows before they are stemmed, so a Python worker holds a batch of
+    single words at a time, however long the texts are.
+    """
     stops = portuguese_stop_words()
     per_field = [F.struct(F.lit(f).alias("field"), kept_tokens(F.col(src), stops).alias("tokens")) for f, src in FIELD_SOURCES.items()]
-    rows = calls.select(F.col("id").alias("call_id"), F.explode(F.array(*per_field)).alias("f")).select("call_id", "f.field", "f.tokens")
-    return rows.select("call_id", "field", with_terms(F.col("tokens"), stems(F.col("tokens.tok"))).alias("terms"))
+    fields = calls.select(F.col("id").alias("call_id"), F.explode(F.array(*per_field)).alias("f"))
+    fields = fields.select("call_id", "f.field", F.size("f.tokens").alias("words"), "f.tokens")
+    tokens = fields.select("call_id", "field", "words", F.explode("tokens").alias("t"))
+    return tokens.select("call_id", "field", "words", F.col("t.pos").cast("int").alias("pos"), stem("t.tok").alias("term"))
 
 
 def build_search_index(calls: DataFrame, only_terms: list[str] | None = None) -> DataFrame:
     """Positional index rows ``call_id, field, pos, term`` of every call, any status.
 
-    ``only_terms`` keeps just those terms, dropping the others inside each
-    row before anything is exploded; a one-off search uses it to avoid
+    ``only_terms`` keeps just those terms; a one-off search uses it to avoid
     materialising the full index.
     """
-    rows, terms = field_terms(calls), F.col("terms")
-    if only_terms is not None:
-        terms = F.filter(terms, lambda t: t["term"].isin(only_terms))
-    return rows.select("call_id", "field", F.explode(terms).alias("t")).select("call_id", "field", F.col("t.pos").cast("int").alias("pos"), F.col("t.term").alias("term"))
+    rows = field_terms(calls).select("call_id", "field", "pos", "term")
+    return rows if only_terms is None else rows.where(F.col("term").isin(only_terms))
 
 
 # --------------------------------------------------------------------------- queries
@@ -135,15 +134,14 @@ def query_terms(spark: SparkSession, query: Query) -> list[tuple]:
         return _ANALYSED[key]
     clauses = spark.createDataFrame(rows, "group_id int, clause_id int, negated boolean, text string")
     stops = portuguese_stop_words()
-    analysed = clauses.select("group_id", "clause_id", "negated", kept_tokens(F.col("text"), stops).alias("tokens"))
-    analysed = analysed.select("group_id", "clause_id", "negated", with_terms(F.col("tokens"), stems(F.col("tokens.tok"))).alias("t")).collect()
+    analysed = clauses.select("group_id", "clause_id", "negated", F.explode(kept_tokens(F.col("text"), stops)).alias("t"))
+    of_clause: dict[tuple, list] = {}
+    for r in analysed.select("group_id", "clause_id", "negated", "t.pos", stem("t.tok").alias("term")).collect():
+        of_clause.setdefault((r.group_id, r.clause_id, r.negated), []).append(r)
     out = []
-    for r in analysed:
-        if not r.t:
-            continue
-        first = min(x.pos for x in r.t)
-        for x in r.t:
-            out.append((r.group_id, r.clause_id, r.negated, x.pos - first, x.term, len(r.t)))
+    for clause, found in of_clause.items():
+        first = min(x.pos for x in found)
+        out += [(*clause, x.pos - first, x.term, len(found)) for x in found]
     _ANALYSED[key] = out
     return out
 

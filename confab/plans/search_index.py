@@ -42,9 +42,7 @@ def write_index(calls: DataFrame, path: str, shards: int = SHARDS) -> "StoredInd
     Very common terms are spread over several files of their folder.
     """
     spark = calls.sparkSession
-    rows = field_terms(calls).select("call_id", "field", F.size("terms").alias("words"), F.explode("terms").alias("t"))
-    rows = rows.select("call_id", "field", "words", F.col("t.pos").cast("int").alias("pos"), F.col("t.term").alias("term"))
-    dealt = rows.withColumn("shard", _shard(F.col("term"), shards)).hint("rebalance", "shard")
+    dealt = field_terms(calls).withColumn("shard", _shard(F.col("term"), shards)).hint("rebalance", "shard")
     dealt.sortWithinPartitions("shard", "term", "call_id").write.mode("errorifexists").partitionBy("shard").parquet(f"{path}/postings")
     postings = spark.read.schema(POSTINGS).parquet(f"{path}/postings")
     terms = postings.select("shard", "term", "call_id").distinct().groupBy("shard", "term").agg(F.count("*").alias("calls"))

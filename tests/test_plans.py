@@ -70,6 +70,14 @@ def test_search_reads_only_query_terms(spark, sf001, scratch):
     assert "In(term" in text or "EqualTo(term" in text
 
 
+def test_texts_are_cut_into_words_before_python_gets_them(spark, sf001):
+    """What a Python worker holds at a time must not grow with the length of transcripts."""
+    from confab.operators import search
+
+    steps = plan(search.build_search_index(read_table(spark, sf001, "calls")))
+    assert steps.index("ArrowEvalPython") < steps.index("Generate explode")
+
+
 @pytest.mark.parametrize("name", ["top_hosts", "host_statistics", "top_topics", "top_participants", "collaboration_network"])
 def test_hot_key_groupings_combine_before_the_shuffle(spark, sf001, name):
     """A host, title or name holding a third of all rows reaches the shuffle as one partial row per task."""
