@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from confab import schemas
+from confab import jobs, schemas
 from confab.operators import documents, manifest, pages
 from confab.plans import batch, unify
 
@@ -67,3 +68,17 @@ def test_child_rows_of_a_document(spark):
     assert rows(documents.explode_takeaways) == [(7, "k0", 0), (7, "k1", 1)]
     assert rows(documents.explode_next_steps) == [(7, "s0", 0)]
     assert rows(documents.explode_questions) == [(7, "B", "q0?", 0)]
+
+
+def test_digest_texts_are_written_by_several_tasks_from_one_parse(spark, scratch, monkeypatch):
+    """Made-up pages of 60 calls: one file in each call's folder, whoever writes it."""
+    page = '<div data-page="{&quot;props&quot;: {&quot;call&quot;: {&quot;id&quot;: %d, &quot;title&quot;: &quot;Plano&quot;}}}"></div>'
+    rows = [(f"downloads/2025-01-01 - {i}/p.html", dt.datetime(2025, 1, 1), page % i) for i in range(60)]
+    spark.createDataFrame(rows, "path string, saved_at timestamp, html string").write.parquet(f"{scratch}/call_pages.parquet")
+    monkeypatch.setattr(jobs, "work_dir", lambda _, name: f"{scratch}/{name}")
+    digest = jobs.call_digest(spark, scratch)
+    assert sorted(r.call_id for r in digest.collect()) == list(range(60))
+    assert "html" not in digest._jdf.queryExecution().executedPlan().toString()
+    files = [path for path in Path(scratch, "digests").rglob("part-*") if path.is_file()]
+    assert len(files) == len({path.parent for path in files}) == 60
+    assert len({path.name.split("-")[1] for path in files}) > 1
