@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 WHITE_SPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
 NEW_LINE = b"\x0a"
 #: Text handled at once; temporary arrays take about 30 bytes for each byte of it.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 _BLOCK = 1 << 18
 _RADIX = 0x9E3779B97F4A7C15
 _LOWER = np.arange(256, dtype=np.uint8)

@@ -6,14 +6,17 @@ import hashlib
 import os
 import random
 import sys
+import tracemalloc
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 sys.path.insert(0, os.path.dirname(__file__))
 from made_up import ODD, documents, words
 
 from confab.llm import exact, line_dedup, near_duplicates, repeated_passages
+from confab.llm import words as text_words
 
 
 def test_exact_groups_keep_the_largest_id(spark):
@@ -126,3 +129,15 @@ def test_long_documents_lose_their_lines_in_one_pass(spark):
     table = documents(spark, {1: "\n".join(lines), 2: "\n".join(mixed)}).withColumn("__lines", F.lit("x"))
     found = {r.doc_id: r.text for r in line_dedup.remove_shared_lines(table).collect()}
     assert found == {1: "\n".join(lines), 2: "\n".join(own)}
+
+
+def test_splitting_large_batches_takes_little_memory():
+    """Made-up texts of 12 MB in one batch."""
+    batch = pa.RecordBatch.from_pydict({"text": ["abcd " * 2_000] * 1_200})
+    text_words.split(batch["text"].slice(0, 1))
+    tracemalloc.start()
+    count = sum(len(text_words.split(part["text"]).starts) for part in text_words.slices(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert count == 2_400_000
+    assert peak < 18 << 20
